@@ -1,0 +1,36 @@
+-- Termination-rated calls, written as a per-row top-1 over starts_with matches
+-- (independent of the exploded-prefix lookups the library uses).
+WITH leases AS (
+    SELECT id, ip_op, op_id
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY ip_op, start_date, stop_date ORDER BY id DESC) AS rn
+        FROM oper_ip
+    )
+    WHERE rn = 1
+),
+legs AS (
+    SELECT c.cid, c.dst_number_bill, c.elapsed_time, c.bill_date, s.rate_t AS plan,
+           o.id AS operator_id, o.opername,
+           row_number() OVER () AS leg_key
+    FROM cdr c
+    JOIN leases l ON l.ip_op = c.dst_ip
+    JOIN site s ON s.id = l.op_id
+    JOIN operators o ON o.id = s.oper_id
+),
+codes AS (
+    SELECT DISTINCT dest_id, code FROM dest_code WHERE code IS NOT NULL AND code <> '' AND length(code) <= 6
+),
+candidates AS (
+    SELECT g.*, r.price, r.rate_date, r.id AS rate_row_id, length(d.code) AS code_len
+    FROM legs g
+    JOIN rates r ON r.rate_id = g.plan AND r.rate_date < g.bill_date AND g.bill_date < r.stop_date
+    JOIN codes d ON d.dest_id = r.code_id AND starts_with(g.dst_number_bill, d.code)
+)
+SELECT cid, dst_number_bill, elapsed_time, price,
+       CAST(price * elapsed_time AS DECIMAL(23, 6)) AS cost,
+       bill_date, opername, operator_id
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY leg_key ORDER BY code_len DESC, rate_date DESC, rate_row_id DESC) AS rn
+    FROM candidates
+)
+WHERE rn = 1
