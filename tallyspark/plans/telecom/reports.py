@@ -29,21 +29,19 @@ def _dest_weights(dest_code: DataFrame, per_code: bool) -> DataFrame:
     return dest_code.select("dest_id", "country_code").distinct().withColumn("w", F.lit(1).cast("bigint"))
 
 
-def country_totals(rated: DataFrame, dest_code: DataFrame, countries: DataFrame, per_code: bool = True,
-                   zero_seconds: int | None = None) -> DataFrame:
-    """Per country: ``total`` billed seconds, ``calls`` (non-NULL numbers) and ``rows``.
-
-    ``rated`` are termination legs carrying struct ``tariff`` (see ``termination_legs``).
-    Every ``countries`` row appears, with zeros when it has no traffic.  With
-    ``zero_seconds`` only calls billed exactly that many seconds count.
-    """
-    if zero_seconds is not None:
-        rated = rated.filter(F.col("elapsed_time") == F.lit(zero_seconds))
-    per_dest = rated.groupBy(F.col("tariff.dest_id").alias("dest_id")).agg(
+def dest_totals(rated: DataFrame) -> DataFrame:
+    """Per chosen destination: ``dest_id, _secs, _calls, _rows`` (billed seconds, calls
+    with a number, rated rows).  The partial aggregate every country report starts from."""
+    return rated.groupBy(F.col("tariff.dest_id").alias("dest_id")).agg(
         F.sum(F.col("elapsed_time").cast("bigint")).alias("_secs"),
         F.count("dst_number_bill").alias("_calls"),
         F.count(F.lit(1)).alias("_rows"),
     )
+
+
+def countries_from_dest_totals(per_dest: DataFrame, dest_code: DataFrame, countries: DataFrame,
+                               per_code: bool = True) -> DataFrame:
+    """Spread destination totals over countries; every ``countries`` row appears."""
     per_country = (
         per_dest.join(bounded_broadcast(_dest_weights(dest_code, per_code)), "dest_id")
         .groupBy("country_code")
@@ -62,6 +60,21 @@ def country_totals(rated: DataFrame, dest_code: DataFrame, countries: DataFrame,
     )
 
 
+def country_totals(rated: DataFrame, dest_code: DataFrame, countries: DataFrame, per_code: bool = True,
+                   zero_seconds: int | None = None) -> DataFrame:
+    """Per country: ``total`` billed seconds, ``calls`` (non-NULL numbers) and ``rows``.
+
+    ``rated`` are termination legs carrying struct ``tariff`` (see ``termination_legs``).
+    Every ``countries`` row appears, with zeros when it has no traffic.  With
+    ``zero_seconds`` only calls billed exactly that many seconds count.  Legs are first
+    summed per destination (partial aggregation before a shuffle of one row per
+    destination and task), then spread over countries.
+    """
+    if zero_seconds is not None:
+        rated = rated.filter(F.col("elapsed_time") == F.lit(zero_seconds))
+    return countries_from_dest_totals(dest_totals(rated), dest_code, countries, per_code)
+
+
 def country_traffic_report(rated, dest_code, countries) -> DataFrame:
     """Billed seconds per country, a call counting once per code of its destination."""
     return country_totals(rated, dest_code, countries).select("country_name", "country_code", "total")

@@ -109,3 +109,12 @@ SELECT CAST(y AS INTEGER) AS year,
        {", ".join(f"CAST(v[{i + 1}] AS DECIMAL(38, 6)) AS {m}" for i, m in enumerate(_MONTH_NAMES))}
 FROM packed
 """
+
+MONTHLY_COST_PER_MONTH_SQL = f"""
+WITH {TERMINATION_LEGS_CTES},
+{RATED_CALLS_CTE}
+SELECT CAST(year(bill_date) AS INTEGER) AS year, CAST(month(bill_date) AS INTEGER) AS month,
+       CAST(sum(cost) AS DECIMAL(38, 6)) AS cost
+FROM rated_calls
+GROUP BY 1, 2
+"""
