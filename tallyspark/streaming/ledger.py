@@ -25,9 +25,9 @@ from tallyspark.sources.tables import load_table
 from tallyspark.streaming import versions
 from tallyspark.streaming.sources import read_stream
 
-ACCOUNTS_SCHEMA = StructType.fromDDL("id string, name string, balance decimal(20,2)")
-STOCK_SCHEMA = StructType.fromDDL("id string, available_count bigint")
-DECISIONS_SCHEMA = StructType.fromDDL("order_id string, paid boolean, total decimal(31,2)")
+ACCOUNTS_DDL = "id string, name string, balance decimal(20,2)"
+STOCK_DDL = "id string, available_count bigint"
+DECISIONS_DDL = "order_id string, paid boolean, total decimal(31,2)"
 
 
 def start_recharges(spark: SparkSession, root: str, out: str, as_of, stream_root: str | None = None,
@@ -73,7 +73,7 @@ def stream_apply_recharges(spark: SparkSession, root: str, as_of: str = "2025-01
     """
     out = new_run_dir(spark, "stream_apply_recharges", out_root)
     start_recharges(spark, root, out, as_of)
-    got = versions.latest(spark, f"{out}/accounts", ACCOUNTS_SCHEMA)
+    got = versions.latest(spark, f"{out}/accounts", StructType.fromDDL(ACCOUNTS_DDL))
     if got is None:
         return ledger.add_to_balances(load_table(spark, root, "accounts"),
                                       spark.createDataFrame([], "client_id string, sum decimal(10,2)"))
@@ -89,8 +89,8 @@ def start_settlement(spark: SparkSession, root: str, out: str, as_of, stream_roo
     orders = read_stream(spark, stream_root or root, "shop_orders", max_files_per_trigger)
 
     def settle_batch(batch: DataFrame, batch_id: int) -> None:
-        acc = versions.latest(spark, f"{out}/balances", ACCOUNTS_SCHEMA, before=batch_id)
-        stock = versions.latest(spark, f"{out}/stock", STOCK_SCHEMA, before=batch_id)
+        acc = versions.latest(spark, f"{out}/balances", StructType.fromDDL(ACCOUNTS_DDL), before=batch_id)
+        stock = versions.latest(spark, f"{out}/stock", StructType.fromDDL(STOCK_DDL), before=batch_id)
         acc = accounts0 if acc is None else acc
         stock = offers0.select("id", F.col("available_count").cast("bigint").alias("available_count")) \
             if stock is None else stock
@@ -116,4 +116,4 @@ def stream_settle_orders(spark: SparkSession, root: str, as_of: str = "2025-01-0
     out = new_run_dir(spark, "stream_settle_orders", out_root)
     start_settlement(spark, root, out, as_of)
     decisions = spark.read.parquet(f"{out}/decisions")
-    return decisions.select(*[F.col(f.name).cast(f.dataType) for f in DECISIONS_SCHEMA.fields])
+    return decisions.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(DECISIONS_DDL).fields])
