@@ -324,15 +324,19 @@ def offer_matrix(products: DataFrame, suppliers: DataFrame, seed: int) -> DataFr
     pairs = pair_with_all(products.select("product_id"), suppliers.select("supplier_id"))
     h1 = F.xxhash64(F.lit(seed), F.lit("price"), "product_id", "supplier_id")
     h2 = F.xxhash64(F.lit(seed), F.lit("stock"), "product_id", "supplier_id")
-    digest = F.md5(F.concat_ws("|", F.lit(str(seed)), "product_id", "supplier_id"))
-    uid = F.concat_ws(
-        "-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),
-        F.substring(digest, 17, 4), F.substring(digest, 21, 12),
-    )
     return pairs.select(
         "product_id",
         "supplier_id",
-        uid.alias("id"),
+        digest_id(F.lit(str(seed)), F.col("product_id"), F.col("supplier_id")).alias("id"),
         (F.lit(1) + F.pmod(h1, F.lit(100_000)) / 100).cast("decimal(10,2)").alias("price"),
         F.pmod(h2, F.lit(101)).cast("int").alias("available_count"),
     )
+
+
+def digest_id(*parts: Column) -> Column:
+    """A UUID-shaped id derived from an MD5 digest of ``parts``: stable across reruns."""
+    digest = F.md5(F.concat_ws("|", *parts))
+    return F.concat_ws(
+        "-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),
+        F.substring(digest, 17, 4), F.substring(digest, 21, 12),
+    )

@@ -74,6 +74,25 @@ def common_pairs(win: DataFrame, category_id: str, k: int) -> list[tuple[str, st
     return [(r["attr"], r["value"]) for r in rows]
 
 
+def offer_pairs(win: DataFrame, category_id: str, k: int) -> list[tuple[str, str]]:
+    """``k`` (attribute id, JSON value) pairs carried together by one offer of the category:
+    the smallest offer id with at least ``k`` distinct attributes, its smallest attribute ids."""
+    leaf = F.element_at("category_path", -1)["id"]
+    a = win.filter(leaf == F.lit(category_id)).select(F.explode("offers").alias("o")).select(
+        F.col("o.id").alias("offer"), F.explode("o.attributes").alias("a")
+    ).select("offer", F.col("a.category_attribute_id").alias("attr"), F.col("a.value").alias("value")).filter(
+        F.col("offer").isNotNull() & F.col("attr").isNotNull() & F.col("value").isNotNull()
+    )
+    per_offer = a.groupBy("offer", "attr").agg(F.min("value").alias("value"))
+    chosen = per_offer.groupBy("offer").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k).agg(
+        F.min("offer")
+    ).first()[0]
+    if chosen is None:
+        return common_pairs(win, category_id, k)
+    rows = per_offer.filter(F.col("offer") == F.lit(chosen)).orderBy("attr").limit(k).collect()
+    return [(r["attr"], r["value"]) for r in rows]
+
+
 def busiest_client(shop_orders: DataFrame) -> str:
     """Client with the most paid or cancelled orders (ties: smallest id)."""
     r = shop_orders.filter(F.col("status").isin(2, 3) & F.col("client_id").isNotNull()).groupBy("client_id").agg(
@@ -165,7 +184,7 @@ def offers_by_attributes(spark: SparkSession, root: str, category_id: str | None
                          pairs: list[tuple[str, str]] | None = None) -> DataFrame:
     win = _win(spark, root)
     cat = category_id or busiest_category(win)
-    return catalog.offers_by_attributes(win, cat, pairs or common_pairs(win, cat, 2))
+    return catalog.offers_by_attributes(win, cat, pairs or offer_pairs(win, cat, 2))
 
 
 def catalog_browse(spark: SparkSession, root: str, category_id: str | None = None, all_of=(), any_of=(),
@@ -388,3 +407,66 @@ def check_deletes(spark: SparkSession, root: str, table: str = "accounts", ids:
 def integrity_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     out = new_run_dir(spark, "integrity_report", out_root)
     return write_table(quality.integrity_report(*_quality_inputs(spark, root)), f"{out}/violations")
+
+
+# --------------------------------------------------------------------------- initial load
+
+SEED_VALUES = {"Color": "green", "Length": 123, "With box": True}
+SEED_TOPUPS_PER_CLIENT = 5
+
+
+def seed_shop(spark: SparkSession, root: str, seed: int = 42, as_of: str = DEFAULT_AS_OF,
+              out_root: str | None = None) -> DataFrame:
+    """Initial load of a fresh shop from the catalog files and the client list.
+
+    Writes, parents first: clients, manufacturers, suppliers, categories, products,
+    category attributes (Color, Length and With box declared on every leaf category),
+    one offer per product and supplier with seeded price and stock, each offer's values
+    for its own leaf's three attributes, five completed top-ups per client, and
+    finally the clients with balances recomputed from their top-ups.  Every random
+    value is a hash of the seed and the row's keys, so a rerun or a retried task
+    writes the same shop.  Returns the clients with their balances.
+    """
+    out = new_run_dir(spark, "seed_shop", out_root)
+    win = write_table(_win(spark, root), f"{out}/winning_rows")
+    clients = ledger.distinct_accounts(load_table(spark, root, "accounts")).select(
+        "id", "name", F.lit(None).cast("decimal(10,2)").alias("balance")
+    )
+    clients = write_table(clients, f"{out}/clients")
+    write_table(catalog.manufacturers_table(win), f"{out}/manufacturers")
+    suppliers = write_table(catalog.suppliers_table(win), f"{out}/suppliers")
+    write_table(catalog.categories_table(win), f"{out}/categories")
+    products = write_table(catalog.products_table(win), f"{out}/products")
+
+    specs = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(t).alias("type")) for n, t in DEFAULT_SPECS])
+    leaves = products.select("category_id").filter(F.col("category_id").isNotNull()).distinct()
+    attrs = leaves.select("category_id", F.explode(specs).alias("s")).select(
+        catalog.digest_id(F.lit("attribute"), F.col("category_id"), F.col("s.name")).alias("id"),
+        "s.name", "s.type", "category_id",
+    )
+    attrs = write_table(attrs, f"{out}/category_attributes")
+
+    offers = catalog.offer_matrix(
+        products.select(F.col("id").alias("product_id")), suppliers.select(F.col("id").alias("supplier_id")), seed
+    )
+    offers = write_table(offers, f"{out}/product_offers")
+    text = F.create_map(*[x for k, v in SEED_VALUES.items() for x in (F.lit(k), F.lit(to_json_text(v)))])
+    values = offers.join(products.select(F.col("id").alias("product_id"), "category_id"), "product_id").join(
+        attrs.select(F.col("id").alias("category_attribute_id"), "name", "category_id"), "category_id"
+    ).select(
+        F.col("id").alias("offer_id"), "category_attribute_id", text[F.col("name")].alias("category_attribute_value")
+    )
+    write_table(values, f"{out}/product_offer_attributes")
+
+    n = F.explode(F.sequence(F.lit(1), F.lit(SEED_TOPUPS_PER_CLIENT))).alias("k")
+    topups = clients.select(F.col("id").alias("client_id"), n).select(
+        catalog.digest_id(F.lit(str(seed)), F.lit("topup"), F.col("client_id"), F.col("k").cast("string")).alias("id"),
+        "client_id",
+        (F.lit(1) + F.pmod(F.xxhash64(F.lit(seed), F.col("client_id"), F.col("k")), F.lit(10_000)) / 100)
+        .cast("decimal(10,2)").alias("sum"),
+        F.lit(5).cast("int").alias("status"),
+        F.lit(as_of).cast("timestamp").alias("date_created"),
+        F.lit(as_of).cast("timestamp").alias("date_accepted"),
+    )
+    topups = write_table(topups, f"{out}/recharge_transactions")
+    return write_table(ledger.recompute_balances(clients, topups), f"{out}/accounts")

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.operators.sizing import bounded_broadcast
 from tallyspark.schemas import ORDER_CANCELLED, TX_COMPLETED, TX_IN_PROGRESS
 
 
@@ -120,14 +119,11 @@ def new_topups(accounts: DataFrame, as_of, amount: str = "10.00") -> DataFrame:
     Ids are a deterministic UUID-shaped digest of (client, time), so a recomputed task
     regenerates the same ids.
     """
+    from tallyspark.plans.shop.catalog import digest_id
+
     ids = distinct_accounts(accounts).select(F.col("id").alias("client_id")).distinct()
-    digest = F.md5(F.concat_ws("|", F.lit("topup"), F.col("client_id"), F.lit(str(as_of))))
-    uid = F.concat_ws(
-        "-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),
-        F.substring(digest, 17, 4), F.substring(digest, 21, 12),
-    )
     return ids.select(
-        uid.alias("id"),
+        digest_id(F.lit("topup"), F.col("client_id"), F.lit(str(as_of))).alias("id"),
         "client_id",
         F.lit(amount).cast("decimal(10,2)").alias("sum"),
         F.lit(TX_IN_PROGRESS).cast("int").alias("status"),
