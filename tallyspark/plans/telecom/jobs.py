@@ -157,8 +157,12 @@ def top2_costs_per_operator(spark: SparkSession, root: str) -> DataFrame:
     return reports.top2_costs_per_operator(_rated(spark, root))
 
 
-def top2_costs_without_windows(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top2_costs_without_windows(_rated(spark, root))
+def top2_costs_without_windows(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Maximum and second maximum per operator.  The rated calls are read three times
+    (two aggregates and the final match), so they are stored once first instead of
+    being rated three times."""
+    out = new_run_dir(spark, "top2_costs_without_windows", out_root)
+    return reports.top2_costs_without_windows(write_table(_rated(spark, root), f"{out}/rated_calls"))
 
 
 def monthly_cost_pivot(spark: SparkSession, root: str) -> DataFrame:
