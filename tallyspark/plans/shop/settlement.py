@@ -3,8 +3,9 @@
 Orders compete for two kinds of resource: their client's balance and the stock of
 each offer they need.  Paying them one at a time in ``(date_created, id)`` order is
 inherently serial, and a single running sum is wrong because a rejected order
-consumes nothing.  The job decides orders in rounds instead, each a set of window
-sums per resource over the still-open orders:
+consumes nothing.  The job decides orders in rounds instead, each a pair of running
+sums per resource over the still-open orders (split across tasks for a hot client
+or offer, see ``operators.running``):
 
 * an undecided order is **accepted** when it fits every resource even if all
   earlier accepted *and* undecided orders were paid;
@@ -19,9 +20,10 @@ of rounds and a lost executor recomputes one round at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.running import running_sums
 from tallyspark.schemas import ORDER_CART, ORDER_PAID, TX_COMPLETED
 from tallyspark.session import cut_lineage
 
@@ -41,7 +43,7 @@ def order_demands(requests: DataFrame, order_lists: DataFrame, accounts: DataFra
     """Per request: ``total`` and a validity flag; per (request, resource): amount and capacity.
 
     Returns ``(orders, demands)``.  ``orders``: ``order_id, seq, total, valid``.
-    ``demands``: ``order_id, seq, res, amt, cap`` with one row for the client's balance
+    ``demands``: ``order_id, date_created, res, amt, cap`` with one row for the client's balance
     and one per demanded offer.
     """
     lines = order_lists.join(requests.select(F.col("order_id").alias("_rid")),
@@ -81,28 +83,37 @@ def order_demands(requests: DataFrame, order_lists: DataFrame, accounts: DataFra
         F.col("_bal").alias("balance"),
     )
     client_demand = orders.select(
-        "order_id", "seq", F.concat(F.lit("c:"), F.col("client_id")).alias("res"),
+        "order_id", F.col("seq.date_created").alias("date_created"), F.concat(F.lit("c:"), F.col("client_id")).alias("res"),
         F.col("total").alias("amt"), F.col("balance").cast("decimal(31,2)").alias("cap"),
     )
     offer_demand = offer_rows.join(orders.select("order_id", "seq"), "order_id").select(
-        "order_id", "seq", F.concat(F.lit("o:"), F.col("product_offer_id")).alias("res"),
+        "order_id", F.col("seq.date_created").alias("date_created"),
+        F.concat(F.lit("o:"), F.col("product_offer_id")).alias("res"),
         "amt", F.col("_stock").cast("decimal(31,2)").alias("cap"),
     )
     return orders.drop("client_id", "balance"), client_demand.unionByName(offer_demand)
 
 
 def _round(state: DataFrame, demands: DataFrame) -> DataFrame:
-    """One decision round over the undecided orders."""
+    """One decision round over the undecided orders.
+
+    Two running sums per resource in request order: of every still-open order's
+    demand (inclusive), and of accepted orders' demand (exclusive).  They come from
+    ``running_sums``, which splits a hot client or offer across tasks instead of
+    sorting all its rows in one.
+    """
     live = demands.join(state.filter(F.col("status") != REJECTED).select("order_id", "status"), "order_id")
-    w = Window.partitionBy("res").orderBy("seq")
-    acc_amt = F.when(F.col("status") == ACCEPTED, F.col("amt")).otherwise(F.lit(0))
-    sums = live.select(
+    live = live.withColumn(
+        "acc_amt",
+        F.when(F.col("status") == ACCEPTED, F.col("amt")).otherwise(F.lit(0)).cast(demands.schema["amt"].dataType),
+    )
+    sums = running_sums(live, "res", ["date_created", "order_id"], ["amt", "acc_amt"]).select(
         "order_id",
         "status",
         "amt",
         "cap",
-        F.sum("amt").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_upper"),
-        F.coalesce(F.sum(acc_amt).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_acc"),
+        F.col("run_amt").alias("_upper"),
+        (F.col("run_acc_amt") - F.col("acc_amt")).alias("_acc"),
     ).filter(F.col("status") == UNDECIDED)
     verdict = sums.groupBy("order_id").agg(
         F.bool_and(F.col("_upper") <= F.col("cap")).alias("_fits"),
@@ -115,7 +126,7 @@ def _round(state: DataFrame, demands: DataFrame) -> DataFrame:
         .when(F.col("_fails"), F.lit(REJECTED))
         .otherwise(F.lit(UNDECIDED))
     )
-    return j.select("order_id", "seq", "total", new_status.alias("status"))
+    return j.select("order_id", "total", new_status.alias("status"))
 
 
 def settle(requests: DataFrame, order_lists: DataFrame, accounts: DataFrame, offers: DataFrame,
@@ -124,7 +135,7 @@ def settle(requests: DataFrame, order_lists: DataFrame, accounts: DataFrame, off
     orders, demands = order_demands(requests, order_lists, accounts, offers)
     demands = cut_lineage(demands)
     state = cut_lineage(orders.select(
-        "order_id", "seq", "total",
+        "order_id", "total",
         F.when(F.col("valid"), F.lit(UNDECIDED)).otherwise(F.lit(REJECTED)).alias("status"),
     ))
     for _ in range(max_rounds):
