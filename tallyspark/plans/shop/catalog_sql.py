@@ -140,3 +140,85 @@ lookup AS (SELECT DISTINCT manufacturer.id AS id, manufacturer.name AS name FROM
 SELECT w.product_id, l.id AS manufacturer_id
 FROM win w LEFT JOIN lookup l ON l.name = w.manufacturer.name
 """
+
+
+def json_value_key(expr: str) -> str:
+    """SQL text of the by-value key of a JSON scalar held as text in ``expr``."""
+    v = f"trim({expr})"
+    return (
+        f"CASE WHEN NOT coalesce(json_valid({v}), false) THEN NULL "
+        f"WHEN {v} LIKE '\"%' THEN 's:' || json_extract_string({v}, '$') "
+        f"WHEN {v} IN ('true', 'false') THEN 'b:' || {v} "
+        f"WHEN {v} = 'null' THEN 'null' "
+        f"WHEN TRY_CAST({v} AS DOUBLE) IS NOT NULL THEN 'n:' || CAST(CAST({v} AS DOUBLE) AS VARCHAR) END"
+    )
+
+
+# Offers of the busiest category with their attribute elements.
+_OFFER_ATTRS_CTE = f"""
+{BUSIEST_CATEGORY_CTE},
+browse AS (
+    SELECT w.product_id, w.name, w.manufacturer, unnest(w.offers) AS o
+    FROM win w JOIN chosen ON w.category_path[-1].id = chosen.category_id
+),
+offer_attrs AS (
+    SELECT o.id AS offer, a.category_attribute_id AS attr, a.value AS value, {json_value_key("a.value")} AS vkey
+    FROM (SELECT o, unnest(o.attributes) AS a FROM browse)
+)"""
+
+# The most common (attribute, stored value) pair of the category; ties: smallest attribute, larger value.
+_COMMON_PAIR_CTE = """
+common_pair AS (
+    SELECT attr, value FROM offer_attrs WHERE attr IS NOT NULL AND value IS NOT NULL
+    GROUP BY attr, value ORDER BY count(*) DESC, attr ASC, value DESC LIMIT 1
+)"""
+
+BUSIEST_CATEGORY_COMMON_ATTRIBUTE_OFFERS_SQL = f"""
+WITH {WINNING_ROWS_CTE},
+{_OFFER_ATTRS_CTE},
+{_COMMON_PAIR_CTE},
+hits AS (
+    SELECT DISTINCT a.offer FROM offer_attrs a, common_pair p
+    WHERE a.attr = p.attr AND a.vkey = {json_value_key("p.value")}
+)
+{BROWSE_SELECT}
+WHERE o.id IN (SELECT offer FROM hits)
+"""
+
+# Two pairs carried by one offer: the smallest offer id with two attributes, its two smallest attributes.
+BUSIEST_CATEGORY_OFFER_PAIRS_SQL = f"""
+WITH {WINNING_ROWS_CTE},
+{_OFFER_ATTRS_CTE},
+per_offer AS (
+    SELECT offer, attr, min(value) AS value FROM offer_attrs
+    WHERE offer IS NOT NULL AND attr IS NOT NULL AND value IS NOT NULL GROUP BY offer, attr
+),
+chosen_offer AS (SELECT min(offer) AS offer FROM (SELECT offer FROM per_offer GROUP BY offer HAVING count(*) >= 2)),
+pairs AS (
+    SELECT attr, value FROM per_offer WHERE offer = (SELECT offer FROM chosen_offer) ORDER BY attr LIMIT 2
+),
+hits AS (
+    SELECT a.offer FROM offer_attrs a JOIN pairs p ON a.attr = p.attr AND a.vkey = {json_value_key("p.value")}
+    GROUP BY a.offer HAVING count(DISTINCT p.attr) = (SELECT count(*) FROM pairs)
+)
+{BROWSE_SELECT}
+WHERE o.id IN (SELECT offer FROM hits)
+"""
+
+BUSIEST_CATEGORY_COMBINED_FILTERS_SQL = f"""
+WITH {WINNING_ROWS_CTE},
+{_OFFER_ATTRS_CTE},
+{_COMMON_PAIR_CTE},
+maker AS (
+    SELECT manufacturer.id AS m FROM browse WHERE manufacturer.id IS NOT NULL
+    GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+),
+hits AS (
+    SELECT DISTINCT a.offer FROM offer_attrs a, common_pair p
+    WHERE a.attr = p.attr AND a.vkey = {json_value_key("p.value")}
+)
+{BROWSE_SELECT}
+WHERE o.id IN (SELECT offer FROM hits)
+  AND manufacturer.id = (SELECT m FROM maker)
+  AND o.price <= 500.00
+"""

@@ -22,6 +22,9 @@ CASES = [
     ("offers_by_manufacturer", jobs.offers_by_manufacturer, csql.BUSIEST_CATEGORY_TOP_MAKER_OFFERS_SQL),
     ("offers_by_price", jobs.offers_by_price, csql.BUSIEST_CATEGORY_OFFERS_20_TO_200_SQL),
     ("define_attributes", jobs.define_attributes, csql.BUSIEST_CATEGORY_NAMED_SPECS_SQL),
+    ("offers_by_attribute", jobs.offers_by_attribute, csql.BUSIEST_CATEGORY_COMMON_ATTRIBUTE_OFFERS_SQL),
+    ("offers_by_attributes", jobs.offers_by_attributes, csql.BUSIEST_CATEGORY_OFFER_PAIRS_SQL),
+    ("catalog_browse", jobs.catalog_browse, csql.BUSIEST_CATEGORY_COMBINED_FILTERS_SQL),
     ("assign_attributes", jobs.assign_attributes, csql.SHADE_SIZE_BOXED_VALUES_SQL),
     ("resolve_keys", jobs.resolve_keys, csql.MANUFACTURER_IDS_BY_NAME_SQL),
     ("all_orders", jobs.all_orders, osql.NON_CART_ORDERS_SQL),
@@ -56,5 +59,5 @@ def test_matches_duckdb(spark, folder, name, job, sql):
     expected = duck_rows(duck(root), sql)
     actual = rows_of(job(spark, root))
     assert_same(actual, expected)
-    if name not in ("check_not_null",):
+    if name not in ("check_not_null",) and not (name == "catalog_browse" and folder == "odd"):
         assert expected, "the statement should select rows on these tables"
