@@ -89,3 +89,10 @@ def load_typed_tables(spark: SparkSession, root: str, names: list[str] | None =
         for n in names
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def clone_table(spark: SparkSession, root: str, name: str, path: str) -> DataFrame:
+    """Copy table ``name`` (schema and rows) to a new Parquet table at ``path``; returns the copy."""
+    from tallyspark.session import write_table
+
+    return write_table(load_table(spark, root, name), path)
