@@ -165,6 +165,11 @@ def top2_costs_without_windows(spark: SparkSession, root: str, out_root: str | N
     return reports.top2_costs_without_windows(write_table(_rated(spark, root), f"{out}/rated_calls"))
 
 
+def operator_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Termination calls, seconds and cost per operator and calendar month."""
+    return reports.operator_monthly_revenue(_rated(spark, root))
+
+
 def monthly_cost_pivot(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_cost_pivot(_rated(spark, root))
 

@@ -183,3 +183,22 @@ def monthly_cost(calls: DataFrame) -> DataFrame:
     return _month_sums(calls).select(
         F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), "cost"
     )
+
+
+def operator_monthly_revenue(calls: DataFrame) -> DataFrame:
+    """Termination revenue per operator and calendar month of ``bill_date`` (UTC).
+
+    ``operator_id, opername, year, month, calls, seconds, cost``: rated rows, billed
+    seconds and exact summed cost.  One hash aggregate, partial before the shuffle, so
+    an operator carrying a third of all calls adds one row per task and month.
+    """
+    return calls.groupBy(
+        "operator_id", "opername", F.year("bill_date").alias("year"), F.month("bill_date").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.sum(F.col("elapsed_time").cast("bigint")).alias("seconds"),
+        F.sum("cost").cast("decimal(38,6)").alias("cost"),
+    ).select(
+        "operator_id", "opername", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
+        "calls", "seconds", "cost",
+    )

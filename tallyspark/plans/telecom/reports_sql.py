@@ -118,3 +118,12 @@ SELECT CAST(year(bill_date) AS INTEGER) AS year, CAST(month(bill_date) AS INTEGE
 FROM rated_calls
 GROUP BY 1, 2
 """
+
+OPERATOR_MONTHLY_REVENUE_SQL = f"""
+WITH {TERMINATION_LEGS_CTES},
+{RATED_CALLS_CTE}
+SELECT operator_id, opername, CAST(year(bill_date) AS INTEGER) AS year, CAST(month(bill_date) AS INTEGER) AS month,
+       count(*) AS calls, CAST(sum(elapsed_time) AS BIGINT) AS seconds, CAST(sum(cost) AS DECIMAL(38, 6)) AS cost
+FROM rated_calls
+GROUP BY 1, 2, 3, 4
+"""

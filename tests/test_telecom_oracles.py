@@ -32,6 +32,7 @@ CASES = [
     ("top2_costs_without_windows", jobs.top2_costs_without_windows, qsql.TOP2_COSTS_BY_MAXIMA_SQL),
     ("monthly_cost_pivot", jobs.monthly_cost_pivot, qsql.MONTHLY_COST_CALENDAR_PIVOT_SQL),
     ("positional_cost_pivot", jobs.positional_cost_pivot, qsql.MONTHLY_COST_LEFT_PACKED_SQL),
+    ("operator_monthly_revenue", jobs.operator_monthly_revenue, qsql.OPERATOR_MONTHLY_REVENUE_SQL),
     ("termination_billing_run", jobs.termination_billing_run, rsql.TERMINATION_RATED_CALLS_SQL),
     ("operator_listing", jobs.operator_listing, osql.OPERATOR_LISTING_SQL),
     ("operator_groups", jobs.operator_groups, osql.OPERATOR_THREE_GROUPS_SQL),
