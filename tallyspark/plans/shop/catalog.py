@@ -34,6 +34,24 @@ def winning_rows(catalog_feed: DataFrame) -> DataFrame:
     return catalog_feed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def latest_rows_matching(catalog_feed: DataFrame, cond: Column) -> DataFrame:
+    """The winning rows that satisfy ``cond``, shuffling only products that could qualify.
+
+    A product whose latest export satisfies ``cond`` has at least one export that does,
+    so the candidates are found by a map-side filter, the feed is cut to their rows with
+    a semi-join (broadcast when the candidate list is proven small), and only those rows
+    go through ``winning_rows``.  The result equals ``winning_rows(feed).filter(cond)``.
+    """
+    candidates = catalog_feed.filter(cond).select("product_id").distinct()
+    narrowed = catalog_feed.join(bounded_broadcast(candidates), "product_id", "left_semi")
+    return winning_rows(narrowed).filter(cond)
+
+
+def leaf_is(category_id: str) -> Column:
+    """Predicate on catalog rows: the product's leaf category is ``category_id``."""
+    return F.element_at("category_path", -1)["id"] == F.lit(category_id)
+
+
 def _offers_exploded(win: DataFrame) -> DataFrame:
     return win.select("product_id", "exported_at", F.explode("offers").alias("o"))
 

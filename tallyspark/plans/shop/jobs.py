@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.jsonvalue import to_json_text
 from tallyspark.plans.shop import catalog, ledger, orders, quality, settlement
+from tallyspark.operators.sizing import bounded_broadcast
 from tallyspark.schemas import SHOP_TABLES, schema_of
 from tallyspark.session import new_run_dir, write_table
 from tallyspark.sources.tables import load_table, load_tables
@@ -150,54 +151,59 @@ def child_categories(spark: SparkSession, root: str, parent_id: str | None = Non
 
 
 def search_products(spark: SparkSession, root: str, all_of=("widgets",), any_of=(), none_of=()) -> DataFrame:
-    return catalog.search_products(_win(spark, root), list(all_of), list(any_of), list(none_of))
+    feed = load_table(spark, root, "catalog_feed")
+    cond = catalog.search_predicate(F.col("name"), list(all_of), list(any_of), list(none_of))
+    return catalog.latest_rows_matching(feed, cond).select("product_id", "name")
+
+
+def _category_rows(spark, root, category_id):
+    """``(feed, category, winning rows in that category)``; the category defaults to the busiest."""
+    feed = load_table(spark, root, "catalog_feed")
+    cat = category_id or busiest_category(catalog.winning_rows(feed))
+    return feed, cat, catalog.latest_rows_matching(feed, catalog.leaf_is(cat))
 
 
 def offers_in_category(spark: SparkSession, root: str, category_id: str | None = None) -> DataFrame:
-    win = _win(spark, root)
-    return catalog.offers_in_category(win, category_id or busiest_category(win))
+    _, cat, rows = _category_rows(spark, root, category_id)
+    return catalog.offers_in_category(rows, cat)
 
 
 def offers_by_manufacturer(spark: SparkSession, root: str, category_id: str | None = None,
                            manufacturer_id: str | None = None) -> DataFrame:
-    win = _win(spark, root)
-    cat = category_id or busiest_category(win)
-    return catalog.offers_by_manufacturer(win, cat, manufacturer_id or busiest_manufacturer(win, cat))
+    _, cat, rows = _category_rows(spark, root, category_id)
+    return catalog.offers_by_manufacturer(rows, cat, manufacturer_id or busiest_manufacturer(rows, cat))
 
 
 def offers_by_price(spark: SparkSession, root: str, category_id: str | None = None, lo="20.00",
                     hi="200.00") -> DataFrame:
-    win = _win(spark, root)
-    return catalog.offers_by_price(win, category_id or busiest_category(win), lo, hi)
+    _, cat, rows = _category_rows(spark, root, category_id)
+    return catalog.offers_by_price(rows, cat, lo, hi)
 
 
 def offers_by_attribute(spark: SparkSession, root: str, category_id: str | None = None,
                         attribute_id: str | None = None, value: str | None = None) -> DataFrame:
-    win = _win(spark, root)
-    cat = category_id or busiest_category(win)
+    _, cat, rows = _category_rows(spark, root, category_id)
     if attribute_id is None:
-        attribute_id, value = common_pairs(win, cat, 1)[0]
-    return catalog.offers_by_attribute(win, cat, attribute_id, value)
+        attribute_id, value = common_pairs(rows, cat, 1)[0]
+    return catalog.offers_by_attribute(rows, cat, attribute_id, value)
 
 
 def offers_by_attributes(spark: SparkSession, root: str, category_id: str | None = None,
                          pairs: list[tuple[str, str]] | None = None) -> DataFrame:
-    win = _win(spark, root)
-    cat = category_id or busiest_category(win)
-    return catalog.offers_by_attributes(win, cat, pairs or offer_pairs(win, cat, 2))
+    _, cat, rows = _category_rows(spark, root, category_id)
+    return catalog.offers_by_attributes(rows, cat, pairs or offer_pairs(rows, cat, 2))
 
 
 def catalog_browse(spark: SparkSession, root: str, category_id: str | None = None, all_of=(), any_of=(),
                    none_of=(), manufacturer_id: str | None = None, lo=None, hi=None, pairs=None) -> DataFrame:
     """Browse with every filter combined; by default the busiest category, its busiest
     manufacturer, prices up to 500.00 and its most common attribute value."""
-    win = _win(spark, root)
-    cat = category_id or busiest_category(win)
+    _, cat, rows = _category_rows(spark, root, category_id)
     if category_id is None and manufacturer_id is None and pairs is None and hi is None:
-        manufacturer_id = busiest_manufacturer(win, cat)
+        manufacturer_id = busiest_manufacturer(rows, cat)
         hi = "500.00"
-        pairs = common_pairs(win, cat, 1)
-    return catalog.catalog_browse(win, cat, list(all_of), list(any_of), list(none_of), manufacturer_id, lo, hi, pairs)
+        pairs = common_pairs(rows, cat, 1)
+    return catalog.catalog_browse(rows, cat, list(all_of), list(any_of), list(none_of), manufacturer_id, lo, hi, pairs)
 
 
 def define_attributes(spark: SparkSession, root: str, category_name: str | None = None,
@@ -260,7 +266,13 @@ def orders_by_status(spark: SparkSession, root: str, status: int = 1, date_from=
 def order_items(spark: SparkSession, root: str, order_id: str | None = None) -> DataFrame:
     t = _tables(spark, root, ["shop_orders", "order_lists"])
     oid = order_id or busiest_order(t["order_lists"], t["shop_orders"])
-    win = _win(spark, root)
+    feed = load_table(spark, root, "catalog_feed")
+    wanted = t["order_lists"].filter(F.col("order_id") == F.lit(oid)).select(F.col("product_offer_id").alias("_want"))
+    # Only products that ever listed one of the order's offers can name them.
+    listed = feed.select("product_id", F.explode("offers.id").alias("_oid")).join(
+        bounded_broadcast(wanted.distinct()), F.col("_oid") == F.col("_want"), "left_semi"
+    ).select("product_id").distinct()
+    win = catalog.winning_rows(feed.join(bounded_broadcast(listed), "product_id", "left_semi"))
     offer_products = win.select(F.explode("offers.id").alias("offer_id"), F.col("name").alias("product_name"))
     return orders.order_items(t["order_lists"], offer_products, oid)
 

@@ -84,6 +84,9 @@ def test_latest_export_wins(spark):
     win = catalog.winning_rows(old.unionByName(new).unionByName(new))
     assert [r.id for r in catalog.offers_table(win).collect()] == ["o3"]
     assert [r.name for r in catalog.products_table(win).collect()] == ["New"]
+    feed = old.unionByName(new)
+    assert catalog.latest_rows_matching(feed, catalog.leaf_is("leaf")).count() == 0
+    assert [r.name for r in catalog.latest_rows_matching(feed, catalog.leaf_is("leaf2")).collect()] == ["New"]
 
 
 def test_resolve_keys_fails_on_ambiguous_names(spark):
