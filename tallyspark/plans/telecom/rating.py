@@ -21,7 +21,7 @@ table itself is never shuffled except where a result is defined per call id
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.intervals import valid_at
@@ -229,7 +229,8 @@ def rate_origination_calls(cdr, leases, site, rates, dest_code,
     equal lengths all appear.  Unmatched calls vanish.
 
     Matching is map-side (broadcast lookups per code length); the per-call-id rule
-    needs the one shuffle of matches by ``cid``.
+    needs one shuffle of the matches by ``cid``, shared by two windows (call ids repeat
+    only for resent records, so the groups stay small).
     """
     legs = bounded_broadcast(
         leases.select(
@@ -256,12 +257,17 @@ def rate_origination_calls(cdr, leases, site, rates, dest_code,
         matches = m.select("*", F.explode("_m").alias("t")).drop("_m")
     else:
         matches = _shuffled_matches(j, deck)
-    matches = matches.withColumn("_len", F.length("t.code")).repartition("cid")
-    longest = matches.groupBy("cid", F.col("t.country_code").alias("_cc")).agg(F.max("_len").alias("_L"))
-    out = matches.join(
-        longest.withColumnRenamed("cid", "_lcid"),
-        (F.col("cid") == F.col("_lcid")) & (F.col("_len") == F.col("_L")),
+    # One shuffle by call id serves both windows: each match learns its own country's
+    # longest length, and the call's (country, longest length) pairs; it is then emitted
+    # once per country whose longest length equals its own.
+    matches = matches.withColumn("_len", F.length("t.code")).withColumn("_cc", F.col("t.country_code"))
+    matches = matches.repartition("cid")
+    per_country = matches.withColumn("_L", F.max("_len").over(Window.partitionBy("cid", "_cc")))
+    per_call = per_country.withColumn(
+        "_lengths", F.collect_set(F.struct("_cc", "_L")).over(Window.partitionBy("cid"))
     )
+    copies = F.size(F.filter(F.col("_lengths"), lambda x: x["_L"] == F.col("_len")))
+    out = per_call.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
     return out.select(
         "cid", "src_ip", "src_number_out", "dst_number_out", "setup_time", "connect_time",
         "disconnect_time", "elapsed_time", "lease_stop_date", "lease_start_date",
