@@ -417,8 +417,12 @@ def check_deletes(spark: SparkSession, root: str, table: str = "accounts", ids:
 
 
 def integrity_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """All checks in one job.  The latest catalog rows, read by four of the checks, are
+    stored once first; the violations are written as one table."""
     out = new_run_dir(spark, "integrity_report", out_root)
-    return write_table(quality.integrity_report(*_quality_inputs(spark, root)), f"{out}/violations")
+    a, o, l, r, win = _quality_inputs(spark, root)
+    win = write_table(win, f"{out}/winning_rows")
+    return write_table(quality.integrity_report(a, o, l, r, win), f"{out}/violations")
 
 
 # --------------------------------------------------------------------------- initial load

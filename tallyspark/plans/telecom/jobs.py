@@ -244,21 +244,37 @@ def termination_billing_run(spark: SparkSession, root: str, out_root: str | None
     return rated
 
 
-def register_report_views(spark: SparkSession, root: str, operator_id: int = DEFAULT_OPERATOR) -> DataFrame:
+def register_report_views(spark: SparkSession, root: str, operator_id: int = DEFAULT_OPERATOR,
+                          out_root: str | None = None) -> DataFrame:
     """Register the rated calls, the three country reports and the operator view as SQL views.
 
     Views: ``rated_calls``, ``country_traffic``, ``country_call_count``,
-    ``country_zero_calls``, ``operator_<id>_calls``.  Returns, through SQL over those
-    views, one row per view with its row count.
+    ``country_zero_calls``, ``operator_<id>_calls``.  The termination legs and the
+    doubly-rated calls are stored once, so every view reads stored tables however often
+    it is queried.  Returns, through SQL over those views, one row per view with its
+    row count.
     """
     t, leases = _termination_inputs(spark, root)
+    out = new_run_dir(spark, "register_report_views", out_root)
     legs = rating.termination_legs(t["cdr"], leases, t["site"], t["rates"], t["dest_code"], t["operators"])
-    rated = rating.rate_termination_calls(t["cdr"], leases, t["site"], t["operators"], t["rates"], t["dest_code"])
-    rated.createOrReplaceTempView("rated_calls")
+    legs = write_table(
+        legs.select(
+            "cid", "dst_number_bill", "elapsed_time", "bill_date",
+            F.col("tariff.price").alias("price"),
+            (F.col("tariff.price") * F.col("elapsed_time")).alias("cost"),
+            F.col("t_opername").alias("opername"),
+            F.col("t_operator_id").alias("operator_id"),
+            F.struct(F.col("tariff.dest_id").alias("dest_id")).alias("tariff"),
+        ),
+        f"{out}/rated_legs",
+    )
+    legs.select("cid", "dst_number_bill", "elapsed_time", "price", "cost", "bill_date", "opername",
+                "operator_id").createOrReplaceTempView("rated_calls")
     reports.country_traffic_report(legs, t["dest_code"], t["countries"]).createOrReplaceTempView("country_traffic")
     reports.country_call_count_report(legs, t["dest_code"], t["countries"]).createOrReplaceTempView("country_call_count")
     reports.country_zero_call_report(legs, t["dest_code"], t["countries"]).createOrReplaceTempView("country_zero_calls")
-    both = rating.rate_both_legs(t["cdr"], leases, t["site"], t["rates"], t["dest_code"])
+    both = write_table(rating.rate_both_legs(t["cdr"], leases, t["site"], t["rates"], t["dest_code"]),
+                       f"{out}/both_legs")
     view = f"operator_{operator_id}_calls"
     rating.operator_call_view(both, rating.own_ips(leases, t["site"], operator_id)).createOrReplaceTempView(view)
     names = ["rated_calls", "country_traffic", "country_call_count", "country_zero_calls", view]
