@@ -20,7 +20,6 @@ partitions.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -30,22 +29,28 @@ from tallyspark.session import cut_lineage
 _PID = "_running_pid"
 
 
-def _norm_key(k):
-    return None if k is None or (isinstance(k, float) and pd.isna(k)) else k
+# The two task-side functions are closures built per call: cloudpickle ships them by
+# value, so executors need pandas but not this package.
 
 
 def _boundary_totals(key: str, values: list[str]):
     """Per partition: totals of its first key and of its last key."""
+    pid_col = _PID
 
     def run(batches):
+        import pandas as pd
+
+        def norm(k):
+            return None if k is None or (isinstance(k, float) and pd.isna(k)) else k
+
         pid = None
         first_key = last_key = None
         first = last = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            pid = int(pdf[_PID].iloc[0])
-            keys = [_norm_key(k) for k in pdf[key].tolist()]
+            pid = int(pdf[pid_col].iloc[0])
+            keys = [norm(k) for k in pdf[key].tolist()]
             cols = [pdf[v].tolist() for v in values]
             for i, k in enumerate(keys):
                 row = [c[i] for c in cols]
@@ -62,21 +67,27 @@ def _boundary_totals(key: str, values: list[str]):
         out = [(pid, first_key, *first, "first")]
         if last_key != first_key:
             out.append((pid, last_key, *last, "last"))
-        yield pd.DataFrame(out, columns=[_PID, key, *values, "_side"])
+        yield pd.DataFrame(out, columns=[pid_col, key, *values, "_side"])
 
     return run
 
 
 def _running(key: str, values: list[str], outs: list[str], offsets: dict):
     """Inclusive running sums inside each sorted partition, started from the offsets."""
+    pid_col = _PID
 
     def run(batches):
+        import pandas as pd
+
+        def norm(k):
+            return None if k is None or (isinstance(k, float) and pd.isna(k)) else k
+
         carry_key, carry = object(), None
         for pdf in batches:
             if pdf.empty:
                 continue
-            pid = int(pdf[_PID].iloc[0])
-            keys = [_norm_key(k) for k in pdf[key].tolist()]
+            pid = int(pdf[pid_col].iloc[0])
+            keys = [norm(k) for k in pdf[key].tolist()]
             cols = [pdf[v].tolist() for v in values]
             result = [[] for _ in values]
             for i, k in enumerate(keys):
@@ -88,7 +99,7 @@ def _running(key: str, values: list[str], outs: list[str], offsets: dict):
                 carry = row if carry is None else [a + b for a, b in zip(carry, row)]
                 for j in range(len(values)):
                     result[j].append(carry[j])
-            yield pdf.drop(columns=[_PID]).assign(**{o: r for o, r in zip(outs, result)})
+            yield pdf.drop(columns=[pid_col]).assign(**{o: r for o, r in zip(outs, result)})
 
     return run
 
