@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.session import cut_lineage
+
 _POS_BITS = 33
 
 
@@ -22,11 +24,13 @@ def with_global_index(df: DataFrame, order: list[Column], idx_col: str = "idx")
     what is broadcast back, so nothing grows with the data but the partition count.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).select(
+    # Partition and position are stored once (checkpoint), so the per-partition counts
+    # and the rows they are joined back to come from the very same partitions.
+    tagged = cut_lineage(ordered.withColumn("_mid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright(F.col("_mid"), _POS_BITS).alias("_part"),
         F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)).alias("_pos"),
-    ).drop("_mid")
+    ).drop("_mid"))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
