@@ -7,7 +7,7 @@ consecutive slices across tasks, and each partition is sorted in place:
 
 1. one pass over the sorted partitions reports, per partition, the totals of only
    its first and last key (at most two rows per partition);
-2. the driver turns those rows, bounded by the partition count, into the offset that
+2. the Spark driver turns those rows, bounded by the partition count, into the offset that
    every slice of a key spanning several partitions starts from;
 3. a second pass computes running sums inside each partition and adds the offsets.
 

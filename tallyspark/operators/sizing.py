@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default bound on rows of a dimension-side table that may be broadcast.  Reference
+# Default bound on rows of a dimension-side table that may be broadcast.  Lookup
 # tables (leases, sites, tariffs, codes) are far below it; a few million narrow
 # rows stay well under the executor broadcast limit.
 DEFAULT_BROADCAST_ROWS = 2_000_000

@@ -115,11 +115,11 @@ def _round(state: DataFrame, demands: DataFrame) -> DataFrame:
         F.col("run_amt").alias("_upper"),
         (F.col("run_acc_amt") - F.col("acc_amt")).alias("_acc"),
     ).filter(F.col("status") == UNDECIDED)
-    verdict = sums.groupBy("order_id").agg(
+    decision = sums.groupBy("order_id").agg(
         F.bool_and(F.col("_upper") <= F.col("cap")).alias("_fits"),
         F.bool_or(F.col("_acc") + F.col("amt") > F.col("cap")).alias("_fails"),
     )
-    j = state.join(verdict, "order_id", "left")
+    j = state.join(decision, "order_id", "left")
     new_status = (
         F.when(F.col("status") != UNDECIDED, F.col("status"))
         .when(F.col("_fits"), F.lit(ACCEPTED))

@@ -14,7 +14,7 @@ no match                  row dropped            row dropped           NULL
 ========================  =====================  ====================  ======================
 
 Every plan here streams the call table once through broadcast hash joins against
-the small reference tables (each proven small before it is broadcast); the call
+the small lookup tables (each proven small before it is broadcast); the call
 table itself is never shuffled except where a result is defined per call id
 (origination).
 """

@@ -1,6 +1,6 @@
 """Call rating and traffic reports as Structured Streaming queries.
 
-Call records stream in from the ``cdr`` landing folder; the reference tables are
+Call records stream in from the ``cdr`` landing folder; the lookup tables are
 static and broadcast (each proven small), so every micro-batch is rated map-side
 with the same plan as the batch job.  Rated rows go to an append-only Parquet sink
 whose commit log makes each file land exactly once.  Running totals keep their
