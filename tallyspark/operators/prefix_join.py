@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.intervals import valid_at
 from tallyspark.operators.sizing import DEFAULT_BROADCAST_ROWS, fits
+from tallyspark.session import cut_lineage
 
 # Fields of one tariff version, in the order that sorts versions best-first when
 # the array is sorted descending: latest rate_date, then highest row id.
@@ -161,7 +162,9 @@ def _lookup_best(rows, keyed, number_col, plan_col, ts_col, max_len, bounds, how
 
 def _shuffle_best(rows, deck, number_col, plan_col, ts_col, max_len, bounds, how, out_col):
     rid = f"_{out_col}_rid"
-    keyed_rows = rows.withColumn(rid, F.monotonically_increasing_id())
+    # Row ids are read twice (probes and the join back); storing the numbered rows once
+    # keeps them identical even if a lost executor forces a recomputation.
+    keyed_rows = cut_lineage(rows.withColumn(rid, F.monotonically_increasing_id()))
     n = F.length(F.col(number_col))
     probes = keyed_rows.select(
         rid,
