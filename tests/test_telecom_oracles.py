@@ -44,3 +44,20 @@ CASES = [
 def test_matches_duckdb(spark, folder, name, job, sql):
     root = sf_dir(folder)
     assert_same(rows_of(job(spark, root)), duck_rows(duck(root), sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shuffle_fallback_matches_duckdb(spark, folder):
+    from tallyspark.plans.telecom import rating
+    from tallyspark.schemas import TELECOM_TABLES
+    from tallyspark.sources.tables import load_tables
+
+    root = sf_dir(folder)
+    t = load_tables(spark, root, TELECOM_TABLES)
+    leases = rating.dedup_leases(t["oper_ip"])
+    rated = rating.rate_termination_calls(t["cdr"], leases, t["site"], t["operators"], t["rates"], t["dest_code"],
+                                          strategy="shuffle")
+    assert_same(rows_of(rated), duck_rows(duck(root), rsql.TERMINATION_RATED_CALLS_SQL))
+    priced = rating.termination_price_per_call(t["cdr"], t["oper_ip"], t["site"], t["rates"], t["dest_code"],
+                                               strategy="shuffle")
+    assert_same(rows_of(priced), duck_rows(duck(root), rsql.TERMINATION_PRICE_PER_CALL_SQL))
