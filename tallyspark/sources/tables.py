@@ -8,6 +8,7 @@ of being cast silently.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,21 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# Local files already validated in this process, by (path, modification time, size):
+# a file that changes is validated again.
+_VALIDATED: set[tuple] = set()
+
+
+def _local_stamp(path: str):
+    if "://" in path or path.startswith("file:"):
+        return None
+    try:
+        st = os.stat(path)
+    except OSError:
+        return None
+    return (path, st.st_mtime_ns, st.st_size)
+
+
 def load_table(
     spark: SparkSession, root: str, name: str, fmt: str = "parquet", validate: bool = True
 ) -> DataFrame:
@@ -63,7 +79,11 @@ def load_table(
     declared = schema_of(name)
     path = table_path(root, name, fmt)
     if validate and fmt == "parquet":
-        check_schema(name, spark.read.parquet(path).schema, declared)
+        stamp = _local_stamp(path)
+        if stamp is None or (stamp, name) not in _VALIDATED:
+            check_schema(name, spark.read.parquet(path).schema, declared)
+            if stamp is not None:
+                _VALIDATED.add((stamp, name))
     reader = spark.read.schema(declared).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
