@@ -20,7 +20,7 @@ of rounds and a lost executor recomputes one round at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.running import running_sums
@@ -94,20 +94,32 @@ def order_demands(requests: DataFrame, order_lists: DataFrame, accounts: DataFra
     return orders.drop("client_id", "balance"), client_demand.unionByName(offer_demand)
 
 
-def _round(state: DataFrame, demands: DataFrame) -> DataFrame:
+# A resource with at most this many demand rows is summed by one window task; above it,
+# the running sums are split across tasks.
+WINDOW_ROWS_PER_RESOURCE = 1_000_000
+
+
+def _window_sums(live: DataFrame) -> DataFrame:
+    w = Window.partitionBy("res").orderBy("date_created", "order_id").rowsBetween(Window.unboundedPreceding, 0)
+    return live.withColumn("run_amt", F.sum("amt").over(w)).withColumn("run_acc_amt", F.sum("acc_amt").over(w))
+
+
+def _round(state: DataFrame, demands: DataFrame, split: bool = True) -> DataFrame:
     """One decision round over the undecided orders.
 
     Two running sums per resource in request order: of every still-open order's
-    demand (inclusive), and of accepted orders' demand (exclusive).  They come from
-    ``running_sums``, which splits a hot client or offer across tasks instead of
-    sorting all its rows in one.
+    demand (inclusive), and of accepted orders' demand (exclusive).  With ``split`` they
+    come from ``running_sums``, which cuts a hot client or offer across tasks; without,
+    from one window per resource (used when every resource is proven small).
     """
     live = demands.join(state.filter(F.col("status") != REJECTED).select("order_id", "status"), "order_id")
     live = live.withColumn(
         "acc_amt",
         F.when(F.col("status") == ACCEPTED, F.col("amt")).otherwise(F.lit(0)).cast(demands.schema["amt"].dataType),
     )
-    sums = running_sums(live, "res", ["date_created", "order_id"], ["amt", "acc_amt"]).select(
+    summed = running_sums(live, "res", ["date_created", "order_id"], ["amt", "acc_amt"]) if split \
+        else _window_sums(live)
+    sums = summed.select(
         "order_id",
         "status",
         "amt",
@@ -130,10 +142,18 @@ def _round(state: DataFrame, demands: DataFrame) -> DataFrame:
 
 
 def settle(requests: DataFrame, order_lists: DataFrame, accounts: DataFrame, offers: DataFrame,
-           max_rounds: int = 10_000) -> DataFrame:
-    """Decide every request: ``order_id, paid, total``; equals paying them one by one."""
+           max_rounds: int = 10_000, split: bool | None = None) -> DataFrame:
+    """Decide every request: ``order_id, paid, total``; equals paying them one by one.
+
+    ``split`` chooses the running sums: by default they are split across tasks only when
+    some resource has more than ``WINDOW_ROWS_PER_RESOURCE`` demand rows (one aggregate
+    over the demands decides it).
+    """
     orders, demands = order_demands(requests, order_lists, accounts, offers)
     demands = cut_lineage(demands)
+    if split is None:
+        biggest = demands.groupBy("res").count().agg(F.max("count")).first()[0]
+        split = (biggest or 0) > WINDOW_ROWS_PER_RESOURCE
     state = cut_lineage(orders.select(
         "order_id", "total",
         F.when(F.col("valid"), F.lit(UNDECIDED)).otherwise(F.lit(REJECTED)).alias("status"),
@@ -141,7 +161,7 @@ def settle(requests: DataFrame, order_lists: DataFrame, accounts: DataFrame, off
     for _ in range(max_rounds):
         if state.filter(F.col("status") == UNDECIDED).limit(1).count() == 0:
             break
-        state = cut_lineage(_round(state, demands))
+        state = cut_lineage(_round(state, demands, split))
     else:
         raise RuntimeError(f"settlement did not converge in {max_rounds} rounds")
     return state.select("order_id", (F.col("status") == ACCEPTED).alias("paid"), "total")

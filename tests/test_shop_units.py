@@ -119,9 +119,10 @@ def _settle_case(spark):
     return requests, lines, accounts, offers
 
 
-def test_settlement_matches_hand_computed_case(spark):
+@pytest.mark.parametrize("split", [True, False])
+def test_settlement_matches_hand_computed_case(spark, split):
     requests, lines, accounts, offers = _settle_case(spark)
-    got = {r.order_id: r.paid for r in settlement.settle(requests, lines, accounts, offers).collect()}
+    got = {r.order_id: r.paid for r in settlement.settle(requests, lines, accounts, offers, split=split).collect()}
     assert got == {"1": True, "2": False, "3": False, "4": True, "5": True}
     checks = settlement.check_orders(requests, lines, accounts, offers).collect()
     assert all(r.balance_ok and r.stock_ok for r in checks) and len(checks) == 5
@@ -167,14 +168,15 @@ def _serial_replay(requests, lines, accounts, offers):
     return out
 
 
+@pytest.mark.parametrize("split", [True, False])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_settlement_equals_serial_replay(spark, folder):
+def test_settlement_equals_serial_replay(spark, folder, split):
     root = sf_dir(folder)
     orders, lines = load_table(spark, root, "shop_orders"), load_table(spark, root, "order_lists")
     accounts = load_table(spark, root, "accounts")
     offers = catalog.offers_table(catalog.winning_rows(load_table(spark, root, "catalog_feed")))
     requests = settlement.cart_requests(orders, lines)
-    got = {r.order_id: r.paid for r in settlement.settle(requests, lines, accounts, offers).collect()}
+    got = {r.order_id: r.paid for r in settlement.settle(requests, lines, accounts, offers, split=split).collect()}
     req_rows = requests.collect()
     ids = {r.order_id for r in req_rows}
     expected = _serial_replay(
