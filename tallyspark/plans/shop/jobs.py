@@ -314,6 +314,12 @@ def recompute_balances(spark: SparkSession, root: str, out_root: str | None = No
     return write_table(ledger.recompute_balances(t["accounts"], t["recharge_transactions"]), f"{out}/accounts")
 
 
+def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's stored balance against completed top-ups minus paid order totals."""
+    t = _tables(spark, root, ["accounts", "recharge_transactions", "shop_orders", "order_lists"])
+    return ledger.ledger_reconciliation(t["accounts"], t["recharge_transactions"], t["shop_orders"], t["order_lists"])
+
+
 def apply_recharges(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
     t = _tables(spark, root, ["accounts", "recharge_transactions"])
     out = new_run_dir(spark, "apply_recharges", out_root)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.schemas import ORDER_CANCELLED, TX_COMPLETED, TX_IN_PROGRESS
+from tallyspark.schemas import ORDER_CANCELLED, ORDER_PAID, TX_COMPLETED, TX_IN_PROGRESS
 
 
 def distinct_accounts(accounts: DataFrame) -> DataFrame:
@@ -147,3 +147,38 @@ def conform_to(rows: DataFrame, schema) -> DataFrame:
 def append_rows(target_path: str, rows: DataFrame, schema) -> None:
     """Append ``rows``, cast to the table's types, as new files; stored files are not rewritten."""
     conform_to(rows, schema).write.mode("append").parquet(target_path)
+
+
+def ledger_reconciliation(accounts: DataFrame, recharges: DataFrame, shop_orders: DataFrame,
+                          order_lists: DataFrame) -> DataFrame:
+    """Stored balance against the ledgers, per distinct account.
+
+    ``id, name, balance, topups, payments, expected, difference``: ``topups`` sums the
+    client's completed top-ups, ``payments`` the totals of its paid orders (exact sums of
+    ``count * actual_unit_price``, NULL terms skipped), ``expected = topups - payments``
+    and ``difference = balance - expected`` (NULL when the balance is NULL).  Every sum is
+    a hash aggregate with partial aggregation, so a reseller account with a huge number
+    of orders adds one partial row per task.
+    """
+    topups = recharges.filter(F.col("status") == F.lit(TX_COMPLETED)).groupBy(
+        F.col("client_id").alias("_tc")
+    ).agg(F.sum("sum").alias("_topups"))
+    line_totals = order_lists.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.sum(F.col("count") * F.col("actual_unit_price")).alias("_t")
+    )
+    paid = shop_orders.filter(F.col("status") == F.lit(ORDER_PAID)).select(F.col("id").alias("_oid"), "client_id")
+    payments = paid.join(line_totals, F.col("_oid") == F.col("order_id")).groupBy(
+        F.col("client_id").alias("_pc")
+    ).agg(F.sum("_t").alias("_payments"))
+    acc = distinct_accounts(accounts)
+    j = acc.join(topups, acc["id"] == topups["_tc"], "left").join(payments, acc["id"] == payments["_pc"], "left")
+    t = F.coalesce(F.col("_topups"), F.lit(0)).cast("decimal(20,2)")
+    p = F.coalesce(F.col("_payments"), F.lit(0)).cast("decimal(38,2)")
+    expected = (t - p).cast("decimal(38,2)")
+    return j.select(
+        "id", "name", "balance",
+        t.alias("topups"),
+        p.alias("payments"),
+        expected.alias("expected"),
+        (F.col("balance") - expected).cast("decimal(38,2)").alias("difference"),
+    )

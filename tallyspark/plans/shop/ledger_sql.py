@@ -67,3 +67,23 @@ JOIN per_order p ON p.order_id = r.order_id
 LEFT JOIN per_offer f ON f.order_id = r.order_id
 LEFT JOIN balances b ON b.id = r.client_id
 """
+
+LEDGER_RECONCILIATION_SQL = """
+WITH acc AS (SELECT DISTINCT * FROM accounts),
+topups AS (SELECT client_id, sum(sum) AS t FROM recharge_transactions WHERE status = 5 GROUP BY client_id),
+line_totals AS (
+    SELECT order_id, sum(count * actual_unit_price) AS t FROM order_lists WHERE order_id IS NOT NULL GROUP BY order_id
+),
+payments AS (
+    SELECT o.client_id, sum(l.t) AS p FROM shop_orders o JOIN line_totals l ON l.order_id = o.id
+    WHERE o.status = 2 GROUP BY o.client_id
+)
+SELECT a.id, a.name, a.balance,
+       CAST(coalesce(t.t, 0) AS DECIMAL(20, 2)) AS topups,
+       CAST(coalesce(p.p, 0) AS DECIMAL(38, 2)) AS payments,
+       CAST(coalesce(t.t, 0) - coalesce(p.p, 0) AS DECIMAL(38, 2)) AS expected,
+       CAST(a.balance - (coalesce(t.t, 0) - coalesce(p.p, 0)) AS DECIMAL(38, 2)) AS difference
+FROM acc a
+LEFT JOIN topups t ON t.client_id = a.id
+LEFT JOIN payments p ON p.client_id = a.id
+"""

@@ -40,6 +40,7 @@ CASES = [
     ("recompute_balances", jobs.recompute_balances, lsql.RECOMPUTED_BALANCES_SQL),
     ("apply_recharges", jobs.apply_recharges, lsql.BALANCES_AFTER_PENDING_TOPUPS_SQL),
     ("restock_offers", jobs.restock_offers, lsql.STOCK_AFTER_RETURNS_SQL),
+    ("ledger_reconciliation", jobs.ledger_reconciliation, lsql.LEDGER_RECONCILIATION_SQL),
     ("check_orders", jobs.check_orders, lsql.CART_PRECHECK_SQL),
     ("check_unique", jobs.check_unique, qsql.DUPLICATE_KEYS_SQL),
     ("check_not_null", jobs.check_not_null, qsql.NULLS_IN_REQUIRED_COLUMNS_SQL),
