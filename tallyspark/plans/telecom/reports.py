@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.timeparts import utc_month, utc_year
 from tallyspark.operators.sizing import bounded_broadcast
 
 MONTHS = (
@@ -149,8 +150,10 @@ def top2_costs_without_windows(calls: DataFrame) -> DataFrame:
 
 
 def _month_sums(calls: DataFrame) -> DataFrame:
+    """Exact cost per (year, month) of ``bill_date`` in UTC."""
+    spark = calls.sparkSession
     return calls.groupBy(
-        F.year("bill_date").alias("year"), F.month("bill_date").alias("month")
+        utc_year(F.col("bill_date"), spark).alias("year"), utc_month(F.col("bill_date"), spark).alias("month")
     ).agg(F.sum("cost").cast("decimal(38,6)").alias("cost"))
 
 
@@ -192,8 +195,10 @@ def operator_monthly_revenue(calls: DataFrame) -> DataFrame:
     seconds and exact summed cost.  One hash aggregate, partial before the shuffle, so
     an operator carrying a third of all calls adds one row per task and month.
     """
+    spark = calls.sparkSession
     return calls.groupBy(
-        "operator_id", "opername", F.year("bill_date").alias("year"), F.month("bill_date").alias("month")
+        "operator_id", "opername",
+        utc_year(F.col("bill_date"), spark).alias("year"), utc_month(F.col("bill_date"), spark).alias("month"),
     ).agg(
         F.count(F.lit(1)).alias("calls"),
         F.sum(F.col("elapsed_time").cast("bigint")).alias("seconds"),

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.timeparts import utc_month, utc_year
 from tallyspark.plans.telecom import rating, reports
 from tallyspark.schemas import TELECOM_TABLES
 from tallyspark.session import new_run_dir, write_table
@@ -90,7 +91,7 @@ def start_monthly_cost(spark: SparkSession, root: str, out: str, stream_root: st
     rated = rating.rate_termination_calls(calls, t["leases"], t["site"], t["operators"], t["rates"],
                                           t["dest_code"], strategy="lookup")
     per_month = rated.groupBy(
-        F.year("bill_date").alias("year"), F.month("bill_date").alias("month")
+        utc_year(F.col("bill_date"), spark).alias("year"), utc_month(F.col("bill_date"), spark).alias("month")
     ).agg(F.sum("cost").alias("cost"))
     table = f"{out}/monthly_cost"
 
