@@ -39,12 +39,17 @@ def latest_rows_matching(catalog_feed: DataFrame, cond: Column) -> DataFrame:
 
     A product whose latest export satisfies ``cond`` has at least one export that does,
     so the candidates are found by a map-side filter, the feed is cut to their rows with
-    a semi-join (broadcast when the candidate list is proven small), and only those rows
+    a broadcast semi-join when the candidate list is proven small, and only those rows
     go through ``winning_rows``.  The result equals ``winning_rows(feed).filter(cond)``.
     """
+    from tallyspark.operators.sizing import fits
+
     candidates = catalog_feed.filter(cond).select("product_id").distinct()
-    narrowed = catalog_feed.join(bounded_broadcast(candidates), "product_id", "left_semi")
-    return winning_rows(narrowed).filter(cond)
+    if fits(candidates):
+        catalog_feed = catalog_feed.join(F.broadcast(candidates), "product_id", "left_semi")
+    # Too many candidates to broadcast: a shuffled semi-join would cost as much as the
+    # window itself, so the whole feed goes through it once instead.
+    return winning_rows(catalog_feed).filter(cond)
 
 
 def leaf_is(category_id: str) -> Column:
