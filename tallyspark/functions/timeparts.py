@@ -17,8 +17,10 @@ def _in_utc(ts: Column, spark: SparkSession) -> Column:
 
 
 def utc_year(ts: Column, spark: SparkSession) -> Column:
+    """Calendar year of ``ts`` in UTC."""
     return F.year(_in_utc(ts, spark))
 
 
 def utc_month(ts: Column, spark: SparkSession) -> Column:
+    """Calendar month (1-12) of ``ts`` in UTC."""
     return F.month(_in_utc(ts, spark))

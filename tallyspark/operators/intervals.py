@@ -21,6 +21,7 @@ BOUNDS = ("closed", "half_open", "open", "ignored")
 
 
 def valid_at(start: Column, stop: Column, t: Column, bounds: str) -> Column:
+    """Predicate: the interval ``[start, stop]`` holds instant ``t`` under ``bounds``."""
     if bounds == "closed":
         return (start <= t) & (t <= stop)
     if bounds == "half_open":

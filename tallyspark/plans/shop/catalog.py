@@ -107,18 +107,21 @@ def child_categories(win: DataFrame, parent_id: str) -> DataFrame:
 
 
 def manufacturers_table(win: DataFrame) -> DataFrame:
+    """``id, name`` of manufacturers named by winning rows; name from the latest row."""
     return win.filter(F.col("manufacturer.id").isNotNull()).groupBy(
         F.col("manufacturer.id").alias("id")
     ).agg(F.max_by(F.col("manufacturer.name"), F.col("exported_at")).alias("name"))
 
 
 def suppliers_table(win: DataFrame) -> DataFrame:
+    """``id, name`` of suppliers named by winning offers; name from the latest row."""
     return _offers_exploded(win).filter(F.col("o.supplier_id").isNotNull()).groupBy(
         F.col("o.supplier_id").alias("id")
     ).agg(F.max_by(F.col("o.supplier_name"), F.col("exported_at")).alias("name"))
 
 
 def products_table(win: DataFrame) -> DataFrame:
+    """``id, name, category_id`` (leaf), ``manufacturer_id`` of every winning row."""
     return win.select(
         F.col("product_id").alias("id"),
         "name",
@@ -227,22 +230,27 @@ def catalog_browse(
 
 
 def offers_in_category(win: DataFrame, category_id: str) -> DataFrame:
+    """Offers of products whose leaf category is ``category_id``."""
     return catalog_browse(win, category_id)
 
 
 def offers_by_manufacturer(win: DataFrame, category_id: str, manufacturer_id: str) -> DataFrame:
+    """``offers_in_category`` restricted to one manufacturer."""
     return catalog_browse(win, category_id, manufacturer_id=manufacturer_id)
 
 
 def offers_by_price(win: DataFrame, category_id: str, lo, hi) -> DataFrame:
+    """``offers_in_category`` restricted to ``lo <= price <= hi``."""
     return catalog_browse(win, category_id, lo=lo, hi=hi)
 
 
 def offers_by_attribute(win: DataFrame, category_id: str, attribute_id: str, value: str) -> DataFrame:
+    """``offers_in_category`` restricted to offers carrying one attribute value."""
     return catalog_browse(win, category_id, pairs=[(attribute_id, value)])
 
 
 def offers_by_attributes(win: DataFrame, category_id: str, pairs: list[tuple[str, str]]) -> DataFrame:
+    """``offers_in_category`` restricted to offers carrying every attribute value given."""
     if not pairs:
         raise ValueError("pairs must not be empty")
     return catalog_browse(win, category_id, pairs=pairs)

@@ -142,15 +142,18 @@ def refresh_catalog(spark: SparkSession, root: str, out_root: str | None = None)
 
 
 def root_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level categories of the latest catalog: ``id, name``."""
     return catalog.root_categories(_win(spark, root))
 
 
 def child_categories(spark: SparkSession, root: str, parent_id: str | None = None) -> DataFrame:
+    """Direct children of ``parent_id`` (default: the root with most children)."""
     win = _win(spark, root)
     return catalog.child_categories(win, parent_id or busiest_root(win))
 
 
 def search_products(spark: SparkSession, root: str, all_of=("widgets",), any_of=(), none_of=()) -> DataFrame:
+    """Products whose names match the terms: ``product_id, name``."""
     feed = load_table(spark, root, "catalog_feed")
     cond = catalog.search_predicate(F.col("name"), list(all_of), list(any_of), list(none_of))
     return catalog.latest_rows_matching(feed, cond).select("product_id", "name")
@@ -164,24 +167,28 @@ def _category_rows(spark, root, category_id):
 
 
 def offers_in_category(spark: SparkSession, root: str, category_id: str | None = None) -> DataFrame:
+    """Offers of one leaf category (default: the busiest)."""
     _, cat, rows = _category_rows(spark, root, category_id)
     return catalog.offers_in_category(rows, cat)
 
 
 def offers_by_manufacturer(spark: SparkSession, root: str, category_id: str | None = None,
                            manufacturer_id: str | None = None) -> DataFrame:
+    """Offers of one category and one manufacturer (defaults: the busiest)."""
     _, cat, rows = _category_rows(spark, root, category_id)
     return catalog.offers_by_manufacturer(rows, cat, manufacturer_id or busiest_manufacturer(rows, cat))
 
 
 def offers_by_price(spark: SparkSession, root: str, category_id: str | None = None, lo="20.00",
                     hi="200.00") -> DataFrame:
+    """Offers of one category within an inclusive price range."""
     _, cat, rows = _category_rows(spark, root, category_id)
     return catalog.offers_by_price(rows, cat, lo, hi)
 
 
 def offers_by_attribute(spark: SparkSession, root: str, category_id: str | None = None,
                         attribute_id: str | None = None, value: str | None = None) -> DataFrame:
+    """Offers of one category carrying one attribute value (default: the most common)."""
     _, cat, rows = _category_rows(spark, root, category_id)
     if attribute_id is None:
         attribute_id, value = common_pairs(rows, cat, 1)[0]
@@ -190,6 +197,7 @@ def offers_by_attribute(spark: SparkSession, root: str, category_id: str | None
 
 def offers_by_attributes(spark: SparkSession, root: str, category_id: str | None = None,
                          pairs: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Offers of one category carrying several attribute values together."""
     _, cat, rows = _category_rows(spark, root, category_id)
     return catalog.offers_by_attributes(rows, cat, pairs or offer_pairs(rows, cat, 2))
 
@@ -208,6 +216,7 @@ def catalog_browse(spark: SparkSession, root: str, category_id: str | None = Non
 
 def define_attributes(spark: SparkSession, root: str, category_name: str | None = None,
                       specs=DEFAULT_SPECS) -> DataFrame:
+    """Typed attribute declarations for every category of a given name."""
     win = _win(spark, root)
     if category_name is None:
         cat = busiest_category(win)
@@ -230,6 +239,7 @@ def assign_attributes(spark: SparkSession, root: str, values: dict | None = None
 
 
 def offer_matrix(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """One seeded offer for every product and supplier pair."""
     win = _win(spark, root)
     products = win.select("product_id").distinct()
     suppliers = catalog.offers_table(win).filter(F.col("supplier_id").isNotNull()).select("supplier_id").distinct()
@@ -237,6 +247,7 @@ def offer_matrix(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 
 
 def resolve_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Manufacturer ids looked up by manufacturer name for every product."""
     win = _win(spark, root)
     rows = win.select("product_id", F.col("manufacturer.name").alias("_mname"))
     lookup = catalog.manufacturers_lookup(win)
@@ -248,22 +259,26 @@ def resolve_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def client_orders(spark: SparkSession, root: str, client_id: str | None = None, date_from=None, date_to=None,
                   status: int | None = None) -> DataFrame:
+    """A client's non-cart orders with totals (default: the busiest client)."""
     t = _tables(spark, root, ["shop_orders", "order_lists"])
     cid = client_id or busiest_client(t["shop_orders"])
     return orders.client_orders(t["shop_orders"], t["order_lists"], cid, date_from, date_to, status)
 
 
 def all_orders(spark: SparkSession, root: str, date_from=None, date_to=None) -> DataFrame:
+    """Every non-cart order with lines, with its total."""
     t = _tables(spark, root, ["shop_orders", "order_lists"])
     return orders.all_orders(t["shop_orders"], t["order_lists"], date_from, date_to)
 
 
 def orders_by_status(spark: SparkSession, root: str, status: int = 1, date_from=None, date_to=None) -> DataFrame:
+    """Orders of one status (default: carts) with their totals."""
     t = _tables(spark, root, ["shop_orders", "order_lists"])
     return orders.orders_by_status(t["shop_orders"], t["order_lists"], status, date_from, date_to)
 
 
 def order_items(spark: SparkSession, root: str, order_id: str | None = None) -> DataFrame:
+    """Lines of one order with product names (default: the order with most lines)."""
     t = _tables(spark, root, ["shop_orders", "order_lists"])
     oid = order_id or busiest_order(t["order_lists"], t["shop_orders"])
     feed = load_table(spark, root, "catalog_feed")
@@ -279,36 +294,43 @@ def order_items(spark: SparkSession, root: str, order_id: str | None = None) ->
 
 def client_recharges(spark: SparkSession, root: str, client_id: str | None = None, date_from=None,
                      date_to=None, status: int | None = None) -> DataFrame:
+    """A client's top-up history (default: the client with most top-ups)."""
     r = load_table(spark, root, "recharge_transactions")
     return orders.client_recharges(r, client_id or topup_client(r), date_from, date_to, status)
 
 
 def all_recharges(spark: SparkSession, root: str, date_from=None, date_to=None, status: int | None = None) -> DataFrame:
+    """Every top-up, optionally within a period and one status."""
     return orders.all_recharges(load_table(spark, root, "recharge_transactions"), date_from, date_to, status)
 
 
 def recharges_total(spark: SparkSession, root: str, date_from=None, date_to=None, status: int | None = None) -> DataFrame:
+    """Total of top-ups, optionally within a period and one status."""
     return orders.recharges_total(load_table(spark, root, "recharge_transactions"), date_from, date_to, status)
 
 
 def order_payments(spark: SparkSession, root: str, order_id: str | None = None, date_from=None, date_to=None,
                    status: int | None = None) -> DataFrame:
+    """Payments of one order (default: the paid or cancelled order with most lines)."""
     t = _tables(spark, root, ["shop_orders", "order_lists"])
     oid = order_id or busiest_order(t["order_lists"], t["shop_orders"])
     return orders.order_payments(t["shop_orders"], t["order_lists"], oid, date_from, date_to, status)
 
 
 def all_payments(spark: SparkSession, root: str, date_from=None, date_to=None, status: int | None = None) -> DataFrame:
+    """Every order payment, optionally within a period and one status."""
     t = _tables(spark, root, ["shop_orders", "order_lists"])
     return orders.all_payments(t["shop_orders"], t["order_lists"], date_from, date_to, status)
 
 
 def payments_total(spark: SparkSession, root: str, date_from=None, date_to=None, status: int | None = None) -> DataFrame:
+    """Total of order payments, optionally within a period and one status."""
     t = _tables(spark, root, ["shop_orders", "order_lists"])
     return orders.payments_total(t["shop_orders"], t["order_lists"], date_from, date_to, status)
 
 
 def recompute_balances(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write accounts whose balances are the sums of all their top-ups."""
     t = _tables(spark, root, ["accounts", "recharge_transactions"])
     out = new_run_dir(spark, "recompute_balances", out_root)
     return write_table(ledger.recompute_balances(t["accounts"], t["recharge_transactions"]), f"{out}/accounts")
@@ -321,6 +343,7 @@ def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_recharges(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    """Complete pending top-ups; write the new top-ups and accounts tables."""
     t = _tables(spark, root, ["accounts", "recharge_transactions"])
     out = new_run_dir(spark, "apply_recharges", out_root)
     new_accounts, new_recharges = ledger.apply_recharges(t["recharge_transactions"], t["accounts"], as_of)
@@ -371,6 +394,7 @@ def _settlement_inputs(spark, root):
 
 
 def check_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Each cart judged alone: total, balance covered, stock covered."""
     t, offers, requests = _settlement_inputs(spark, root)
     return settlement.check_orders(requests, t["order_lists"], t["accounts"], offers)
 
@@ -396,28 +420,34 @@ def _quality_inputs(spark, root):
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate ids in the shop tables."""
     return quality.check_unique(*_quality_inputs(spark, root))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts in columns declared NOT NULL."""
     return quality.check_not_null(*_quality_inputs(spark, root))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Child rows whose reference names no parent."""
     return quality.check_foreign_keys(*_quality_inputs(spark, root))
 
 
 def check_values(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking a value check (negative price or balance, non-positive top-up)."""
     a, _, _, r, win = _quality_inputs(spark, root)
     return quality.check_values(a, r, win)
 
 
 def check_types(spark: SparkSession, root: str) -> DataFrame:
+    """Strings longer than their declared length."""
     a, _, _, _, win = _quality_inputs(spark, root)
     return quality.check_types(a, win)
 
 
 def check_deletes(spark: SparkSession, root: str, table: str = "accounts", ids: DataFrame | None = None) -> DataFrame:
+    """Rows that child rows still refer to (default table: accounts)."""
     a, o, l, r, _ = _quality_inputs(spark, root)
     return quality.check_deletes(table, a, o, l, r, ids)
 

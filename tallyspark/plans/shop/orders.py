@@ -61,6 +61,7 @@ def orders_with_totals(shop_orders: DataFrame, order_lists: DataFrame, cond: Col
 
 
 def not_cart() -> Column:
+    """Predicate: a known order status other than cart."""
     return F.col("status").isNotNull() & (F.col("status") != F.lit(ORDER_CART))
 
 
@@ -121,11 +122,13 @@ def order_payment_rows(shop_orders: DataFrame, order_lists: DataFrame, cond: Col
 
 def order_payments(shop_orders, order_lists, order_id: str, date_from=None, date_to=None,
                    status: int | None = None) -> DataFrame:
+    """Payments of one order: ``date_created, status, sum``."""
     p = order_payment_rows(shop_orders, order_lists, F.col("id") == F.lit(order_id))
     return p.filter(period_filter(date_from, date_to, status)).select(*LEDGER_COLUMNS)
 
 
 def all_payments(shop_orders, order_lists, date_from=None, date_to=None, status: int | None = None) -> DataFrame:
+    """Every order payment: ``date_created, status, sum``."""
     p = order_payment_rows(shop_orders, order_lists)
     return p.filter(period_filter(date_from, date_to, status)).select(*LEDGER_COLUMNS)
 
@@ -141,12 +144,14 @@ def payments_total(shop_orders, order_lists, date_from=None, date_to=None, statu
 
 def client_recharges(recharges: DataFrame, client_id: str, date_from=None, date_to=None,
                      status: int | None = None) -> DataFrame:
+    """One client's top-ups: ``date_created, status, sum``."""
     return recharges.filter(
         (F.col("client_id") == F.lit(client_id)) & period_filter(date_from, date_to, status)
     ).select(*LEDGER_COLUMNS)
 
 
 def all_recharges(recharges: DataFrame, date_from=None, date_to=None, status: int | None = None) -> DataFrame:
+    """Every top-up: ``date_created, status, sum``."""
     return recharges.filter(period_filter(date_from, date_to, status)).select(*LEDGER_COLUMNS)
 
 

@@ -63,31 +63,37 @@ def rate_origination_calls(spark: SparkSession, root: str, out_root: str | None
 
 
 def rate_both_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Calls rated on both legs (termination and origination)."""
     t, leases = _termination_inputs(spark, root)
     return rating.rate_both_legs(t["cdr"], leases, t["site"], t["rates"], t["dest_code"])
 
 
 def termination_price_per_call(spark: SparkSession, root: str) -> DataFrame:
+    """Termination unit price of every call row, NULL when none applies."""
     t = _tables(spark, root)
     return rating.termination_price_per_call(t["cdr"], t["oper_ip"], t["site"], t["rates"], t["dest_code"])
 
 
 def with_longest_code(spark: SparkSession, root: str) -> DataFrame:
+    """Longest code of the deck that begins each billing number."""
     t = _tables(spark, root, ["cdr", "dest_code"])
     return rating.with_longest_code(t["cdr"], t["dest_code"])
 
 
 def with_plan_price(spark: SparkSession, root: str, plan: int = 1) -> DataFrame:
+    """Unit price of every call row in one plan at its billing date."""
     t = _tables(spark, root, ["cdr", "rates", "dest_code"])
     return rating.with_plan_price(t["cdr"], t["rates"], t["dest_code"], plan)
 
 
 def resolve_call_site(spark: SparkSession, root: str, bounds: str = "half_open") -> DataFrame:
+    """Leases, sites and operators of each call's destination IP."""
     t = _tables(spark, root, ["cdr", "oper_ip", "site"])
     return rating.resolve_call_site(t["cdr"], t["oper_ip"], t["site"], bounds)
 
 
 def tariff_snapshot(spark: SparkSession, root: str, at: str = DEFAULT_SNAPSHOT_AT, bounds: str = "closed") -> DataFrame:
+    """Tariff rows and codes in force at one instant."""
     t = _tables(spark, root, ["rates", "dest_code"])
     return rating.tariff_snapshot(t["rates"], t["dest_code"], at, bounds)
 
@@ -129,21 +135,25 @@ def _legs(spark, root):
 
 
 def country_traffic_report(spark: SparkSession, root: str) -> DataFrame:
+    """Billed seconds per country, once per code of the destination."""
     t, legs = _legs(spark, root)
     return reports.country_traffic_report(legs, t["dest_code"], t["countries"])
 
 
 def country_traffic_unweighted(spark: SparkSession, root: str) -> DataFrame:
+    """Billed seconds and calls per country, each rated call once."""
     t, legs = _legs(spark, root)
     return reports.country_traffic_unweighted(legs, t["dest_code"], t["countries"])
 
 
 def country_call_count_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rated calls per country, once per code of the destination."""
     t, legs = _legs(spark, root)
     return reports.country_call_count_report(legs, t["dest_code"], t["countries"])
 
 
 def country_zero_call_report(spark: SparkSession, root: str, zero_seconds: int = 1) -> DataFrame:
+    """Calls billed exactly ``zero_seconds`` per country."""
     t, legs = _legs(spark, root)
     return reports.country_zero_call_report(legs, t["dest_code"], t["countries"], zero_seconds)
 
@@ -154,6 +164,7 @@ def _rated(spark, root):
 
 
 def top2_costs_per_operator(spark: SparkSession, root: str) -> DataFrame:
+    """Calls at each operator's two highest distinct costs, ranked."""
     return reports.top2_costs_per_operator(_rated(spark, root))
 
 
@@ -171,10 +182,12 @@ def operator_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_cost_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Termination cost by year and calendar month."""
     return reports.monthly_cost_pivot(_rated(spark, root))
 
 
 def positional_cost_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Termination cost by year, non-empty months packed from the left."""
     return reports.positional_cost_pivot(_rated(spark, root))
 
 
@@ -190,19 +203,23 @@ def operator_call_view(spark: SparkSession, root: str, operator_id: int = DEFAUL
 
 
 def operator_own_calls(spark: SparkSession, root: str, operator_id: int = DEFAULT_OPERATOR) -> DataFrame:
+    """``operator_call_view`` keeping only calls through the operator's IPs."""
     return operator_call_view(spark, root, operator_id, own_only=True)
 
 
 def operator_ips(spark: SparkSession, root: str, operator_id: int = DEFAULT_OPERATOR) -> DataFrame:
+    """IP of every deduplicated lease of one operator's sites."""
     t, leases = _termination_inputs(spark, root)
     return rating.operator_ips(leases, t["site"], t["operators"], operator_id)
 
 
 def operator_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Operators numbered per first letter, with counts and neighbours."""
     return ops.operator_listing(_tables(spark, root, ["operators"])["operators"])
 
 
 def operator_groups(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """Operators split by descending id into ``n`` near-equal groups."""
     return ops.operator_groups(_tables(spark, root, ["operators"])["operators"], n)
 
 

@@ -23,6 +23,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    """Path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
@@ -93,6 +94,7 @@ def load_table(
 def load_tables(
     spark: SparkSession, root: str, names: list[str] | tuple[str, ...], fmt: str = "parquet"
 ) -> dict[str, DataFrame]:
+    """``load_table`` for several tables, by name."""
     return {n: load_table(spark, root, n, fmt) for n in names}
 
 

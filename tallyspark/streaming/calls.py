@@ -155,12 +155,14 @@ def stream_monthly_cost(spark: SparkSession, root: str, out_root: str | None = N
 
 
 def reports_schema():
+    """Schema of the published country totals."""
     from pyspark.sql.types import StructType
 
     return StructType.fromDDL("country_name string, country_code bigint, total bigint")
 
 
 def monthly_schema():
+    """Schema of the published monthly costs."""
     from pyspark.sql.types import StructType
 
     return StructType.fromDDL("year int, month int, cost decimal(38,6)")

@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 
 
 def version_path(table_dir: str, batch_id: int) -> str:
+    """Folder of version ``batch_id`` of a published table."""
     return f"{table_dir.rstrip('/')}/v={batch_id}"
 
 
