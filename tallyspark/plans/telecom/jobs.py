@@ -62,6 +62,13 @@ def rate_origination_calls(spark: SparkSession, root: str, out_root: str | None
     return write_table(rated, f"{out}/origination_calls")
 
 
+def origination_country_report(spark: SparkSession, root: str) -> DataFrame:
+    """Origination-rated calls, billed seconds and cost per country of the matched code."""
+    t, leases = _termination_inputs(spark, root)
+    rated = rating.rate_origination_calls(t["cdr"], leases, t["site"], t["rates"], t["dest_code"], with_country=True)
+    return reports.origination_country_report(rated, t["countries"])
+
+
 def rate_both_legs(spark: SparkSession, root: str) -> DataFrame:
     """Calls rated on both legs (termination and origination)."""
     t, leases = _termination_inputs(spark, root)

@@ -218,7 +218,7 @@ def operator_ips(leases: DataFrame, site: DataFrame, operators: DataFrame, opera
 
 
 def rate_origination_calls(cdr, leases, site, rates, dest_code,
-                           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, with_country: bool = False) -> DataFrame:
     """Origination rating by ``src_ip``, ``rate_o`` and ``dst_number_out``.
 
     A lease applies if ``start <= setup_time <= stop``, a tariff if
@@ -228,6 +228,8 @@ def rate_origination_calls(cdr, leases, site, rates, dest_code,
     its call id whose ``L`` equals the match's code length, so ties and cross-country
     equal lengths all appear.  Unmatched calls vanish.
 
+    ``with_country`` adds ``country_code``, the country of the matched code.
+
     Matching is map-side (broadcast lookups per code length); the per-call-id rule
     needs one shuffle of the matches by ``cid``, shared by two windows (call ids repeat
     only for resent records, so the groups stay small).
@@ -277,6 +279,7 @@ def rate_origination_calls(cdr, leases, site, rates, dest_code,
         F.col("t.time_id").alias("time_id"),
         F.col("t.price").alias("price"),
         (F.col("t.price") * F.col("elapsed_time")).alias("call_cost"),
+        *([F.col("t.country_code").alias("country_code")] if with_country else []),
     )
 
 

@@ -70,8 +70,10 @@ WITH {TERMINATION_LEGS_CTES},
 SELECT * FROM rated_calls
 """
 
-ORIGINATION_RATED_CALLS_SQL = f"""
-WITH {KEPT_LEASES_CTE},
+# Origination matches (every code row of any length) and, per call id and country,
+# the longest matching code length.
+ORIGINATION_MATCH_CTES = f"""
+{KEPT_LEASES_CTE},
 matches AS (
     SELECT c.cid, c.src_ip, c.src_number_out, c.dst_number_out, c.setup_time, c.connect_time,
            c.disconnect_time, c.elapsed_time, l.stop_date AS lease_stop_date, l.start_date AS lease_start_date,
@@ -85,12 +87,28 @@ matches AS (
 ),
 longest AS (
     SELECT cid, country_code, max(code_len) AS longest_len FROM matches GROUP BY cid, country_code
-)
-SELECT m.cid, m.src_ip, m.src_number_out, m.dst_number_out, m.setup_time, m.connect_time, m.disconnect_time,
-       m.elapsed_time, m.lease_stop_date, m.lease_start_date, m.rate_row_id, m.rate_date, m.rate_stop_date,
-       m.time_id, m.price, CAST(m.price * m.elapsed_time AS DECIMAL(23, 6)) AS call_cost
-FROM matches m
-JOIN longest g ON g.cid = m.cid AND g.longest_len = m.code_len
+),
+origination AS (
+    SELECT m.*, CAST(m.price * m.elapsed_time AS DECIMAL(23, 6)) AS call_cost
+    FROM matches m
+    JOIN longest g ON g.cid = m.cid AND g.longest_len = m.code_len
+)"""
+
+ORIGINATION_RATED_CALLS_SQL = f"""
+WITH {ORIGINATION_MATCH_CTES}
+SELECT cid, src_ip, src_number_out, dst_number_out, setup_time, connect_time, disconnect_time,
+       elapsed_time, lease_stop_date, lease_start_date, rate_row_id, rate_date, rate_stop_date,
+       time_id, price, call_cost
+FROM origination
+"""
+
+ORIGINATION_TOTALS_PER_COUNTRY_SQL = f"""
+WITH {ORIGINATION_MATCH_CTES}
+SELECT c.country_name, c.country_code, count(o.country_code) AS calls,
+       CAST(coalesce(sum(o.elapsed_time), 0) AS BIGINT) AS total,
+       CAST(coalesce(sum(o.call_cost), 0) AS DECIMAL(38, 6)) AS cost
+FROM countries c LEFT JOIN origination o ON o.country_code = c.country_code
+GROUP BY c.country_name, c.country_code
 """
 
 # Both legs rated: destination by dst_ip/rate_t/dst_number_bill, source by src_ip/rate_o/src_number_bill.
@@ -254,3 +272,4 @@ SELECT c.cid, c.dst_number_out AS number, CAST(1 AS BIGINT) AS plan, c.setup_tim
        p.code, p.dest_id, p.rate_row_id, p.price
 FROM calls c LEFT JOIN pick p ON p.rk = c.rk AND p.rn = 1
 """
+

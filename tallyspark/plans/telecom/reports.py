@@ -207,3 +207,24 @@ def operator_monthly_revenue(calls: DataFrame) -> DataFrame:
         "operator_id", "opername", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
         "calls", "seconds", "cost",
     )
+
+
+def origination_country_report(origination: DataFrame, countries: DataFrame) -> DataFrame:
+    """Origination-rated rows per country of their matched code.
+
+    ``origination`` carries ``country_code`` (``rate_origination_calls(with_country=True)``).
+    One row per ``countries`` row: ``country_name, country_code, calls`` (rated rows),
+    ``total`` (billed seconds) and ``cost`` (exact summed call cost); zeros when none.
+    """
+    per_country = origination.groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("_calls"),
+        F.sum(F.col("elapsed_time").cast("bigint")).alias("_total"),
+        F.sum("call_cost").alias("_cost"),
+    )
+    return countries.join(per_country, "country_code", "left").select(
+        "country_name",
+        "country_code",
+        F.coalesce("_calls", F.lit(0)).cast("bigint").alias("calls"),
+        F.coalesce("_total", F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce("_cost", F.lit(0)).cast("decimal(38,6)").alias("cost"),
+    )

@@ -14,6 +14,7 @@ CASES = [
     ("dedup_leases", jobs.dedup_leases, rsql.KEPT_LEASES_SQL),
     ("rate_termination_calls", jobs.rate_termination_calls, rsql.TERMINATION_RATED_CALLS_SQL),
     ("rate_origination_calls", jobs.rate_origination_calls, rsql.ORIGINATION_RATED_CALLS_SQL),
+    ("origination_country_report", jobs.origination_country_report, rsql.ORIGINATION_TOTALS_PER_COUNTRY_SQL),
     ("rate_both_legs", jobs.rate_both_legs, rsql.BOTH_LEGS_SQL),
     ("operator_call_view", jobs.operator_call_view, rsql.OPERATOR_109_CALL_VIEW_SQL),
     ("operator_own_calls", jobs.operator_own_calls, rsql.OPERATOR_109_OWN_CALLS_SQL),
