@@ -69,3 +69,33 @@ def test_zero_calls_with_another_threshold(spark):
     sql = reports_sql.COUNTRY_ONE_SECOND_CALL_COUNTS_SQL.replace("p.elapsed_time = 1", "p.elapsed_time = 30")
     assert "p.elapsed_time = 30" in sql
     assert_same(rows_of(jobs.country_zero_call_report(spark, root, zero_seconds=30)), duck_rows(duck(root), sql))
+
+
+FROM_, TO_ = "2023-06-01T00:00:00Z", "2024-03-31T23:59:59Z"
+PERIOD = ("date_created BETWEEN TIMESTAMPTZ '2023-06-01 00:00:00+00' AND TIMESTAMPTZ '2024-03-31 23:59:59+00'")
+
+
+def test_period_and_status_filters(spark):
+    from tallyspark.plans.shop import jobs as shop
+    from tallyspark.plans.shop import orders_sql
+
+    root = sf_dir("odd")
+    con = duck(root)
+    got = shop.all_recharges(spark, root, date_from=FROM_, date_to=TO_, status=5)
+    assert_same(rows_of(got), duck_rows(con, f"SELECT date_created, status, sum FROM recharge_transactions "
+                                             f"WHERE {PERIOD} AND status = 5"))
+    got = shop.recharges_total(spark, root, date_from=FROM_, date_to=TO_, status=9)
+    assert_same(rows_of(got), duck_rows(con, f"SELECT CAST(sum(sum) AS DECIMAL(20, 2)) FROM recharge_transactions "
+                                             f"WHERE {PERIOD} AND status = 9"))
+    got = shop.payments_total(spark, root, status=9)
+    sql = f"WITH {orders_sql.PAYMENTS_CTE} SELECT CAST(sum(sum) AS DECIMAL(38, 2)) FROM payments WHERE status = 9"
+    assert_same(rows_of(got), duck_rows(con, sql))
+    got = shop.all_orders(spark, root, date_from=FROM_, date_to=TO_)
+    sql = (f"WITH {orders_sql.ORDER_TOTALS_CTE} SELECT o.id, o.date_created, o.status, o.date_paid, t.total "
+           f"FROM shop_orders o JOIN totals t ON t.order_id = o.id "
+           f"WHERE o.status IS NOT NULL AND o.status <> 1 AND o.{PERIOD}")
+    assert_same(rows_of(got), duck_rows(con, sql))
+    got = shop.orders_by_status(spark, root, status=3)
+    sql = (f"WITH {orders_sql.ORDER_TOTALS_CTE} SELECT o.id, o.date_created, o.status, o.date_paid, t.total "
+           f"FROM shop_orders o JOIN totals t ON t.order_id = o.id WHERE o.status = 3")
+    assert_same(rows_of(got), duck_rows(con, sql))
