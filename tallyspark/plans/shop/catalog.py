@@ -34,6 +34,16 @@ def winning_rows(catalog_feed: DataFrame) -> DataFrame:
     return catalog_feed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def upsert_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge newly arrived catalog exports into the stored latest rows, by product id.
+
+    ``current`` holds one latest row per product (a previous ``winning_rows`` result)
+    and ``incoming`` the rows of new export files; a product's row is replaced when an
+    incoming export is later, and products absent from the new files are kept.
+    """
+    return winning_rows(current.unionByName(incoming))
+
+
 def latest_rows_matching(catalog_feed: DataFrame, cond: Column) -> DataFrame:
     """The winning rows that satisfy ``cond``, shuffling only products that could qualify.
 

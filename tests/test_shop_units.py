@@ -89,6 +89,18 @@ def test_latest_export_wins(spark):
     assert [r.name for r in catalog.latest_rows_matching(feed, catalog.leaf_is("leaf2")).collect()] == ["New"]
 
 
+def test_upsert_keeps_untouched_products_and_takes_later_exports(spark):
+    stored = catalog.winning_rows(_feed(spark, [
+        ("p1", "One", "leaf", None, [("o1", D("1.00"), [])]),
+        ("p2", "Two", "leaf", None, [("o2", D("2.00"), [])]),
+    ]))
+    later = _feed(spark, [("p2", "Two v2", "leaf", None, [("o3", D("3.00"), [])])]).withColumn(
+        "exported_at", F.lit(T0 + timedelta(days=2))
+    )
+    merged = {r.product_id: r.name for r in catalog.upsert_latest(stored, later).collect()}
+    assert merged == {"p1": "One", "p2": "Two v2"}
+
+
 def test_resolve_keys_fails_on_ambiguous_names(spark):
     rows = spark.createDataFrame([("p1", "Acme"), ("p2", "Solo"), ("p3", None)], "product_id string, maker string")
     lookup = spark.createDataFrame([("m1", "Solo"), ("m2", "Other")], "id string, name string")
