@@ -196,3 +196,35 @@ def test_settlement_equals_serial_replay(spark, folder, split):
     )
     assert got == expected
     assert any(expected.values()) and not all(expected.values())
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_settlement_with_hot_resources_split_across_tasks(spark, seed):
+    import random
+
+    rnd = random.Random(seed)
+    n_orders = 600
+    requests, lines = [], []
+    for i in range(n_orders):
+        client = "reseller" if rnd.random() < 0.4 else f"c{rnd.randint(0, 40)}"
+        requests.append((f"o{i:04d}", client, T0 + timedelta(seconds=rnd.randint(0, 5000))))
+        for j in range(rnd.randint(1, 3)):
+            offer = "hot" if rnd.random() < 0.5 else f"f{rnd.randint(0, 30)}"
+            count = rnd.choice([1, 1, 2, 3, 0]) if rnd.random() > 0.02 else None
+            lines.append((f"l{i}-{j}", f"o{i:04d}", offer, count, D(rnd.randint(1, 50))))
+    req_df = spark.createDataFrame(requests, "order_id string, client_id string, date_created timestamp")
+    line_df = spark.createDataFrame(lines, schema_of("order_lists"))
+    accounts = [("reseller", "r", D(20000))] + [(f"c{k}", "c", D(rnd.randint(0, 300))) for k in range(40)]
+    acc_df = spark.createDataFrame(accounts, schema_of("accounts"))
+    offers = [("hot", 300)] + [(f"f{k}", rnd.randint(0, 20)) for k in range(31)]
+    off_df = spark.createDataFrame(offers, "id string, available_count int")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.order_id: r.paid for r in settlement.settle(req_df, line_df, acc_df, off_df, split=True).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    want = _serial_replay(req_df.collect(), line_df.collect(), acc_df.collect(), off_df.collect())
+    assert got == want
+    assert any(want.values()) and not all(want.values())
