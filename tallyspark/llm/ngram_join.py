@@ -4,8 +4,9 @@ A text is the set of its distinct word n-grams (shingles). If two sets are simil
 under *any* total order of all shingles they share one among the first few of each set, its prefix. One
 order finds candidates by a join on prefix shingles; a candidate must then share prefix
 shingles under every other order too, and only pairs that pass all filters are verified on
-the full sets. All orders put frequent shingles last, by a count over the whole corpus in a table of fixed size,
-so that a passage found in many documents brings no candidates.
+the full sets. All orders put rare shingles first, so that stock phrases and passages found in many
+documents bring no candidates. Rarity is estimated from counts over the whole corpus in two tables of fixed size:
+one of words, whose shares multiply to that of a shingle, and one of shingles, which shows frequent ones made of rare words.
 
 Only connected groups are wanted, so pairs inside a group are not all compared. Equal sets are one
 candidate. First every set is compared with one leader per shared shingle, the set where it comes earliest.
@@ -15,7 +16,8 @@ After that, only pairs of different groups are left to compare.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
+from tallyspark.llm.membership import may_hold, slot, slots_taken
 from tallyspark.llm.words import mix, slices, window_hashes, word_hashes
 from tallyspark.session import new_run_dir, write_table
 
-#: Shingles are counted in so many counters, by the highest bits of their hash.
+#: Words and shingles are counted in so many counters each, by the highest bits of their hash.
 COUNTER_BITS = 20
+_COUNTERS = 1 << COUNTER_BITS
 _BLOCK = 4096
-
-
-def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """Hashes of all shingles of one text; a text of fewer words is one shingle, one without words has none."""
-    return window_hashes(words, min(width, len(words))) if len(words) else words
+#: A shingle is one number: its frequency class in the highest byte, then 56 bits of its hash.
+_CLASS_BITS = np.uint64(56)
 
 
 def prefix_length(percent: int, n: int) -> int:
@@ -41,23 +42,46 @@ def prefix_length(percent: int, n: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
-def _counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
-    """A class per counter: 0 up to twice the mean count, then one more per doubling.
+@dataclass(frozen=True)
+class Rarity:
+    """Estimated shares of words and shingles in the corpus, as binary logarithms."""
 
-    The result has 2**20 bytes, whatever the corpus. Each task sends its counters once.
-    """
+    words: np.ndarray
+    #: -128 for counters that no frequent shingle stands out of.
+    shingles: np.ndarray
+
+    def shingles_of(self, words: np.ndarray, width: int) -> np.ndarray:
+        """All windows of ``width`` words as numbers that sort by frequency class, then by hash."""
+        hashes, shares = window_hashes(words, width), self.words[_counter(words)].astype(np.int16)
+        share = sum(shares[k : k + len(hashes)] for k in range(width))
+        share = np.maximum(share, self.shingles[_counter(hashes)])
+        return (share + 127).clip(0, 127).astype(np.uint64) << _CLASS_BITS | hashes >> np.uint64(8)
+
+    def sets(self, texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+        """The sorted distinct shingles of each text; a text of fewer words is one shingle."""
+        for _, data, at in slices(texts):
+            words, first = word_hashes(data, at)
+            whole = self.shingles_of(words, width)
+            for start, end in zip(first, first[1:], strict=False):
+                found = np.sort(whole[start : end - width + 1] if end - start >= width else self.shingles_of(words[start:end], end - start) if end > start else whole[:0])
+                yield found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found
+
+
+def corpus_rarity(texts: DataFrame, width: int) -> Rarity:
+    """Count all words and shingles of the corpus; each task sends its counters once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNTER_BITS, dtype=np.uint32)
+        total = np.zeros((2, _COUNTERS), dtype=np.uint32)
         for batch in batches:
             for _, data, at in slices(batch.column(1)):
                 words, _ = word_hashes(data, at)
-                # Windows over the border of two texts are counted too: the order may be any.
-                total += np.bincount(_counter(window_hashes(words, width)), minlength=len(total)).astype(np.uint32)
+                # Windows over the border of two texts are counted too: any order is a right one.
+                for k, hashes in enumerate((words, window_hashes(words, width))):
+                    total[k] += np.bincount(_counter(hashes), minlength=_COUNTERS).astype(np.uint32)
         if total.any():
             blocks = [b.tobytes() for b in total.reshape(-1, _BLOCK)]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], ["block", "counts"])
@@ -70,21 +94,21 @@ def frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["block", "counts"])
 
     schema = "block int, counts binary"
-    blocks = texts.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect()
-    total = np.zeros((1 << COUNTER_BITS) // _BLOCK * _BLOCK, dtype=np.uint64).reshape(-1, _BLOCK)
-    for row in blocks:
+    total = np.zeros((2 * _COUNTERS // _BLOCK, _BLOCK), dtype=np.uint64)
+    for row in texts.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect():  # 512 rows at most
         total[row.block] = np.frombuffer(bytes(row.counts), dtype=np.uint64)
-    load = total.ravel() / max(total.mean(), 1)
-    return np.ceil(np.log2(np.maximum(load, 2)) - 1).astype(np.uint8)
+    total = total.reshape(2, _COUNTERS)
+    share = np.log2(np.maximum(total, 1) / np.maximum(total.sum(axis=1, keepdims=True), 1))
+    share[1][total[1] <= 2 * total[1].mean()] = -128
+    return Rarity(*np.floor(share).astype(np.int8))
 
 
-def _prefix(shingles: np.ndarray, classes: np.ndarray, order: int, length: int) -> np.ndarray:
-    """The first shingles of a set under one order: by frequency class, then by a hash of its own."""
+def _prefix(shingles: np.ndarray, order: int, length: int) -> np.ndarray:
+    """The first shingles of a sorted set under one order: by frequency class, then by a hash of its own."""
     if order:
-        shingles = shingles[np.argsort(mix(shingles + np.uint64(order)))]
-    classes = classes[_counter(shingles)]
-    if classes.any():
-        shingles = shingles[np.argsort(classes, kind="stable")]
+        low = (np.uint64(1) << _CLASS_BITS) - np.uint64(1)
+        own = shingles & ~low | mix((shingles & low) + np.uint64(order)) >> np.uint64(8)
+        shingles = shingles[np.argsort(own)]
     return shingles[:length]
 
 
@@ -93,15 +117,6 @@ def _list_array(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate(parts).view(np.int64) if parts else np.zeros(0, np.int64))
 
 
-def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingles of each text."""
-    for _, data, at in slices(texts):
-        words, first = word_hashes(data, at)
-        for k in range(len(at) - 1):
-            found = np.sort(shingle_hashes(words[first[k] : first[k + 1]], width))
-            yield found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found
-
-
 def _in_pieces(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """Batches of few rows, so that what is made of long texts stays small."""
     for batch in batches:
@@ -117,7 +132,7 @@ class NgramJoin:
         self.texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
         self.id_type = self.texts.schema["id"].dataType.simpleString()
         self.folder = new_run_dir(self.spark, "ngram-join", out_root)
-        self.classes = self.spark.sparkContext.broadcast(frequency_classes(self.texts, width))
+        self.rarity = self.spark.sparkContext.broadcast(corpus_rarity(self.texts, width))  # two megabytes
 
     def least_common(self) -> Column:
         """The fewest common shingles of two sets of ``n`` and ``m`` that are similar enough."""
@@ -125,13 +140,13 @@ class NgramJoin:
 
     def signatures(self) -> DataFrame:
         """Size, digest and first prefix of each text's set."""
-        width, classes, length = self.width, self.classes, partial(prefix_length, self.percent)
+        width, rarity, percent = self.width, self.rarity, self.percent
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _in_pieces(batches):
-                sets = list(_sets(batch.column(1), width))
-                digests = np.array([[s.sum(), mix(s ^ np.uint64(width)).sum()] for s in sets], dtype=np.uint64).view(np.int64)
-                prefixes = [_prefix(s, classes.value, 0, length(len(s))) for s in sets]
+                sets = list(rarity.value.sets(batch.column(1), width))
+                digests = np.array([[mix(s).sum(), mix(s ^ np.uint64(width)).sum()] for s in sets], dtype=np.uint64).view(np.int64)
+                prefixes = [_prefix(s, 0, prefix_length(percent, len(s))) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]), _list_array(prefixes)],
                     ["id", "n", "digest", "digest2", "prefix"],
@@ -140,17 +155,20 @@ class NgramJoin:
         return self.texts.mapInArrow(run, f"id {self.id_type}, n long, digest long, digest2 long, prefix array<long>")
 
     def full_sets(self, ids: DataFrame) -> DataFrame:
-        """The whole set of the texts named, and its prefix under each further order."""
-        width, classes, length, orders = self.width, self.classes, partial(prefix_length, self.percent), range(1, self.orders)
+        """The whole set, and its prefix under each further order, of all texts named and maybe of some others."""
+        width, rarity, percent, orders = self.width, self.rarity, self.percent, range(1, self.orders)
+        taken = self.spark.sparkContext.broadcast(slots_taken(ids))  # two megabytes
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _in_pieces(batches):
-                sets = list(_sets(batch.column(1), width))
-                prefixes = [_list_array([_prefix(s, classes.value, k, length(len(s))) for s in sets]) for k in orders]
-                yield pa.RecordBatch.from_arrays([batch.column(0), _list_array(sets), *prefixes], ["id", "members", *(f"prefix{k}" for k in orders)])
+            for batch in batches:
+                wanted = may_hold(taken.value, batch.column(2).to_numpy(zero_copy_only=False))
+                for part in _in_pieces([batch.filter(pa.array(wanted))]):
+                    sets = list(rarity.value.sets(part.column(1), width))
+                    prefixes = [_list_array([_prefix(s, k, prefix_length(percent, len(s))) for s in sets]) for k in orders]
+                    yield pa.RecordBatch.from_arrays([part.column(0), _list_array(sets), *prefixes], ["id", "members", *(f"prefix{k}" for k in orders)])
 
         columns = "".join(f", prefix{k} array<long>" for k in orders)
-        return self.texts.join(ids, "id", "left_semi").mapInArrow(run, f"id {self.id_type}, members array<long>{columns}")
+        return self.texts.where("id is not null").withColumn("slot", slot(F.col("id"))).mapInArrow(run, f"id {self.id_type}, members array<long>{columns}")
 
     def linked(self, pairs: DataFrame, step: str) -> DataFrame:
         """Those of the candidate pairs ``(a, b)`` that pass the filters of all orders and are similar enough."""
@@ -170,6 +188,17 @@ class NgramJoin:
         both = with_both(pairs, "members").select("a", "b", F.size("a_members").alias("n"), F.size("b_members").alias("m"), F.size(F.array_intersect("a_members", "b_members")).alias("common"))
         return both.where(F.col("common") >= self.least_common()).select("a", "b")
 
+    def shared_places(self, prefixes: DataFrame, repeated: DataFrame) -> DataFrame:
+        """Where in which prefix each repeated shingle stands, and maybe some others."""
+        taken = self.spark.sparkContext.broadcast(slots_taken(repeated))  # two megabytes
+        places = prefixes.select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(may_hold(taken.value, batch.column(4).to_numpy()))).select([0, 1, 2, 3])
+
+        return places.withColumn("slot", slot(F.col("shingle"))).mapInArrow(run, f"id {self.id_type}, n long, at int, shingle long")
+
     def groups(self) -> DataFrame:
         signed = write_table(self.signatures(), f"{self.folder}/signatures")
         sets = signed.where("n > 0 and id is not null")
@@ -177,7 +206,9 @@ class NgramJoin:
         copies = sets.select("id", "digest", "digest2").join(first, ["digest", "digest2"]).where("id != first").select("id", "first")
         copies = write_table(copies, f"{self.folder}/copies")
 
-        places = sets.join(copies, "id", "left_anti").select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
+        prefixes = sets.join(copies, "id", "left_anti").select("id", "n", "prefix")
+        repeated = prefixes.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().where("count > 1").select("shingle")
+        places = write_table(self.shared_places(prefixes, repeated), f"{self.folder}/places")
         leaders = places.groupBy("shingle").agg(F.min(F.struct("at", "id", "n")).alias("lead"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
         shared = write_table(places.join(leaders.select("shingle", "lead"), "shingle"), f"{self.folder}/shared")
         # Before the first common shingle nothing is common, which bounds what two sets can share.
