@@ -4,7 +4,7 @@ A text is the set of its distinct word n-grams (shingles). If two sets are simil
 under *any* total order of all shingles they share one among the first few of each set, its prefix. One
 order finds candidates by a join on prefix shingles; a candidate must then share prefix
 shingles under every other order too, and only pairs that pass all filters are verified on
-the full sets. All orders put rare shingles first, so that stock phrases and passages found in many
+the full sets. A few parity bits of each set drop most pairs that differ too much before the sets are built. All orders put rare shingles first, so that stock phrases and passages found in many
 documents bring no candidates. Rarity is estimated from counts over the whole corpus in two tables of fixed size:
 one of words, whose shares multiply to that of a shingle, and one of shingles, which shows frequent ones made of rare words.
 
@@ -112,6 +112,15 @@ def _prefix(shingles: np.ndarray, order: int, length: int) -> np.ndarray:
     return shingles[:length]
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of 512 buckets holds an odd number of the shingles, as eight 64-bit numbers.
+
+    A shingle in only one of two sets changes one bit, so the sets differ in at least as many shingles as bits.
+    """
+    odd = np.bincount((shingles & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _list_array(parts: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate(parts).view(np.int64) if parts else np.zeros(0, np.int64))
@@ -138,8 +147,20 @@ class NgramJoin:
         """The fewest common shingles of two sets of ``n`` and ``m`` that are similar enough."""
         return F.ceil(F.lit(self.percent) * (F.col("n") + F.col("m")) / F.lit(100 + self.percent))
 
+    def placed_alike(self) -> Column:
+        """Whether two sets can be similar enough, seen from where a common shingle stands.
+
+        Before the first common shingle nothing is common, which bounds what they share.
+        """
+        return F.least(F.col("n") - F.col("at"), F.col("m") - F.col("at2")) >= self.least_common()
+
+    def differ_little(self) -> Column:
+        """Whether two sets can be similar enough, seen from their parities."""
+        differing = reduce(Column.__add__, (F.bit_count(F.col("parities")[k].bitwiseXOR(F.col("parities2")[k])) for k in range(8)))
+        return differing <= F.col("n") + F.col("m") - 2 * self.least_common()
+
     def signatures(self) -> DataFrame:
-        """Size, digest and first prefix of each text's set."""
+        """Size, digest, parities and first prefix of each text's set."""
         width, rarity, percent = self.width, self.rarity, self.percent
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,11 +169,11 @@ class NgramJoin:
                 digests = np.array([[mix(s).sum(), mix(s ^ np.uint64(width)).sum()] for s in sets], dtype=np.uint64).view(np.int64)
                 prefixes = [_prefix(s, 0, prefix_length(percent, len(s))) for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]), _list_array(prefixes)],
-                    ["id", "n", "digest", "digest2", "prefix"],
+                    [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]), _list_array([parities(s) for s in sets]), _list_array(prefixes)],
+                    ["id", "n", "digest", "digest2", "parities", "prefix"],
                 )
 
-        return self.texts.mapInArrow(run, f"id {self.id_type}, n long, digest long, digest2 long, prefix array<long>")
+        return self.texts.mapInArrow(run, f"id {self.id_type}, n long, digest long, digest2 long, parities array<long>, prefix array<long>")
 
     def full_sets(self, ids: DataFrame) -> DataFrame:
         """The whole set, and its prefix under each further order, of all texts named and maybe of some others."""
@@ -211,17 +232,18 @@ class NgramJoin:
         places = write_table(self.shared_places(prefixes, repeated), f"{self.folder}/places")
         leaders = places.groupBy("shingle").agg(F.min(F.struct("at", "id", "n")).alias("lead"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
         shared = write_table(places.join(leaders.select("shingle", "lead"), "shingle"), f"{self.folder}/shared")
-        # Before the first common shingle nothing is common, which bounds what two sets can share.
-        possible = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("at2")) >= self.least_common()
-        stars = shared.select("id", "n", "at", F.col("lead.id").alias("other"), F.col("lead.n").alias("m"), F.col("lead.at").alias("at2")).where("id != other")
-        near = write_table(self.linked(stars.where(possible).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), "leaders"), f"{self.folder}/near")
+        stars = shared.select("id", "n", "at", *(F.col(f"lead.{c}").alias(d) for c, d in (("id", "other"), ("n", "m"), ("at", "at2")))).where("id != other")
+        stars = stars.where(self.placed_alike()).select("id", "n", "other", "m").distinct()
+        bits = signed.where("id is not null").groupBy("id").agg(F.first("parities").alias("parities"))
+        stars = stars.join(bits, "id").join(bits.toDF("other", "parities2"), "other").where(self.differ_little())
+        near = write_table(self.linked(stars.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), "leaders"), f"{self.folder}/near")
 
         group = connected_components(near, self.folder)
         placed = shared.drop("lead").join(group.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
         mixed = placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
-        placed = write_table(placed.join(mixed, "shingle"), f"{self.folder}/apart")
-        other = placed.select("shingle", F.col("id").alias("other"), F.col("n").alias("m"), F.col("at").alias("at2"), F.col("group").alias("group2"))
-        apart = placed.join(other, "shingle").where((F.col("group") < F.col("group2")) & possible)
+        placed = write_table(placed.join(mixed, "shingle").join(bits, "id"), f"{self.folder}/apart")
+        other = placed.select("shingle", F.col("id").alias("other"), F.col("n").alias("m"), F.col("at").alias("at2"), F.col("parities").alias("parities2"), F.col("group").alias("group2"))
+        apart = placed.join(other, "shingle").where((F.col("group") < F.col("group2")) & self.placed_alike() & self.differ_little())
         rest = self.linked(apart.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), "rest")
 
         links = near.union(rest).union(copies)
