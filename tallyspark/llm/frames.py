@@ -23,7 +23,7 @@ def per_text(df: DataFrame, id_col: str, text_col: str, columns: str, work: Call
         for batch in batches:
             if batch.num_rows:
                 found = work(batch.column(1))
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.values())], [id_col, *found])
+                yield pa.RecordBatch.from_arrays([batch.column(0), *(v if isinstance(v, pa.Array) else pa.array(v) for v in found.values())], [id_col, *found])
 
     return rows.mapInArrow(run, schema)
 

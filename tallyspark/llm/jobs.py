@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.embedding_dedup import similar_vectors
 from tallyspark.llm.language_id import fit_languages, identify_languages
+from tallyspark.llm.licenses import scan_licenses
 from tallyspark.llm.ngram_join import similar_groups
 from tallyspark.llm.packing import pack_documents
+from tallyspark.llm.pieces import encode_pieces
 from tallyspark.llm.quality import quality_report
+from tallyspark.llm.sharding import shard_documents
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,3 +46,25 @@ def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return pack_documents(documents(spark, sf_dir))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return scan_licenses(documents(spark, sf_dir))
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of nearly equal vectors of one label."""
+    return similar_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in 16 shards of near-equal bytes, copies together."""
+    placed = shard_documents(documents(spark, sf_dir), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number, hash and score of the SentencePiece ids of every document."""
+    encoded = encode_pieces(documents(spark, sf_dir))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), "score")
