@@ -1,7 +1,6 @@
 """Broadcast only what is proven small.
 
-``fits(df, max_rows)`` counts at most ``max_rows + 1`` rows of ``df``, so the check
-costs no more than the bound it proves.  Callers broadcast when it holds and fall
+``fits(df, max_rows)`` counts ``df``, one partial count per task.  Callers broadcast when it holds and fall
 back to a shuffle plan when it does not.
 """
 
@@ -18,7 +17,7 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 def fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -99,50 +99,34 @@ def order_demands(requests: DataFrame, order_lists: DataFrame, accounts: DataFra
 WINDOW_ROWS_PER_RESOURCE = 1_000_000
 
 
-def _window_sums(live: DataFrame) -> DataFrame:
+def _window_sums(demands: DataFrame) -> DataFrame:
     w = Window.partitionBy("res").orderBy("date_created", "order_id").rowsBetween(Window.unboundedPreceding, 0)
-    return live.withColumn("run_amt", F.sum("amt").over(w)).withColumn("run_acc_amt", F.sum("acc_amt").over(w))
+    return demands.withColumn("run_amt", F.sum("amt").over(w))
 
 
-def _round(state: DataFrame, demands: DataFrame, split: bool = True) -> DataFrame:
-    """One decision round over the undecided orders.
+def _decide(demands: DataFrame, split: bool) -> DataFrame:
+    """Orders that this round decides, as ``order_id, accepted``.
 
-    Two running sums per resource in request order: of every still-open order's
-    demand (inclusive), and of accepted orders' demand (exclusive).  With ``split`` they
-    come from ``running_sums``, which cuts a hot client or offer across tasks; without,
-    from one window per resource (used when every resource is proven small).
+    ``demands`` are those of open orders, ``cap`` is what accepted orders have left of each resource. An
+    order is accepted if it fits even when all earlier open ones are, and rejected if it does not fit
+    even alone.  The earliest open order is always decided.
     """
-    live = demands.join(state.filter(F.col("status") != REJECTED).select("order_id", "status"), "order_id")
-    live = live.withColumn(
-        "acc_amt",
-        F.when(F.col("status") == ACCEPTED, F.col("amt")).otherwise(F.lit(0)).cast(demands.schema["amt"].dataType),
-    )
-    summed = running_sums(live, "res", ["date_created", "order_id"], ["amt", "acc_amt"]) if split \
-        else _window_sums(live)
-    sums = summed.select(
-        "order_id",
-        "status",
-        "amt",
-        "cap",
-        F.col("run_amt").alias("_upper"),
-        (F.col("run_acc_amt") - F.col("acc_amt")).alias("_acc"),
-    ).filter(F.col("status") == UNDECIDED)
-    decision = sums.groupBy("order_id").agg(
-        F.bool_and(F.col("_upper") <= F.col("cap")).alias("_fits"),
-        F.bool_or(F.col("_acc") + F.col("amt") > F.col("cap")).alias("_fails"),
-    )
-    j = state.join(decision, "order_id", "left")
-    new_status = (
-        F.when(F.col("status") != UNDECIDED, F.col("status"))
-        .when(F.col("_fits"), F.lit(ACCEPTED))
-        .when(F.col("_fails"), F.lit(REJECTED))
-        .otherwise(F.lit(UNDECIDED))
-    )
-    return j.select("order_id", "total", new_status.alias("status"))
+    summed = running_sums(demands, "res", ["date_created", "order_id"], ["amt"]) if split else _window_sums(demands)
+    return summed.groupBy("order_id").agg(
+        F.bool_and(F.col("run_amt") <= F.col("cap")).alias("accepted"),
+        F.bool_or(F.col("amt") > F.col("cap")).alias("_fails"),
+    ).filter("accepted or _fails").select("order_id", "accepted")
+
+
+def _still_open(demands: DataFrame, decided: DataFrame) -> DataFrame:
+    """The demands of orders still open, with what the accepted ones took off their resources."""
+    taken = demands.join(decided.filter("accepted"), "order_id", "left_semi").groupBy("res").agg(F.sum("amt").alias("_taken"))
+    left = (F.col("cap") - F.coalesce("_taken", F.lit(0))).cast(demands.schema["cap"].dataType)
+    return demands.join(decided, "order_id", "left_anti").join(taken, "res", "left").withColumn("cap", left).select(demands.columns)
 
 
 def settle(requests: DataFrame, order_lists: DataFrame, accounts: DataFrame, offers: DataFrame,
-           max_rounds: int = 10_000, split: bool | None = None) -> DataFrame:
+           split: bool | None = None) -> DataFrame:
     """Decide every request: ``order_id, paid, total``; equals paying them one by one.
 
     ``split`` chooses the running sums: by default they are split across tasks only when
@@ -154,17 +138,18 @@ def settle(requests: DataFrame, order_lists: DataFrame, accounts: DataFrame, off
     if split is None:
         biggest = demands.groupBy("res").count().agg(F.max("count")).first()[0]
         split = (biggest or 0) > WINDOW_ROWS_PER_RESOURCE
-    state = cut_lineage(orders.select(
-        "order_id", "total",
-        F.when(F.col("valid"), F.lit(UNDECIDED)).otherwise(F.lit(REJECTED)).alias("status"),
-    ))
-    for _ in range(max_rounds):
-        if state.filter(F.col("status") == UNDECIDED).limit(1).count() == 0:
-            break
-        state = cut_lineage(_round(state, demands, split))
-    else:
-        raise RuntimeError(f"settlement did not converge in {max_rounds} rounds")
-    return state.select("order_id", (F.col("status") == ACCEPTED).alias("paid"), "total")
+    demands = cut_lineage(demands.join(orders.filter("valid"), "order_id", "left_semi"))
+    accepted = None
+    while not demands.isEmpty():  # every round decides at least the earliest open order
+        decided = cut_lineage(_decide(demands, split))
+        found = decided.filter("accepted").select("order_id")
+        accepted = found if accepted is None else cut_lineage(accepted.union(found))
+        demands = cut_lineage(_still_open(demands, decided))
+    if accepted is None:
+        return orders.select("order_id", F.lit(False).alias("paid"), "total")
+    return orders.join(accepted.withColumn("paid", F.lit(True)), "order_id", "left").select(
+        "order_id", F.coalesce("paid", F.lit(False)).alias("paid"), "total"
+    )
 
 
 def settlement_effects(decisions: DataFrame, requests: DataFrame, order_lists: DataFrame,

@@ -233,6 +233,30 @@ def operator_groups(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 # --------------------------------------------------------------------------- the billing run
 
 
+def _stored_legs(t: dict[str, DataFrame], leases: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """All termination legs, stored once, and the rated calls among them.
+
+    The country reports count every leg.  Rated calls name their operator, so legs of a site whose
+    operator is unknown are not among them.
+    """
+    legs = rating.termination_legs(t["cdr"], leases, t["site"], t["rates"], t["dest_code"])
+    legs = write_table(
+        legs.select(
+            "cid", "dst_number_bill", "elapsed_time", "bill_date",
+            F.col("tariff.price").alias("price"),
+            (F.col("tariff.price") * F.col("elapsed_time")).alias("cost"),
+            F.col("t_operator_id").alias("operator_id"),
+            F.struct(F.col("tariff.dest_id").alias("dest_id")).alias("tariff"),
+        ),
+        f"{out}/rated_legs",
+    )
+    names = t["operators"].select(F.col("id").alias("operator_id"), "opername")
+    rated = legs.join(names, "operator_id").select(
+        "cid", "dst_number_bill", "elapsed_time", "price", "cost", "bill_date", "opername", "operator_id"
+    )
+    return legs, rated
+
+
 def termination_billing_run(spark: SparkSession, root: str, out_root: str | None = None,
                             zero_seconds: int = 1) -> DataFrame:
     """The periodic billing job.
@@ -246,19 +270,7 @@ def termination_billing_run(spark: SparkSession, root: str, out_root: str | None
     t = _tables(spark, root)
     out = new_run_dir(spark, "termination_billing_run", out_root)
     leases = write_table(rating.dedup_leases(t["oper_ip"]), f"{out}/oper_ip")
-    legs = rating.termination_legs(t["cdr"], leases, t["site"], t["rates"], t["dest_code"], t["operators"])
-    legs = write_table(
-        legs.select(
-            "cid", "dst_number_bill", "elapsed_time", "bill_date",
-            F.col("tariff.price").alias("price"),
-            (F.col("tariff.price") * F.col("elapsed_time")).alias("cost"),
-            F.col("t_opername").alias("opername"),
-            F.col("t_operator_id").alias("operator_id"),
-            F.struct(F.col("tariff.dest_id").alias("dest_id")).alias("tariff"),
-        ),
-        f"{out}/rated_legs",
-    )
-    rated = legs.select("cid", "dst_number_bill", "elapsed_time", "price", "cost", "bill_date", "opername", "operator_id")
+    legs, rated = _stored_legs(t, leases, out)
     dc, co = t["dest_code"], t["countries"]
     write_table(reports.country_traffic_report(legs, dc, co), f"{out}/country_traffic")
     write_table(reports.country_call_count_report(legs, dc, co), f"{out}/country_call_count")
@@ -280,20 +292,8 @@ def register_report_views(spark: SparkSession, root: str, operator_id: int = DEF
     """
     t, leases = _termination_inputs(spark, root)
     out = new_run_dir(spark, "register_report_views", out_root)
-    legs = rating.termination_legs(t["cdr"], leases, t["site"], t["rates"], t["dest_code"], t["operators"])
-    legs = write_table(
-        legs.select(
-            "cid", "dst_number_bill", "elapsed_time", "bill_date",
-            F.col("tariff.price").alias("price"),
-            (F.col("tariff.price") * F.col("elapsed_time")).alias("cost"),
-            F.col("t_opername").alias("opername"),
-            F.col("t_operator_id").alias("operator_id"),
-            F.struct(F.col("tariff.dest_id").alias("dest_id")).alias("tariff"),
-        ),
-        f"{out}/rated_legs",
-    )
-    legs.select("cid", "dst_number_bill", "elapsed_time", "price", "cost", "bill_date", "opername",
-                "operator_id").createOrReplaceTempView("rated_calls")
+    legs, rated = _stored_legs(t, leases, out)
+    rated.createOrReplaceTempView("rated_calls")
     reports.country_traffic_report(legs, t["dest_code"], t["countries"]).createOrReplaceTempView("country_traffic")
     reports.country_call_count_report(legs, t["dest_code"], t["countries"]).createOrReplaceTempView("country_call_count")
     reports.country_zero_call_report(legs, t["dest_code"], t["countries"]).createOrReplaceTempView("country_zero_calls")

@@ -232,7 +232,7 @@ def rate_origination_calls(cdr, leases, site, rates, dest_code,
     its call id whose ``L`` equals the match's code length, so ties and cross-country
     equal lengths all appear.  Unmatched calls vanish.
 
-    ``with_country`` adds ``country_code``, the country of the matched code.
+    ``with_country`` adds ``country_code`` and ``code_length`` of the matched code.
 
     Matching is map-side (broadcast lookups per code length); the per-call-id rule
     needs one shuffle of the matches by ``cid``, shared by two windows (call ids repeat
@@ -283,7 +283,7 @@ def rate_origination_calls(cdr, leases, site, rates, dest_code,
         F.col("t.time_id").alias("time_id"),
         F.col("t.price").alias("price"),
         (F.col("t.price") * F.col("elapsed_time")).alias("call_cost"),
-        *([F.col("t.country_code").alias("country_code")] if with_country else []),
+        *([F.col("t.country_code").alias("country_code"), F.col("_len").alias("code_length")] if with_country else []),
     )
 
 

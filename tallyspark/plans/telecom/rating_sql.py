@@ -103,11 +103,16 @@ FROM origination
 """
 
 ORIGINATION_TOTALS_PER_COUNTRY_SQL = f"""
-WITH {ORIGINATION_MATCH_CTES}
+WITH {ORIGINATION_MATCH_CTES},
+charged AS (
+    SELECT DISTINCT ON (cid, src_ip, dst_number_out, setup_time, elapsed_time, lease_start_date, lease_stop_date) *
+    FROM origination
+    ORDER BY code_len DESC, rate_date DESC, rate_row_id DESC, country_code
+)
 SELECT c.country_name, c.country_code, count(o.country_code) AS calls,
        CAST(coalesce(sum(o.elapsed_time), 0) AS BIGINT) AS total,
        CAST(coalesce(sum(o.call_cost), 0) AS DECIMAL(38, 6)) AS cost
-FROM countries c LEFT JOIN origination o ON o.country_code = c.country_code
+FROM countries c LEFT JOIN charged o ON o.country_code = c.country_code
 GROUP BY c.country_name, c.country_code
 """
 
@@ -157,16 +162,15 @@ OPERATOR_109_VIEW_CTES = f"""
 own AS (
     SELECT DISTINCT l.ip_op FROM kept_leases l JOIN site s ON s.id = l.op_id WHERE s.oper_id = 109
 ),
+flagged AS (
+    SELECT b.*, d.ip_op IS NOT NULL AS own_dst, s.ip_op IS NOT NULL AS own_src
+    FROM both_legs b LEFT JOIN own d ON d.ip_op = b.dst_ip LEFT JOIN own s ON s.ip_op = b.src_ip
+),
 masked AS (
-    SELECT cid, dst_number_bill,
-           CASE WHEN dst_ip IN (SELECT ip_op FROM own) THEN dst_ip END AS dst_ip,
-           CASE WHEN src_ip IN (SELECT ip_op FROM own) THEN src_ip END AS src_ip,
-           elapsed_time,
-           CASE WHEN dst_ip IN (SELECT ip_op FROM own) THEN price_dst END AS price_dst,
-           CASE WHEN src_ip IN (SELECT ip_op FROM own) THEN price_src END AS price_src,
-           CASE WHEN dst_ip IN (SELECT ip_op FROM own) THEN cost_dst END AS cost_dst,
-           CASE WHEN src_ip IN (SELECT ip_op FROM own) THEN cost_src END AS cost_src
-    FROM both_legs
+    SELECT cid, dst_number_bill, if(own_dst, dst_ip, NULL) AS dst_ip, if(own_src, src_ip, NULL) AS src_ip, elapsed_time,
+           if(own_dst, price_dst, NULL) AS price_dst, if(own_src, price_src, NULL) AS price_src,
+           if(own_dst, cost_dst, NULL) AS cost_dst, if(own_src, cost_src, NULL) AS cost_src
+    FROM flagged
 )"""
 
 OPERATOR_109_CALL_VIEW_SQL = f"""

@@ -210,13 +210,19 @@ def operator_monthly_revenue(calls: DataFrame) -> DataFrame:
 
 
 def origination_country_report(origination: DataFrame, countries: DataFrame) -> DataFrame:
-    """Origination-rated rows per country of their matched code.
+    """Origination-rated calls per country, each charged once.
 
-    ``origination`` carries ``country_code`` (``rate_origination_calls(with_country=True)``).
-    One row per ``countries`` row: ``country_name, country_code, calls`` (rated rows),
-    ``total`` (billed seconds) and ``cost`` (exact summed call cost); zeros when none.
+    ``origination`` comes from ``rate_origination_calls(with_country=True)``, which repeats a call for every
+    country that it matches.  Here a call under one lease counts only for its best tariff: longest code, then
+    latest date, highest tariff id, lowest country.  Identical records of a call count once.  One row per
+    ``countries`` row: ``country_name, country_code, calls``, ``total`` (billed seconds) and ``cost``; zeros when none.
     """
-    per_country = origination.groupBy("country_code").agg(
+    best = F.max_by(
+        F.struct("country_code", "call_cost"), F.struct("code_length", "rate_date", "rate_row_id", -F.col("country_code"))
+    )
+    call = ["cid", "src_ip", "dst_number_out", "setup_time", "elapsed_time", "lease_start_date", "lease_stop_date"]
+    charged = origination.groupBy(*call).agg(best.alias("best")).select("elapsed_time", "best.*")
+    per_country = charged.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("_calls"),
         F.sum(F.col("elapsed_time").cast("bigint")).alias("_total"),
         F.sum("call_cost").alias("_cost"),

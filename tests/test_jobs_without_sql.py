@@ -71,3 +71,32 @@ def test_report_views_count_what_the_queries_return(spark):
 def test_stream_settlement_equals_batch(spark):
     root = sf_dir("sf0.001")
     assert rows_of(ledger_streams.stream_settle_orders(spark, root)) == rows_of(shop.settle_orders(spark, root))
+
+
+def test_billing_run_side_outputs_equal_their_reports_when_an_operator_is_missing(spark, tmp_path):
+    """One operator row is left out, so that its sites name an unknown operator."""
+    import os
+
+    from conftest import rows_of, sf_dir
+    from tallyspark.plans.telecom import jobs as telecom
+
+    source, folder, out = sf_dir("sf0.001"), str(tmp_path / "tables"), str(tmp_path / "out")
+    os.makedirs(folder)
+    for name in os.listdir(source):
+        if name != "operators.parquet":
+            os.symlink(os.path.join(source, name), os.path.join(folder, name))
+    operators = spark.read.parquet(f"{source}/operators.parquet")
+    busiest = telecom.rate_termination_calls(spark, source).groupBy("operator_id").count().orderBy("count", ascending=False).first()[0]
+    operators.where(f"id <> {busiest}").coalesce(1).write.parquet(f"{folder}/operators.parquet")
+
+    rated = telecom.termination_billing_run(spark, folder, out)
+    run = os.path.join(out, "tallyspark-runs", os.listdir(os.path.join(out, "tallyspark-runs"))[0])
+    assert rows_of(rated) == rows_of(telecom.rate_termination_calls(spark, folder))
+    for stored, report in {
+        "country_traffic": telecom.country_traffic_report,
+        "country_call_count": telecom.country_call_count_report,
+        "country_zero_calls": telecom.country_zero_call_report,
+        "top2_costs_per_operator": telecom.top2_costs_per_operator,
+        "monthly_cost_pivot": telecom.monthly_cost_pivot,
+    }.items():
+        assert rows_of(spark.read.parquet(f"{run}/{stored}")) == rows_of(report(spark, folder)), stored
