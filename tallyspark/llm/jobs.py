@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.embedding_dedup import similar_vectors
 from tallyspark.llm.language_id import fit_languages, identify_languages
+from tallyspark.llm.language_model import score_texts
 from tallyspark.llm.licenses import scan_licenses
 from tallyspark.llm.ngram_join import similar_groups
 from tallyspark.llm.packing import pack_documents
@@ -33,6 +34,12 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability of every document under a language model; a seventh of the documents is held out from learning."""
+    scored = score_texts(documents(spark, sf_dir), hash_fold("doc_id", 7) != 2)
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts, compression ratios and verdict of every document."""
     return quality_report(documents(spark, sf_dir))
