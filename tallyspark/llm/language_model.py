@@ -53,6 +53,22 @@ def _counts(stored: bytes, n: int) -> np.ndarray:
     return np.frombuffer(stored, dtype=f"u{len(stored) // n}").astype(np.int64)
 
 
+def packed(ascending: np.ndarray) -> bytes:
+    """The first of some ascending integers, then the steps between them in as few bytes each as the largest takes."""
+    steps = np.diff(ascending)
+    width = (int(steps.max(initial=0)).bit_length() + 7) // 8
+    return ascending[:1].tobytes() + steps.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def unpacked(stored: bytes, n: int) -> np.ndarray:
+    steps = np.zeros((n, 8), dtype=np.uint8)
+    steps[0] = np.frombuffer(stored[:8], dtype=np.uint8)
+    if n > 1:
+        rest = np.frombuffer(stored[8:], dtype=np.uint8).reshape(n - 1, -1)
+        steps[1:, : rest.shape[1]] = rest
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def corpus_size(texts: DataFrame) -> tuple[int, int, int]:
     """Bytes of all texts; tokens and distinct tokens of those to learn from."""
 
@@ -86,7 +102,8 @@ def _ask(order: int, buckets: int):
         return pa.table({
             "block": pa.array([block["block"][0].as_py()] * len(spans), pa.int64()),
             "bucket": pa.array(bucket[cuts[:-1]]),
-            "grams": pa.array([grams[a:b].tobytes() for a, b in spans], pa.binary()),
+            "n": pa.array(np.diff(cuts)),
+            "grams": pa.array([packed(grams[a:b]) for a, b in spans], pa.binary()),
             "counts": pa.array([_smallest(counts[a:b]) for a, b in spans], pa.binary()),
         })
 
@@ -95,13 +112,13 @@ def _ask(order: int, buckets: int):
 
 def _answer(bucket: pa.Table) -> pa.Table:
     """The sums of all blocks' counts, for each block in the order in which it asked."""
-    grams = [np.frombuffer(g, dtype=np.uint64) for g in bucket["grams"].to_pylist()]
+    grams = [unpacked(g, n) for g, n in zip(bucket["grams"].to_pylist(), bucket["n"].to_pylist(), strict=True)]
     counts = [_counts(c, len(g)) for c, g in zip(bucket["counts"].to_pylist(), grams, strict=True)]
     _, place = np.unique(np.concatenate(grams), return_inverse=True)
     total = np.bincount(place, weights=np.concatenate(counts)).astype(np.int64)
     ends = np.cumsum([len(g) for g in grams])
     answers = [_smallest(total[p]) for p in np.split(place, ends[:-1])]
-    return pa.table({"block": bucket["block"], "bucket": bucket["bucket"], "n": pa.array([len(g) for g in grams], pa.int64()), "counts": pa.array(answers, pa.binary())})
+    return pa.table({"block": bucket["block"], "bucket": bucket["bucket"], "n": bucket["n"], "counts": pa.array(answers, pa.binary())})
 
 
 def _score(order: int, prior: float, n_tokens: int, n_words: int, names: list[str]):
@@ -171,7 +188,7 @@ def score_texts(
     blocks = n_bytes // block_bytes + 1
     # Both uses share one exchange of the texts.
     texts = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).repartition("block")
-    asked = texts.groupBy("block").applyInArrow(_ask(order, blocks), "block long, bucket long, grams binary, counts binary")
+    asked = texts.groupBy("block").applyInArrow(_ask(order, blocks), "block long, bucket long, n long, grams binary, counts binary")
     answers = asked.groupBy("bucket").applyInArrow(_answer, "block long, bucket long, n long, counts binary")
     id_type = texts.schema["id"].dataType.simpleString()
     names = [id_col, "learnt", "n_tokens", "n_known", "train_tokens", "base_score", "score"]

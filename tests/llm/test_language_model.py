@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm.language_model import score_texts
+from tallyspark.llm.language_model import packed, score_texts, unpacked
 from tallyspark.llm.ngram_trie import EliasFano
 
 
@@ -27,6 +27,12 @@ def test_coded_lists_keep_their_entries_and_find_successors(top):
     assert found.tolist() == [x in set(values[a:b].tolist()) for x, a, b in zip(asked.tolist(), start, stop, strict=True)]
 
 
+@pytest.mark.parametrize("n", [1, 2, 1000])
+def test_packed_integers_come_back(n):
+    values = np.unique(np.random.default_rng(n).integers(0, 1 << 63, n, dtype=np.uint64))
+    assert (unpacked(packed(values), len(values)) == values).all()
+
+
 def plain_scores(texts: list[str], learn: list[bool], order: int, prior: float) -> list[tuple]:
     tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t)), None] for t in texts]
     seen = Counter(tuple(t[i : i + k]) for t, used in zip(tokens, learn, strict=True) if used for k in range(1, order + 1) for i in range(len(t) - k + 1))
