@@ -112,15 +112,31 @@ def _prefix(shingles: np.ndarray, order: int, length: int) -> np.ndarray:
     return shingles[:length]
 
 
-def parities(shingles: np.ndarray) -> np.ndarray:
-    """Whether each of 512 buckets holds an odd number of the shingles, as eight 64-bit numbers.
+def parities(shingles: np.ndarray, buckets: int = 512) -> np.ndarray:
+    """Whether each bucket holds an odd number of the shingles, as 64-bit numbers.
 
     A shingle in only one of two sets changes one bit, so the sets differ in at least as many shingles as bits.
     """
-    odd = np.bincount((shingles & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    odd = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def fine_parities(shingles: np.ndarray) -> np.ndarray:
+    """Parities in at least as many buckets as shingles, for sets that 512 buckets tell little about; else none."""
+    return parities(shingles, 1 << (len(shingles) - 1).bit_length()) if len(shingles) > 512 else np.zeros(0, np.int64)
+
+
+def differing_bits(a: Column, b: Column) -> Column:
+    """How many fine parities differ; 0 where they can't be compared. The longer list is folded onto half its buckets."""
+    short = F.least(F.size(a), F.size(b))
+
+    def folded(p: Column) -> Column:
+        return F.when(F.size(p) > short, F.zip_with(F.slice(p, 1, short), F.slice(p, short + 1, short), Column.bitwiseXOR)).otherwise(p)
+
+    differing = F.aggregate(F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), Column.__add__)
+    return F.when((short > 0) & (F.greatest(F.size(a), F.size(b)) <= 2 * short), differing).otherwise(0)
+
+
 def _list_array(parts: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate(parts).view(np.int64) if parts else np.zeros(0, np.int64))
@@ -169,11 +185,11 @@ class NgramJoin:
                 digests = np.array([[mix(s).sum(), mix(s ^ np.uint64(width)).sum()] for s in sets], dtype=np.uint64).view(np.int64)
                 prefixes = [_prefix(s, 0, prefix_length(percent, len(s))) for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]), _list_array([parities(s) for s in sets]), _list_array(prefixes)],
-                    ["id", "n", "digest", "digest2", "parities", "prefix"],
+                    [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]), _list_array([parities(s) for s in sets]), _list_array([fine_parities(s) for s in sets]), _list_array(prefixes)],
+                    ["id", "n", "digest", "digest2", "parities", "fine", "prefix"],
                 )
 
-        return self.texts.mapInArrow(run, f"id {self.id_type}, n long, digest long, digest2 long, parities array<long>, prefix array<long>")
+        return self.texts.mapInArrow(run, f"id {self.id_type}, n long, digest long, digest2 long, parities array<long>, fine array<long>, prefix array<long>")
 
     def full_sets(self, ids: DataFrame) -> DataFrame:
         """The whole set, and its prefix under each further order, of all texts named and maybe of some others."""
@@ -191,9 +207,18 @@ class NgramJoin:
         columns = "".join(f", prefix{k} array<long>" for k in orders)
         return self.texts.where("id is not null").withColumn("slot", slot(F.col("id"))).mapInArrow(run, f"id {self.id_type}, members array<long>{columns}")
 
-    def linked(self, pairs: DataFrame, step: str) -> DataFrame:
+    def differ_finely(self, pairs: DataFrame, signed: DataFrame) -> DataFrame:
+        """The pairs that can be similar enough, seen from their fine parities. Ids of several rows always can."""
+        fine = signed.where("id is not null").groupBy("id").agg(F.first("n").alias("n"), F.first("fine").alias("fine"), F.count(F.lit(1)).alias("rows"))
+        fine = fine.where("rows = 1 and size(fine) > 0")
+        pairs = pairs.join(fine.select(F.col("id").alias("a"), "n", "fine"), "a", "left")
+        pairs = pairs.join(fine.select(F.col("id").alias("b"), F.col("n").alias("m"), F.col("fine").alias("fine2")), "b", "left")
+        differ = differing_bits(F.col("fine"), F.col("fine2")) > F.col("n") + F.col("m") - 2 * self.least_common()
+        return pairs.where(~F.coalesce(differ, F.lit(False))).select("a", "b")
+
+    def linked(self, pairs: DataFrame, signed: DataFrame, step: str) -> DataFrame:
         """Those of the candidate pairs ``(a, b)`` that pass the filters of all orders and are similar enough."""
-        pairs = write_table(pairs.distinct(), f"{self.folder}/{step}-pairs")
+        pairs = write_table(self.differ_finely(pairs.distinct(), signed), f"{self.folder}/{step}-pairs")
         ids = pairs.select("a").union(pairs.select("b")).toDF("id").distinct()
         sets = write_table(self.full_sets(ids), f"{self.folder}/{step}-sets")
 
@@ -236,7 +261,7 @@ class NgramJoin:
         stars = stars.where(self.placed_alike()).select("id", "n", "other", "m").distinct()
         bits = signed.where("id is not null").groupBy("id").agg(F.first("parities").alias("parities"))
         stars = stars.join(bits, "id").join(bits.toDF("other", "parities2"), "other").where(self.differ_little())
-        near = write_table(self.linked(stars.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), "leaders"), f"{self.folder}/near")
+        near = write_table(self.linked(stars.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), signed, "leaders"), f"{self.folder}/near")
 
         group = connected_components(near, self.folder)
         placed = shared.drop("lead").join(group.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
@@ -244,7 +269,7 @@ class NgramJoin:
         placed = write_table(placed.join(mixed, "shingle").join(bits, "id"), f"{self.folder}/apart")
         other = placed.select("shingle", F.col("id").alias("other"), F.col("n").alias("m"), F.col("at").alias("at2"), F.col("parities").alias("parities2"), F.col("group").alias("group2"))
         apart = placed.join(other, "shingle").where((F.col("group") < F.col("group2")) & self.placed_alike() & self.differ_little())
-        rest = self.linked(apart.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), "rest")
+        rest = self.linked(apart.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), signed, "rest")
 
         links = near.union(rest).union(copies)
         found = connected_components(links, self.folder).toDF("id", "component_id")
