@@ -34,13 +34,12 @@ def reduce_text(text: str) -> list[str]:
 
 
 def reduce_terms(terms: list[str]) -> list[str]:
-    """Reduced tokens of a list of search terms; terms that vanish are dropped."""
-    out: list[str] = []
-    for term in terms:
-        for t in reduce_text(term):
-            if t not in out:
-                out.append(t)
-    return out
+    """Distinct search terms, each reduced to its tokens with a space between them.
+
+    A term of several words stays one term: a name holds it when it holds all its words.
+    Terms that vanish are dropped.
+    """
+    return [t for t in dict.fromkeys(" ".join(reduce_text(term)) for term in terms) if t]
 
 
 def name_tokens(name: Column) -> Column:

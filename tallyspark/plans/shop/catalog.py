@@ -12,7 +12,9 @@ the leaf category followed by an ``explode``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyspark.functions.jsonvalue import json_value_key
@@ -24,16 +26,24 @@ def winning_rows(catalog_feed: DataFrame) -> DataFrame:
     """One row per ``product_id``: its latest export.
 
     A window partitioned by product (one shuffle, groups of a few versions each).
-    Ties on ``exported_at`` are broken by a hash of the whole row, so the choice is
-    the same on every recomputation and exact repeats collapse to one row.
+    Ties on ``exported_at`` are broken by a hash of the row, so the choice is
+    the same on every recomputation and exact repeats collapse to one row.  A feed
+    without its ``offers`` column gives the same rows, so jobs that need no offers
+    drop them first and never read them.
     """
-    cols = catalog_feed.columns
-    w = Window.partitionBy("product_id").orderBy(
-        F.col("exported_at").desc(), F.xxhash64(*cols).desc()
-    )
+    w = latest_first(catalog_feed)
     return catalog_feed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def latest_first(catalog_feed: DataFrame) -> WindowSpec:
+    """Each product's exports, latest first; ties by a hash of all columns but the offers, then of these."""
+    heads = [c for c in catalog_feed.columns if c != "offers"]
+    ties = [F.xxhash64(*heads).desc()]
+    if "offers" in catalog_feed.columns:
+        ties.append(F.xxhash64("offers").desc())
+    return Window.partitionBy("product_id").orderBy(F.col("exported_at").desc(), *ties)
+
+
 def upsert_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge newly arrived catalog exports into the stored latest rows, by product id.
 
@@ -82,21 +92,39 @@ def offers_table(win: DataFrame) -> DataFrame:
     )
 
 
-def category_edges(win: DataFrame) -> DataFrame:
-    """Distinct ``(id, parent_id)``: each path element and the element before it."""
+def _path_elements(win: DataFrame) -> DataFrame:
+    """``id, name, parent_id, exported_at`` of every category in every path."""
     return win.select(
-        F.posexplode("category_path").alias("pos", "c"), "category_path"
+        "exported_at", F.posexplode("category_path").alias("pos", "c"), "category_path"
     ).select(
         F.col("c.id").alias("id"),
+        F.col("c.name").alias("name"),
         F.when(F.col("pos") > 0, F.col("category_path")[F.col("pos") - 1]["id"]).alias("parent_id"),
-    ).distinct()
+        "exported_at",
+    )
+
+
+def _latest(name: str) -> Column:
+    """The value of ``name`` in the latest row; of several latest rows, the greatest value."""
+    return F.max_by(F.col(name), F.struct(F.col("exported_at"), F.col(name).alias("tie")))
+
+
+def category_edges(win: DataFrame) -> DataFrame:
+    """Distinct ``(id, parent_id)``: each path element and the element before it."""
+    return _path_elements(win).select("id", "parent_id").distinct()
 
 
 def category_names(win: DataFrame) -> DataFrame:
     """``id, name``: each category's name from the latest winning row containing it."""
-    return win.select("exported_at", F.explode("category_path").alias("c")).groupBy(
-        F.col("c.id").alias("id")
-    ).agg(F.max_by(F.col("c.name"), F.col("exported_at")).alias("name"))
+    return _path_elements(win).groupBy("id").agg(_latest("name").alias("name"))
+
+
+def _categories_where(win: DataFrame, cond: Column) -> DataFrame:
+    """``id, name`` of categories with a path element that satisfies ``cond``, in one pass."""
+    found = _path_elements(win).filter(F.col("id").isNotNull()).groupBy("id").agg(
+        _latest("name").alias("name"), F.bool_or(cond).alias("_found")
+    )
+    return found.filter(F.col("_found")).select("id", "name")
 
 
 def categories_table(win: DataFrame) -> DataFrame:
@@ -106,28 +134,26 @@ def categories_table(win: DataFrame) -> DataFrame:
 
 def root_categories(win: DataFrame) -> DataFrame:
     """Categories that open some path: ``id, name``."""
-    roots = category_edges(win).filter(F.col("parent_id").isNull()).select("id").distinct()
-    return roots.join(category_names(win), "id").select("id", "name")
+    return _categories_where(win, F.col("parent_id").isNull())
 
 
 def child_categories(win: DataFrame, parent_id: str) -> DataFrame:
     """Direct children of ``parent_id``: ``id, name``."""
-    kids = category_edges(win).filter(F.col("parent_id") == F.lit(parent_id)).select("id").distinct()
-    return kids.join(category_names(win), "id").select("id", "name")
+    return _categories_where(win, F.col("parent_id") == F.lit(parent_id))
 
 
 def manufacturers_table(win: DataFrame) -> DataFrame:
     """``id, name`` of manufacturers named by winning rows; name from the latest row."""
     return win.filter(F.col("manufacturer.id").isNotNull()).groupBy(
         F.col("manufacturer.id").alias("id")
-    ).agg(F.max_by(F.col("manufacturer.name"), F.col("exported_at")).alias("name"))
+    ).agg(_latest("manufacturer.name").alias("name"))
 
 
 def suppliers_table(win: DataFrame) -> DataFrame:
     """``id, name`` of suppliers named by winning offers; name from the latest row."""
     return _offers_exploded(win).filter(F.col("o.supplier_id").isNotNull()).groupBy(
         F.col("o.supplier_id").alias("id")
-    ).agg(F.max_by(F.col("o.supplier_name"), F.col("exported_at")).alias("name"))
+    ).agg(_latest("o.supplier_name").alias("name"))
 
 
 def products_table(win: DataFrame) -> DataFrame:
@@ -272,16 +298,17 @@ def offers_by_attributes(win: DataFrame, category_id: str, pairs: list[tuple[str
 def search_predicate(name: Column, all_of: list[str], any_of: list[str], none_of: list[str]) -> Column:
     """Full-text match of ``name`` against reduced term lists (see ``functions.text``)."""
     tokens = name_tokens(name)
-    cond = F.lit(True)
-    for t in reduce_terms(all_of):
-        cond = cond & F.array_contains(tokens, F.lit(t))
-    any_terms = reduce_terms(any_of)
+
+    def holds(term: str) -> Column:
+        return reduce(Column.__and__, (F.array_contains(tokens, F.lit(t)) for t in term.split(" ")))
+
+    cond = name.isNotNull()
+    for term in reduce_terms(all_of):
+        cond = cond & holds(term)
     if any_of:
-        cond = cond & (
-            F.arrays_overlap(tokens, F.array(*[F.lit(t) for t in any_terms])) if any_terms else F.lit(False)
-        )
-    for t in reduce_terms(none_of):
-        cond = cond & ~F.array_contains(tokens, F.lit(t))
+        cond = cond & reduce(Column.__or__, map(holds, reduce_terms(any_of)), F.lit(False))
+    for term in reduce_terms(none_of):
+        cond = cond & ~holds(term)
     return F.coalesce(cond, F.lit(False))
 
 

@@ -12,19 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.jsonvalue import to_json_text
-from tallyspark.plans.shop import catalog, ledger, orders, quality, settlement
+from tallyspark.plans.shop import catalog, exports, ledger, orders, quality, settlement
 from tallyspark.operators.sizing import bounded_broadcast
 from tallyspark.schemas import SHOP_TABLES, schema_of
 from tallyspark.session import new_run_dir, write_table
 from tallyspark.sources.tables import load_table, load_tables
 
 DEFAULT_AS_OF = "2025-01-01T00:00:00Z"
+DEFAULT_SINCE = "2022-12-15T00:00:00Z"
 DEFAULT_SPECS = (("Color", "string"), ("Length", "number"), ("With box", "bool"))
 DEFAULT_VALUES = {"Shade": "green", "Size": 123, "Boxed": True}
 
 
-def _win(spark, root) -> DataFrame:
-    return catalog.winning_rows(load_table(spark, root, "catalog_feed"))
+def _win(spark, root, offers: bool = True) -> DataFrame:
+    """The latest export of every product; without ``offers`` the scan does not read them."""
+    feed = load_table(spark, root, "catalog_feed")
+    return catalog.winning_rows(feed if offers else feed.drop("offers"))
 
 
 def _tables(spark, root, names=SHOP_TABLES) -> dict[str, DataFrame]:
@@ -129,8 +132,12 @@ def refresh_catalog(spark: SparkSession, root: str, out_root: str | None = None)
     products, category attributes, offers, offer attributes.  The winning rows are
     written first and every table is derived from that stored copy.  Returns offers.
     """
-    out = new_run_dir(spark, "refresh_catalog", out_root)
-    win = write_table(_win(spark, root), f"{out}/winning_rows")
+    return _store_catalog(_win(spark, root), new_run_dir(spark, "refresh_catalog", out_root))[1]
+
+
+def _store_catalog(win: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the latest rows and the seven tables derived from them; returns the rows and the offers."""
+    win = write_table(win, f"{out}/winning_rows")
     write_table(catalog.categories_table(win), f"{out}/categories")
     write_table(catalog.manufacturers_table(win), f"{out}/manufacturers")
     write_table(catalog.suppliers_table(win), f"{out}/suppliers")
@@ -138,23 +145,47 @@ def refresh_catalog(spark: SparkSession, root: str, out_root: str | None = None)
     write_table(catalog.category_attributes_table(win), f"{out}/category_attributes")
     offers = write_table(catalog.offers_table(win), f"{out}/product_offers")
     write_table(catalog.offer_attributes_table(win), f"{out}/product_offer_attributes")
-    return offers
+    return win, offers
+
+
+def merge_catalog(spark: SparkSession, root: str, since: str = DEFAULT_SINCE, out_root: str | None = None) -> DataFrame:
+    """Merge catalog exports from ``since`` on into the catalog stored from the earlier ones.
+
+    Writes the tables of ``refresh_catalog`` for the stored and for the merged catalog and
+    returns what the merge changed for each offer (see ``exports.offer_changes``).
+    """
+    out = new_run_dir(spark, "merge_catalog", out_root)
+    feed, arrived = load_table(spark, root, "catalog_feed"), F.col("exported_at") >= F.lit(since).cast("timestamp")
+    stored, before = _store_catalog(catalog.winning_rows(feed.filter(~arrived)), f"{out}/stored")
+    _, after = _store_catalog(catalog.upsert_latest(stored, feed.filter(arrived)), f"{out}/merged")
+    return exports.offer_changes(before, after)
+
+
+def offer_price_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write and return each price of every offer with the period in which it applied."""
+    history = exports.offer_price_history(load_table(spark, root, "catalog_feed"))
+    return write_table(history, f"{new_run_dir(spark, 'offer_price_history', out_root)}/prices_history")
+
+
+def check_offer_deletes(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
+    """Offers that order lines or attribute values still refer to (default: of all offers)."""
+    return exports.check_offer_deletes(_win(spark, root), load_table(spark, root, "order_lists"), ids)
 
 
 def root_categories(spark: SparkSession, root: str) -> DataFrame:
     """Top-level categories of the latest catalog: ``id, name``."""
-    return catalog.root_categories(_win(spark, root))
+    return catalog.root_categories(_win(spark, root, offers=False))
 
 
 def child_categories(spark: SparkSession, root: str, parent_id: str | None = None) -> DataFrame:
     """Direct children of ``parent_id`` (default: the root with most children)."""
-    win = _win(spark, root)
+    win = _win(spark, root, offers=False)
     return catalog.child_categories(win, parent_id or busiest_root(win))
 
 
 def search_products(spark: SparkSession, root: str, all_of=("widgets",), any_of=(), none_of=()) -> DataFrame:
     """Products whose names match the terms: ``product_id, name``."""
-    feed = load_table(spark, root, "catalog_feed")
+    feed = load_table(spark, root, "catalog_feed").drop("offers")
     cond = catalog.search_predicate(F.col("name"), list(all_of), list(any_of), list(none_of))
     return catalog.latest_rows_matching(feed, cond).select("product_id", "name")
 
@@ -217,9 +248,9 @@ def catalog_browse(spark: SparkSession, root: str, category_id: str | None = Non
 def define_attributes(spark: SparkSession, root: str, category_name: str | None = None,
                       specs=DEFAULT_SPECS) -> DataFrame:
     """Typed attribute declarations for every category of a given name."""
-    win = _win(spark, root)
+    win = _win(spark, root, offers=False)
     if category_name is None:
-        cat = busiest_category(win)
+        cat = busiest_category(_win(spark, root))
         category_name = catalog.category_names(win).filter(F.col("id") == F.lit(cat)).first()["name"]
     return catalog.define_attributes(win, category_name, list(specs))
 
@@ -248,7 +279,7 @@ def offer_matrix(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 
 def resolve_keys(spark: SparkSession, root: str) -> DataFrame:
     """Manufacturer ids looked up by manufacturer name for every product."""
-    win = _win(spark, root)
+    win = _win(spark, root, offers=False)
     rows = win.select("product_id", F.col("manufacturer.name").alias("_mname"))
     lookup = catalog.manufacturers_lookup(win)
     return catalog.resolve_keys(rows, lookup, "_mname", "manufacturer_id").select("product_id", "manufacturer_id")
@@ -372,18 +403,15 @@ def restock_offers(spark: SparkSession, root: str, deliveries_path: str | None =
 
 
 def append_rows(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
-    """Append one pending 10.00 top-up per client to a stored copy of the top-up table.
+    """Append one pending 10.00 top-up per client to the top-up table.
 
-    The stored rows are copied once into the run folder (as a table would be in a
-    warehouse); new rows are then appended as new files, leaving the stored files as
-    they are.  Returns the whole table.
+    Only the new rows are written, as files of their own in the run folder; stored files
+    are neither copied nor changed.  Returns the whole table, a scan of both places.
     """
     t = _tables(spark, root, ["accounts", "recharge_transactions"])
-    out = new_run_dir(spark, "append_rows", out_root)
-    target = f"{out}/recharge_transactions"
-    write_table(t["recharge_transactions"], target)
+    target = f"{new_run_dir(spark, 'append_rows', out_root)}/recharge_transactions"
     ledger.append_rows(target, ledger.new_topups(t["accounts"], as_of), schema_of("recharge_transactions"))
-    return spark.read.schema(schema_of("recharge_transactions")).parquet(target)
+    return t["recharge_transactions"].unionByName(spark.read.schema(schema_of("recharge_transactions")).parquet(target))
 
 
 def _settlement_inputs(spark, root):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.plans.shop.catalog import offers_table
@@ -40,8 +40,14 @@ def check_unique(accounts, shop_orders, order_lists, recharges, win) -> DataFram
     return _union(parts)
 
 
-def _attribute_elements(win: DataFrame) -> DataFrame:
-    return win.select(F.explode("offers").alias("o")).select(F.explode("o.attributes").alias("a")).select("a.*")
+def _flat(*arrays: Column) -> Column:
+    """One array of the elements of all arrays that are not NULL."""
+    return F.flatten(F.array_compact(F.array(*arrays)))
+
+
+def _attributes() -> Column:
+    """The attributes of all offers of a catalog row."""
+    return F.flatten(F.array_compact(F.col("offers.attributes")))
 
 
 def check_not_null(accounts, shop_orders, order_lists, recharges, win) -> DataFrame:
@@ -51,8 +57,6 @@ def check_not_null(accounts, shop_orders, order_lists, recharges, win) -> DataFr
         ("shop_orders", "id", shop_orders, "id"),
         ("order_lists", "id", order_lists, "id"),
         ("recharge_transactions", "id", recharges, "id"),
-        ("product_offers", "id", offers_table(win), "id"),
-        ("category_attributes", "type", _attribute_elements(win), "type"),
     ]
     parts = [
         df.agg(F.count_if(F.col(col).isNull()).alias("null_rows")).select(
@@ -60,6 +64,14 @@ def check_not_null(accounts, shop_orders, order_lists, recharges, win) -> DataFr
         )
         for t, c, df, col in checks
     ]
+    nulls = win.agg(
+        F.sum(F.size(F.filter("offers", lambda o: o["id"].isNull()))).alias("offers"),
+        F.sum(F.size(F.filter(_attributes(), lambda a: a["type"].isNull()))).alias("attributes"),
+    )
+    parts.append(nulls.select(F.inline(F.array(*(
+        F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(n).alias("null_rows"))
+        for t, c, n in (("product_offers", "id", "offers"), ("category_attributes", "type", "attributes"))
+    )))))
     return _union(parts).filter(F.col("null_rows") > 0)
 
 
@@ -97,26 +109,25 @@ def check_values(accounts, recharges, win) -> DataFrame:
 
 
 def check_types(accounts, win) -> DataFrame:
-    """``table_name, column_name, id`` of strings longer than their declared length."""
-    offers = win.select(F.explode("offers").alias("o"))
-    checks = [
-        ("accounts", "name", accounts.select("id", "name"), NAME_LIMIT),
-        ("products", "name", win.select(F.col("product_id").alias("id"), "name"), NAME_LIMIT),
-        ("categories", "name", win.select(F.explode("category_path").alias("c")).select("c.id", "c.name"), NAME_LIMIT),
-        ("manufacturers", "name", win.select("manufacturer.id", "manufacturer.name"), NAME_LIMIT),
-        ("suppliers", "name",
-         offers.select(F.col("o.supplier_id").alias("id"), F.col("o.supplier_name").alias("name")), NAME_LIMIT),
-        ("category_attributes", "type",
-         _attribute_elements(win).select(F.col("category_attribute_id").alias("id"), F.col("type").alias("name")),
-         TYPE_LIMIT),
-    ]
-    parts = [
-        df.filter(F.char_length("name") > limit).select(
-            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "id"
-        )
-        for t, c, df, limit in checks
-    ]
-    return _union(parts).distinct()
+    """``table_name, column_name, id`` of strings longer than their declared length.
+
+    All strings of a catalog row are checked together, so the catalog is scanned once.
+    """
+
+    def entry(table: str, column: str, id_: Column, text: Column, limit: int = NAME_LIMIT) -> Column:
+        return F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), id_.alias("id"),
+                        (F.char_length(text) > limit).alias("too_long"))
+
+    strings = _flat(
+        F.array(entry("products", "name", F.col("product_id"), F.col("name")),
+                entry("manufacturers", "name", F.col("manufacturer.id"), F.col("manufacturer.name"))),
+        F.transform("category_path", lambda c: entry("categories", "name", c["id"], c["name"])),
+        F.transform("offers", lambda o: entry("suppliers", "name", o["supplier_id"], o["supplier_name"])),
+        F.transform(_attributes(), lambda a: entry("category_attributes", "type", a["category_attribute_id"], a["type"], TYPE_LIMIT)),
+    )
+    found = accounts.select(F.inline(F.array(entry("accounts", "name", F.col("id"), F.col("name")))))
+    found = found.unionByName(win.select(F.inline(F.filter(strings, lambda s: s["too_long"]))))
+    return found.filter("too_long").drop("too_long").distinct()
 
 
 def check_deletes(table: str, accounts, shop_orders, order_lists, recharges, ids: DataFrame | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same, duck, duck_rows, rows_of, sf_dir
 from tallyspark.plans.shop import catalog_sql as csql
+from tallyspark.plans.shop import exports_sql as esql
 from tallyspark.plans.shop import jobs
 from tallyspark.plans.shop import ledger_sql as lsql
 from tallyspark.plans.shop import orders_sql as osql
@@ -15,6 +16,9 @@ from tallyspark.sources.tables_sql import TABLE_ROW_COUNTS_SQL
 
 CASES = [
     ("refresh_catalog", jobs.refresh_catalog, csql.LATEST_OFFERS_SQL),
+    ("merge_catalog", jobs.merge_catalog, esql.OFFER_CHANGES_SINCE_2022_12_15_SQL),
+    ("offer_price_history", jobs.offer_price_history, esql.OFFER_PRICE_PERIODS_SQL),
+    ("check_offer_deletes", jobs.check_offer_deletes, esql.UNDELETABLE_OFFERS_SQL),
     ("root_categories", jobs.root_categories, csql.ROOT_CATEGORIES_SQL),
     ("child_categories", jobs.child_categories, csql.CHILDREN_OF_BUSIEST_ROOT_SQL),
     ("search_products", jobs.search_products, csql.WIDGET_PRODUCTS_SQL),
