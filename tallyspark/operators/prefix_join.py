@@ -82,9 +82,9 @@ def keyed_deck(deck: DataFrame) -> DataFrame:
     )
 
 
-def max_code_length(deck: DataFrame) -> int:
-    """Longest code in the deck (0 when empty): the number of lookups a row can need."""
-    return deck.agg(F.coalesce(F.max("code_len"), F.lit(0))).first()[0]
+def code_lengths(deck: DataFrame) -> list[int]:
+    """The code lengths that occur in the deck, longest first: the lookups a row needs."""
+    return sorted((r[0] for r in deck.select("code_len").distinct().collect()), reverse=True)
 
 
 def _version_valid(ts: Column, bounds: str):
@@ -202,15 +202,17 @@ def prefix_matches(
 ) -> DataFrame:
     """Attach every valid tariff version whose code prefixes the number, any length.
 
-    Lengths 0 (an empty code) to ``max_len`` (default: the longest code in the deck) are
-    probed, each as one broadcast lookup; ``out_col`` is an array of version structs,
+    Each code length that occurs in the deck (up to ``max_len``, if given) is
+    probed as one broadcast lookup; ``out_col`` is an array of version structs,
     empty when nothing matches.  Requires a deck proven small; the caller checks it.
     """
-    if max_len is None:
-        max_len = max_code_length(deck)
-    keyed = keyed_deck(deck.filter(F.col("code_len") <= max_len))
+    if max_len is not None:
+        deck = deck.filter(F.col("code_len") <= max_len)
+    keyed = keyed_deck(deck)
     vtype = keyed.schema["versions"].dataType
-    joined, vcols = _lookup_joins(rows, keyed, number_col, plan_col, list(range(max_len, -1, -1)), out_col)
+    joined, vcols = _lookup_joins(rows, keyed, number_col, plan_col, code_lengths(deck), out_col)
+    if not vcols:
+        return joined.withColumn(out_col, F.array().cast(vtype))
     valid = _version_valid(F.col(ts_col), bounds)
     parts = [F.filter(F.coalesce(F.col(v), F.array().cast(vtype)), valid) for v in vcols]
     return joined.withColumn(out_col, F.flatten(F.array(*parts))).drop(*vcols)

@@ -201,10 +201,13 @@ def positional_cost_pivot(spark: SparkSession, root: str) -> DataFrame:
 def operator_call_view(spark: SparkSession, root: str, operator_id: int = DEFAULT_OPERATOR,
                        own_only: bool = False) -> DataFrame:
     """The operator's masked view of doubly-rated calls, also registered as a temp view
-    ``operator_<id>_calls`` (``operator_<id>_own_calls`` with ``own_only``)."""
+    ``operator_<id>_calls`` (``operator_<id>_own_calls`` with ``own_only``, where only
+    calls through the operator's IPs are rated)."""
     t, leases = _termination_inputs(spark, root)
-    both = rating.rate_both_legs(t["cdr"], leases, t["site"], t["rates"], t["dest_code"])
-    view = rating.operator_call_view(both, rating.own_ips(leases, t["site"], operator_id), own_only)
+    own = rating.own_ips(leases, t["site"], operator_id)
+    calls = rating.calls_through(t["cdr"], own) if own_only else t["cdr"]
+    both = rating.rate_both_legs(calls, leases, t["site"], t["rates"], t["dest_code"])
+    view = rating.operator_call_view(both, own, own_only)
     view.createOrReplaceTempView(f"operator_{operator_id}_{'own_calls' if own_only else 'calls'}")
     return view
 
@@ -214,6 +217,27 @@ def operator_own_calls(spark: SparkSession, root: str, operator_id: int = DEFAUL
     return operator_call_view(spark, root, operator_id, own_only=True)
 
 
+def publish_operator_views(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write every operator's own calls, masked for it, from one rating of all calls.
+
+    The table has one folder per operator, so each can read its rows without the others'.
+    Rows are dealt by operator and call id, which keeps files few and divides a large operator's rows.
+    """
+    t, leases = _termination_inputs(spark, root)
+    out = new_run_dir(spark, "publish_operator_views", out_root)
+    both = write_table(rating.rate_both_legs(t["cdr"], leases, t["site"], t["rates"], t["dest_code"]), f"{out}/both_legs")
+    views = rating.operators_own_calls(both, leases, t["site"], t["operators"])
+    stored = write_table(views.repartitionByRange("operator_id", "cid"), f"{out}/operator_calls", ["operator_id"])
+    return stored.select(views.columns)
+
+
+def operator_traffic_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Calls between every pair of operators with the cost of both legs, for settling accounts between them."""
+    t, leases = _termination_inputs(spark, root)
+    both = rating.rate_both_legs(t["cdr"], leases, t["site"], t["rates"], t["dest_code"], with_operators=True)
+    return rating.operator_traffic_matrix(both)
+
+
 def operator_ips(spark: SparkSession, root: str, operator_id: int = DEFAULT_OPERATOR) -> DataFrame:
     """IP of every deduplicated lease of one operator's sites."""
     t, leases = _termination_inputs(spark, root)

@@ -29,7 +29,6 @@ from tallyspark.operators.prefix_join import (
     VERSION_FIELDS,
     keyed_deck,
     longest_prefix_join,
-    max_code_length,
     prefix_matches,
     tariff_deck,
 )
@@ -130,12 +129,14 @@ def rate_termination_calls(cdr, leases, site, operators, rates, dest_code, strat
 # --------------------------------------------------------------------------- both legs
 
 
-def rate_both_legs(cdr, leases, site, rates, dest_code, strategy: str = "auto") -> DataFrame:
+def rate_both_legs(cdr, leases, site, rates, dest_code, strategy: str = "auto", with_operators: bool = False) -> DataFrame:
     """Rate each call on both legs; a call needs both rated.
 
     Destination leg: ``dst_ip``, the site's ``rate_t``, ``dst_number_bill``.  Source leg:
     ``src_ip``, ``rate_o``, ``src_number_bill``.  One row per (call row, destination
     lease, source lease).  Both legs are four broadcast lookups chained in one stage.
+
+    ``with_operators`` adds ``source_operator_id`` and ``destination_operator_id``, the owners of the leases' sites.
     """
     dst = bounded_broadcast(_lease_plans(leases, site, "rate_t", None, "d_"))
     src = bounded_broadcast(_lease_plans(leases, site, "rate_o", None, "s_"))
@@ -161,7 +162,51 @@ def rate_both_legs(cdr, leases, site, rates, dest_code, strategy: str = "auto")
         F.col("t_src.price").alias("price_src"),
         (F.col("t_dst.price") * F.col("elapsed_time")).alias("cost_dst"),
         (F.col("t_src.price") * F.col("elapsed_time")).alias("cost_src"),
+        *([F.col("s_operator_id").alias("source_operator_id"), F.col("d_operator_id").alias("destination_operator_id")]
+          if with_operators else []),
+    )
+
+
+def calls_through(cdr: DataFrame, own: DataFrame) -> DataFrame:
+    """The call rows with at least one leg through an IP of ``own``, which holds each IP once."""
+    ips = bounded_broadcast(own)
+    d, s = (ips.select(F.col("ip_op").alias(name)) for name in ("_own_dst", "_own_src"))
+    flagged = cdr.join(d, F.col("dst_ip") == F.col("_own_dst"), "left").join(s, F.col("src_ip") == F.col("_own_src"), "left")
+    return flagged.filter(F.col("_own_dst").isNotNull() | F.col("_own_src").isNotNull()).select(cdr.columns)
+
+
+def operators_own_calls(both_legs: DataFrame, leases: DataFrame, site: DataFrame, operators: DataFrame) -> DataFrame:
+    """``operator_call_view(..., own_only=True)`` of every operator at once, with ``operator_id`` in front.
+
+    A row goes first to the owners of its destination IP, then to those owners of its source IP
+    who do not own the destination IP, so each operator gets it once.
+    """
+    sites = site.join(operators.select(F.col("id").alias("oper_id")).distinct(), "oper_id", "left_semi")
+    own = leases.join(sites.select(F.col("id").alias("op_id"), F.col("oper_id").alias("operator_id")), "op_id")
+    own = bounded_broadcast(own.filter(F.col("ip_op").isNotNull()).select("operator_id", "ip_op").distinct())
+    d = own.withColumnRenamed("ip_op", "dst_ip")
+    s = own.withColumnRenamed("ip_op", "src_ip")
+    rows = both_legs.join(d, "dst_ip").join(s.withColumn("_src", F.lit(True)), ["operator_id", "src_ip"], "left").withColumn("_dst", F.lit(True))
+    rows = rows.unionByName(
+        both_legs.join(s, "src_ip").join(d, ["operator_id", "dst_ip"], "left_anti")
+        .withColumns({"_src": F.lit(True), "_dst": F.lit(False)})
+    )
+    masked = [F.when(F.col(f"_{end}"), F.col(c)).alias(c)
+              for c, end in (("dst_ip", "dst"), ("src_ip", "src"), ("price_dst", "dst"), ("price_src", "src"), ("cost_dst", "dst"), ("cost_src", "src"))]
+    return rows.select("operator_id", "cid", "dst_number_bill", *masked[:2], "elapsed_time", *masked[2:])
+
+
+def operator_traffic_matrix(both_legs: DataFrame) -> DataFrame:
+    """Calls, seconds and cost of both legs per pair of source and destination operator.
+
+    ``both_legs`` comes from ``rate_both_legs(..., with_operators=True)``.
+    """
+    sums = both_legs.groupBy("source_operator_id", "destination_operator_id").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.sum("elapsed_time").alias("seconds"),
+        *(F.sum(F.col(c).cast("decimal(28,6)")).alias(c) for c in ("cost_src", "cost_dst")),
     )
+    return sums.withColumn("difference", (F.col("cost_src") - F.col("cost_dst")).cast("decimal(38,6)"))
 
 
 def own_ips(leases: DataFrame, site: DataFrame, operator_id: int) -> DataFrame:

@@ -122,7 +122,8 @@ BOTH_LEGS_CTES = f"""
 {SHORT_CODES_CTE},
 pairs AS (
     SELECT c.cid, c.dst_number_bill, c.src_number_bill, c.dst_ip, c.src_ip, c.elapsed_time, c.bill_date,
-           sd.rate_t AS dst_plan, ss.rate_o AS src_plan, row_number() OVER () AS pair_key
+           sd.rate_t AS dst_plan, ss.rate_o AS src_plan,
+           ss.oper_id AS source_operator_id, sd.oper_id AS destination_operator_id, row_number() OVER () AS pair_key
     FROM cdr c
     JOIN kept_leases ld ON ld.ip_op = c.dst_ip JOIN site sd ON sd.id = ld.op_id
     JOIN kept_leases ls ON ls.ip_op = c.src_ip JOIN site ss ON ss.id = ls.op_id
@@ -143,7 +144,7 @@ src_pick AS (
 ),
 both_legs AS (
     SELECT g.cid, g.dst_number_bill, g.dst_ip, g.src_ip, g.elapsed_time,
-           dp.price AS price_dst, sp.price AS price_src,
+           dp.price AS price_dst, sp.price AS price_src, g.source_operator_id, g.destination_operator_id,
            CAST(dp.price * g.elapsed_time AS DECIMAL(23, 6)) AS cost_dst,
            CAST(sp.price * g.elapsed_time AS DECIMAL(23, 6)) AS cost_src
     FROM pairs g
@@ -153,7 +154,32 @@ both_legs AS (
 
 BOTH_LEGS_SQL = f"""
 WITH {BOTH_LEGS_CTES}
-SELECT * FROM both_legs
+SELECT * EXCLUDE (source_operator_id, destination_operator_id) FROM both_legs
+"""
+
+OPERATOR_PAIR_TOTALS_SQL = f"""
+WITH {BOTH_LEGS_CTES}
+SELECT source_operator_id, destination_operator_id, count(*) AS calls, CAST(sum(elapsed_time) AS BIGINT) AS seconds,
+       sum(cost_src) AS cost_src, sum(cost_dst) AS cost_dst, sum(cost_src) - sum(cost_dst) AS difference
+FROM both_legs GROUP BY ALL
+"""
+
+# Each operator with each call, then only the pairs where the operator owns an end.
+EVERY_OPERATORS_OWN_CALLS_SQL = f"""
+WITH {BOTH_LEGS_CTES},
+own AS (
+    SELECT DISTINCT o.id AS operator_id, l.ip_op
+    FROM kept_leases l JOIN site s ON s.id = l.op_id JOIN operators o ON o.id = s.oper_id
+),
+seen AS (
+    SELECT o.id AS operator_id, b.*, (o.id, b.dst_ip) IN (SELECT (operator_id, ip_op) FROM own) AS own_dst,
+           (o.id, b.src_ip) IN (SELECT (operator_id, ip_op) FROM own) AS own_src
+    FROM both_legs b, (SELECT DISTINCT id FROM operators) o
+)
+SELECT operator_id, cid, dst_number_bill, if(own_dst, dst_ip, NULL) AS dst_ip, if(own_src, src_ip, NULL) AS src_ip,
+       elapsed_time, if(own_dst, price_dst, NULL) AS price_dst, if(own_src, price_src, NULL) AS price_src,
+       if(own_dst, cost_dst, NULL) AS cost_dst, if(own_src, cost_src, NULL) AS cost_src
+FROM seen WHERE own_dst OR own_src
 """
 
 # Operator 109's masked view of doubly-rated calls; rows are not filtered.

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
+from tallyspark.functions.jsonvalue import json_value_key
 from tallyspark.functions.text import reduce_terms
-from tallyspark.plans.shop import catalog, settlement
+from tallyspark.plans.shop import catalog, jobs, settlement
+from tallyspark.plans.shop.exports import offer_price_history
 from tallyspark.schemas import schema_of
 from tallyspark.sources.tables import load_table
 
@@ -55,6 +59,54 @@ def test_json_values_compare_by_value(spark):
     assert ids(catalog.catalog_browse(win, "leaf", manufacturer_id="nobody")) == []
 
 
+def test_json_numbers_compare_exactly(spark):
+    texts = ["9007199254740993", "9007199254740992", "1200", "1.2e3", "12E+2", "-0.0", "0", "0.10", "1e-1", "01", "x"]
+    keys = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(json_value_key(F.col("t"))).collect()]
+    assert keys[0] != keys[1] and len(set(keys[2:5])) == 1 and keys[5] == keys[6] and keys[7] == keys[8]
+    assert keys[9:] == [None, None]
+
+
+def test_a_term_of_two_words_needs_both(spark):
+    feed = _feed(spark, [("p1", "Red box", "leaf", None, []), ("p2", "Blue box", "leaf", None, []), ("p3", "Red widget", "leaf", None, [])])
+
+    def found(**kw):
+        return sorted(r.product_id for r in catalog.search_products(catalog.winning_rows(feed), **kw).collect())
+
+    assert found(any_of=["red boxes", "red box"]) == ["p1"]
+    assert found(none_of=["red box"]) == ["p2", "p3"]
+
+
+def test_price_periods_of_an_offer(spark):
+    def export(day, *offers):
+        return _feed(spark, [("p1", "Widget", "leaf", None, [(o, None if p is None else D(p), []) for o, p in offers])]).withColumn(
+            "exported_at", F.lit(T0 + timedelta(days=day))
+        )
+
+    exports = [export(0, ("a", "1.00"), ("b", "5.00")), export(1, ("a", "1.00")), export(1, ("a", "1.00")),
+               export(2, ("a", "2.00"), ("b", "5.00")), export(3, ("a", "1.00"), ("b", None))]
+    day = {T0.replace(tzinfo=None) + timedelta(days=k): k for k in range(4)} | {None: None}
+    rows = offer_price_history(reduce(DataFrame.unionByName, exports)).withColumns(
+        {c: F.to_timestamp_ntz(F.date_format(c, "yyyy-MM-dd HH:mm:ss")) for c in ("date_start", "date_end")}
+    ).collect()
+    assert {(r.product_offer_id, r.price, day[r.date_start], day[r.date_end]) for r in rows} == {
+        ("a", D("1.00"), 0, 2), ("a", D("2.00"), 2, 3), ("a", D("1.00"), 3, None),
+        ("b", D("5.00"), 0, 1), ("b", D("5.00"), 2, 3), ("b", None, 3, None),
+    }
+
+
+def test_category_lists_do_not_read_offers(spark):
+    plan = jobs.root_categories(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema") == 1 and "offers" not in plan
+
+
+def test_appending_leaves_stored_files_alone(spark, tmp_path):
+    stored = load_table(spark, sf_dir("sf0.001"), "recharge_transactions")
+    whole = jobs.append_rows(spark, sf_dir("sf0.001"), out_root=str(tmp_path))
+    written = spark.read.parquet(f"{tmp_path}/tallyspark-runs/*/recharge_transactions")
+    assert 0 < written.count() == whole.count() - stored.count()
+    assert set(stored.inputFiles()) < set(whole.inputFiles())
+
+
 def test_search_folds_case_stop_words_and_plurals(spark):
     feed = _feed(spark, [
         ("p1", "The Widgets", "leaf", None, []),

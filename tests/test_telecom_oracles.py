@@ -18,6 +18,8 @@ CASES = [
     ("rate_both_legs", jobs.rate_both_legs, rsql.BOTH_LEGS_SQL),
     ("operator_call_view", jobs.operator_call_view, rsql.OPERATOR_109_CALL_VIEW_SQL),
     ("operator_own_calls", jobs.operator_own_calls, rsql.OPERATOR_109_OWN_CALLS_SQL),
+    ("publish_operator_views", jobs.publish_operator_views, rsql.EVERY_OPERATORS_OWN_CALLS_SQL),
+    ("operator_traffic_matrix", jobs.operator_traffic_matrix, rsql.OPERATOR_PAIR_TOTALS_SQL),
     ("operator_ips", jobs.operator_ips, rsql.OPERATOR_109_IPS_SQL),
     ("termination_price_per_call", jobs.termination_price_per_call, rsql.TERMINATION_PRICE_PER_CALL_SQL),
     ("with_longest_code", jobs.with_longest_code, rsql.LONGEST_CODE_PER_CALL_SQL),
