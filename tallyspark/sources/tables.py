@@ -1,7 +1,7 @@
 """Typed scans of the source tables.
 
 Every table is read with its declared schema; nothing is inferred.  For
-self-describing formats (Parquet) the file schema is checked against the declared
+self-describing formats (Parquet) the schema of every file is checked against the declared
 one first, and a missing column or a column of another type fails the job instead
 of being cast silently.
 """
@@ -9,7 +9,9 @@ of being cast silently.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +56,18 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, path: str, name: str, declared: StructType) -> None:
+    """``check_schema`` for every Parquet file of a table; only footers are read, several at a time."""
+    files = spark.read.schema(declared).parquet(path).inputFiles()
+    if len(files) < 2:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        return
+    reader = spark.read.option("basePath", path)
+    with ThreadPoolExecutor(16) as pool:
+        for file, found in zip(files, pool.map(lambda f: reader.parquet(unquote(f)).schema, files), strict=True):
+            check_schema(f"{name} ({file})", found, declared)
+
+
 # Local files already validated in this process, by (path, modification time, size):
 # a file that changes is validated again.
 _VALIDATED: set[tuple] = set()
@@ -82,7 +96,7 @@ def load_table(
     if validate and fmt == "parquet":
         stamp = _local_stamp(path)
         if stamp is None or (stamp, name) not in _VALIDATED:
-            check_schema(name, spark.read.parquet(path).schema, declared)
+            check_files(spark, path, name, declared)
             if stamp is not None:
                 _VALIDATED.add((stamp, name))
     reader = spark.read.schema(declared).format(fmt)

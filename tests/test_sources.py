@@ -32,3 +32,14 @@ def test_clone_keeps_rows_and_schema(spark):
     copy = clone_table(spark, sf_dir("sf0.001"), "oper_ip", out)
     src = load_table(spark, sf_dir("sf0.001"), "oper_ip")
     assert copy.schema == src.schema and sorted(copy.collect()) == sorted(src.collect())
+
+
+def test_refuses_a_table_with_one_bad_file(spark):
+    root = tempfile.mkdtemp(prefix="files-")
+    good = load_table(spark, sf_dir("sf0.001"), "site").coalesce(1)
+    for name, bad in (("site", good.drop("rate_t")), ("rates", good.withColumn("rate_t", F.col("rate_t").cast("string")))):
+        good.write.parquet(f"{root}/{name}/site.parquet")
+        assert load_table(spark, f"{root}/{name}", "site").count() == good.count()
+        bad.write.mode("append").parquet(f"{root}/{name}/site.parquet")
+        with pytest.raises(SchemaMismatch, match="rate_t"):
+            load_table(spark, f"{root}/{name}", "site")
