@@ -1,36 +1,39 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by an exact comparison of all vectors of a label.
 
-Each pass gives every vector one long hash, the signs of 62 random projections, and sorts the vectors
-of a label by it. Close vectors agree in most signs, so they often stand near each other. Every vector is
-compared with its neighbours in a window of fixed width, and the verified pairs of all passes are united. Equal
-vectors are compared as one.
+The vectors of a label are dealt into blocks of bounded size, and every pair of blocks is one Spark task that
+multiplies them as matrices. No pair is left out, however dense a group or large a label is. A task returns
+a count and one link for each vector instead of its pairs, so results grow with the vectors only; the work
+grows with the square of a label's size. Equal vectors are compared as one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
-from tallyspark.operators.ordering import with_global_index
 from tallyspark.session import new_run_dir, write_table
 
-_SIGNS = 62
+_TILE = 1 << 22  # cosines held at a time
 
 
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    rows = np.array(vectors.to_pylist(), dtype=np.float64)
+def _unit_rows(vectors: pa.ChunkedArray, dims: int) -> np.ndarray:
+    rows = vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def projection_keys(rows: np.ndarray, turn: int) -> np.ndarray:
-    """The signs of the projections of one pass as one number each, the first projection highest."""
-    planes = np.random.default_rng(turn).standard_normal((rows.shape[1], _SIGNS))
-    return ((rows @ planes) > 0) @ (np.int64(1) << np.arange(_SIGNS - 1, -1, -1, dtype=np.int64))
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The lowest member of each member's group, after the links from ``a`` to ``b`` are added."""
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        joined = np.arange(len(root))
+        np.minimum.at(joined, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (joined[joined] != joined).any():
+            joined = joined[joined]
+        root = joined[root]
+    return root
 
 
 def similar_vectors(
@@ -39,8 +42,7 @@ def similar_vectors(
     vector_col: str = "embedding",
     label_col: str = "label",
     least_cosine: float = 0.98,
-    passes: int = 10,
-    window: int = 64,
+    block_bytes: int = 1 << 25,
     out_root: str | None = None,
 ) -> DataFrame:
     """``n_links``, ``component_id`` and ``kept`` of each vector; only vectors of one label link.
@@ -56,44 +58,34 @@ def similar_vectors(
     usable = rows.where(finite & F.exists("vector", lambda x: x != 0) & F.col("label").isNotNull() & F.col("id").isNotNull())
     classes = write_table(usable.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), f"{folder}/classes")
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = np.array([len(v) for v in batch.column(1)])
-            for length in np.unique(lengths):
-                part = batch.filter(pa.array(lengths == length))
-                unit = _unit_rows(part.column(1))
-                for turn in range(passes):
-                    yield pa.RecordBatch.from_arrays([part.column(0), pa.array(projection_keys(unit, turn)), pa.array(np.full(len(unit), turn), pa.int32()), pa.array(np.full(len(unit), length), pa.int32())], ["first", "key", "turn", "dims"])
-
-    hashed = classes.select("first", "vector").mapInArrow(keys, f"first {id_type}, key long, turn int, dims int").join(classes.select("first", "label"), "first")
-    placed, _ = with_global_index(hashed, [F.col(c) for c in ("turn", "dims", "label", "key", "first")], "place")
-    # Each block also gets the next one's rows, so that every window lies whole in one block.
-    block = F.col("place").cast("long") - F.pmod("place", F.lit(window))
-    blocks = placed.withColumn("block", F.explode(F.array(block, block - window))).join(classes.select("first", "vector"), "first")
+    sized = classes.withColumn("dims", F.size("vector"))
+    blocks = F.ceil(F.count(F.lit(1)) * F.col("dims") * 8 / block_bytes).cast("int")
+    dealt = sized.join(sized.groupBy("label", "dims").agg(blocks.alias("blocks")), ["label", "dims"])
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("first"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    paired = dealt.select("label", "dims", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "first", "copies", "vector")
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("place")
-        place, first = table.column("place").to_numpy(), table.column("first").combine_chunks()
-        own = np.searchsorted(place, table.column("block")[0].as_py() + window)
-        left, right = [], []
-        same = np.array(list(zip(*(table.column(c).to_pylist() for c in ("turn", "dims", "label")), strict=True)), dtype=object)
-        codes = np.unique([str(tuple(x)) for x in same], return_inverse=True)[1]
-        for code in np.unique(codes[:own]):
-            members = np.flatnonzero(codes == code)
-            unit = _unit_rows(table.column("vector").take(pa.array(members)))
-            a, b = np.nonzero(unit @ unit.T >= least_cosine)
-            a, b = members[a], members[b]
-            near = (a < b) & (a < own) & (place[b] - place[a] <= window)
-            left.append(a[near])
-            right.append(b[near])
-        take = lambda parts: first.take(pa.array(np.concatenate([np.zeros(0, np.int64), *parts])))
-        return pa.table({"a": take(left), "b": take(right)})
-
-    found = blocks.groupBy("block").applyInArrow(compare, f"a {id_type}, b {id_type}")
-    pairs = write_table(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"{folder}/pairs")
-    ends = pairs.union(pairs.select("b", "a")).toDF("first", "other")
-    copies = classes.select(F.col("first").alias("other"), "copies")
-    linked = ends.join(copies, "other").groupBy("first").agg(F.sum("copies").alias("others"))
+        table = table.sort_by("block")
+        unit, copies = _unit_rows(table.column("vector"), table.column("dims")[0].as_py()), table.column("copies").to_numpy()
+        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+        n_low = np.searchsorted(table.column("block").to_numpy(), low, side="right")
+        others, root = np.zeros(len(unit)), np.arange(len(unit))
+        step = max(1, _TILE // len(unit))
+        for at in range(0, n_low, step):
+            upto = min(at + step, n_low)
+            begin = at if low == high else n_low
+            a, b = np.nonzero(unit[at:upto] @ unit[begin:].T >= least_cosine)
+            a, b = a + at, b + begin
+            a, b = a[a < b], b[a < b]
+            others += np.bincount(a, copies[b], len(unit)) + np.bincount(b, copies[a], len(unit))
+            root = _join(root, a, b)
+        linked, first = np.flatnonzero(others), table.column("first")
+        return pa.table({"first": first.take(pa.array(linked)), "root": first.take(pa.array(root[linked])), "others": pa.array(others[linked].astype(np.int64))})
+
+    found = paired.groupBy("label", "dims", "low", "high").applyInArrow(compare, f"first {id_type}, root {id_type}, others long")
+    found = write_table(found, f"{folder}/links")
+    linked = found.groupBy("first").agg(F.sum("others").alias("others"))
+    pairs = found.select(F.col("first").alias("a"), F.col("root").alias("b"))
     groups = connected_components(pairs, folder).toDF("first", "component")
     known = classes.join(linked, "first", "left").join(groups, "first", "left").select(
         "label", "vector", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "first").alias("component_id")

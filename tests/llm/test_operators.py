@@ -159,6 +159,21 @@ def test_vector_groups_equal_brute_force(spark):
     assert all(found[k].kept and found[k].n_links == 0 for k, *_ in odd)
 
 
+def test_vectors_of_a_large_dense_group_are_all_counted(spark):
+    draw = np.random.default_rng(6)
+    near = np.repeat(draw.standard_normal((1, 16)), 2000, axis=0) + 0.1 * draw.standard_normal((2000, 16))
+    vectors = np.vstack([near, draw.standard_normal((500, 16))]).astype(np.float32).astype(float)
+    table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = unit @ unit.T >= 0.98
+    group = np.arange(len(unit))
+    while (lower := np.where(links, group, len(unit)).min(axis=1)).tolist() != group.tolist():
+        group = lower
+    for block_bytes in (1 << 25, 1 << 17):  # in one block, and in several
+        found = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(table, block_bytes=block_bytes).collect()}
+        assert found == {k: (n - 1, g) for k, (n, g) in enumerate(zip(links.sum(axis=1).tolist(), group.tolist(), strict=True))}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101), (101, 101), (None, 5)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
