@@ -3,7 +3,8 @@
 Text that repeats itself compresses too well, and text without structure (keys, encoded
 bytes, random characters) hardly at all. Each text is compressed whole and in chunks of fixed size with
 zstandard, and the ratios must lie in a band that depends on the length, since short texts
-compress less. A chunk out of its band shows a bad passage that the rest of a long text would hide.
+compress less. A chunk out of its band shows a bad passage that the rest of a long text would hide. The
+last chunk may be shorter and has the band of its own length.
 
 Defined results for odd rows: a null text counts as empty, has zero for every count and is not kept;
 repeated rows get the same answer; an empty table gives an empty result.
@@ -38,12 +39,12 @@ class CompressionBands:
     """Limits of original size over compressed size.
 
     ``limits`` holds (length in bytes from which the band holds, lowest ratio, highest ratio), by
-    rising length. ``chunk_share`` is the share of whole chunks that may lie outside their band.
+    rising length. ``chunk_share`` is the share of a text's bytes that may lie in chunks outside their band.
     """
 
     limits: tuple[tuple[int, float, float], ...] = ((0, 0.0, 4.0), (256, 1.1, 4.0), (1024, 1.35, 4.0), (4096, 1.5, 5.0), (65536, 1.5, 8.0))
     chunk_bytes: int = 4096
-    chunk_share: float = 0.5
+    chunk_share: float = 0.05
     level: int = 3
 
     def within(self, n_bytes: np.ndarray, ratio: np.ndarray) -> np.ndarray:
@@ -116,10 +117,12 @@ def judge(texts: pa.Array, bands: CompressionBands) -> dict[str, np.ndarray]:
                 continue
             ratio[k] = len(text) / len(packer.compress(text))
             step = bands.chunk_bytes
-            chunks = [len(text[i : i + step]) / len(packer.compress(text[i : i + step])) for i in range(0, len(text) - step + 1, step)] if len(text) > step else [ratio[k]]
-            low[k], high[k] = min(chunks), max(chunks)
-            outside = ~bands.within(np.full(len(chunks), min(step, len(text))), np.array(chunks))
-            fits[k] = bands.within(np.array([len(text)]), ratio[k : k + 1])[0] and outside.mean() <= bands.chunk_share
+            sizes = np.diff([*range(0, len(text), step), len(text)])
+            chunks = np.array([size / len(packer.compress(text[i * step : (i + 1) * step])) for i, size in enumerate(sizes)]) if len(text) > step else ratio[k : k + 1]
+            whole = chunks[: max(1, len(text) // step)]  # the ratio of a short rest says little beside them
+            low[k], high[k] = whole.min(), whole.max()
+            outside = sizes[~bands.within(sizes, chunks)].sum()
+            fits[k] = bands.within(np.array([len(text)]), ratio[k : k + 1])[0] and outside <= bands.chunk_share * len(text)
         part["base_failed"] = (part["n_words"] < 20) | (100 * part["n_repeat_words"] > 30 * part["n_words"])
         part |= {"ratio": ratio, "lowest_chunk_ratio": low, "highest_chunk_ratio": high, "kept": fits & ~part["base_failed"]}
         parts.append(part)

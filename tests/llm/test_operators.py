@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -71,6 +72,19 @@ def test_quality_counts_equal_a_plain_count(docs):
     assert found[13].kept and not found[10].kept
 
 
+def test_long_texts_with_encoded_passages_are_not_kept(spark):
+    draw = random.Random(7)
+    letters = "".join(map(chr, range(97, 123)))
+    words = ["".join(draw.choices(letters, k=draw.randint(3, 9))) for _ in range(1500)]
+    clean = " ".join(draw.choices(words, k=8000))
+    code = base64.b64encode(draw.randbytes(20_000)).decode()  # made-up bytes
+    code = " ".join(code[k : k + 60] for k in range(0, len(code), 60))
+    texts = [clean[:40_960], clean[:20_480] + code[:20_480], clean[:8192] + code[:4000]]
+    found = {r.doc_id: r for r in quality_report(spark.createDataFrame([(k, t, None, "x") for k, t in enumerate(texts)], SCHEMA)).collect()}
+    assert [found[k].kept for k in range(3)] == [True, False, False]
+    assert found[1].ratio > 1.5  # as a whole it looks like prose
+
+
 @pytest.mark.parametrize(("percent", "width"), [(80, 5), (90, 3)])
 def test_similar_groups_equal_brute_force(spark, percent, width):
     texts = []
