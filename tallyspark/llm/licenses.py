@@ -2,9 +2,10 @@
 
 The automaton runs over the words of the whole text, so white space and punctuation inside a phrase do not
 matter. Where it finds an identifier tag, the licence expression behind the tag is parsed (and, or, with,
-parentheses) and evaluated against the licences that are allowed.
+parentheses) and evaluated against the licences that are allowed. The expression ends where the text after it, such as
+the end of a comment or prose, no longer fits.
 
-Defined results for odd rows: a null text counts as empty; a malformed expression gives no label and
+Defined results for odd rows: a null text counts as empty; a tag without a valid expression gives no label and
 ``permitted`` null; overlapping places all count; an empty table gives an empty result.
 """
 
@@ -25,11 +26,22 @@ LICENSE_NAMES = {"mit license": "mit", "apache license": "apache", "general publ
 NOTICES = {
     "bsd license": "bsd", "mozilla public license": "mpl", "eclipse public license": "epl", "creative commons": "cc",
     "boost software license": "bsl", "dedicated to the public domain": "public-domain", "all rights reserved": "reserved",
-}
+    "isc license": "isc", "cc0": "public-domain", "under cc by": "cc", "creativecommons org licenses": "cc", "creativecommons org publicdomain": "public-domain",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted": "isc",
+} | {f"cc by {part}": "cc" for part in ("nc", "nd", "sa", "1 0", "2 0", "2 5", "3 0", "4 0", "license", "licence")}
 TAG = "spdx license identifier"
 #: Labels of identifiers by how they begin; others are their own label.
-FAMILIES = {"mit": "mit", "apache": "apache", "gpl": "gpl", "lgpl": "gpl", "agpl": "gpl", "bsd": "bsd", "mpl": "mpl", "epl": "epl", "cc": "cc", "bsl": "bsl"}
-PERMISSIVE = frozenset({"mit", "apache", "bsd", "bsl", "public-domain"})
+FAMILIES = {"mit": "mit", "apache": "apache", "gpl": "gpl", "lgpl": "gpl", "agpl": "gpl", "bsd": "bsd", "mpl": "mpl", "epl": "epl", "cc": "cc", "cc0": "public-domain", "bsl": "bsl"}
+PERMISSIVE = frozenset({"mit", "apache", "bsd", "bsl", "isc", "public-domain"})
+#: Identifiers without a digit, hyphen or second capital, which look like plain words.
+PLAIN_IDENTIFIERS = frozenset(
+    "abstyles afmparse aladdin baekmuk bahyph barr beerware borceux caldera crossword cube curl diffmark dotseqn dvipdfm entessa eurosym fair giftware "
+    "glide glulxe gnuplot imatix intel isc json latex2e leptonica libpng libtiff makeindex mit motosoto multics mup naumen ncsa newsletr nokia noweb ntp "
+    "openssl plexus postgresql psfrag psutils qhull rdisc ruby saxpath sendmail sleepycat spencer tcl unlicense upl vim vostrom wsuipa xerox xinetd xnet xpp xskat zed zlib".split()
+)
 
 _TAGGED = re.compile(r"spdx[\W_]+license[\W_]+identifier[ \t]*:[ \t]*([^\r\n*/#]+)", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
@@ -39,7 +51,7 @@ _WORDS = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <
 
 
 def family(identifier: str) -> str:
-    name = identifier.lower().rstrip("+")
+    name = identifier.lower().rstrip("+.:-")
     return FAMILIES.get(re.split(r"[-.]", name)[0], name)
 
 
@@ -71,6 +83,29 @@ def postfix(expression: str) -> list[str]:
     return output + waiting[::-1]
 
 
+def _is_identifier(token: str) -> bool:
+    name = token.rstrip("+.:-")
+    return name.lower() in PLAIN_IDENTIFIERS or bool(re.search(r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]|[A-Za-z]-[A-Za-z]|[A-Z].*[A-Z]", name))
+
+
+def leading_expression(text: str) -> str:
+    """The longest valid expression that the text begins with; empty if there is none."""
+    end = seen = depth = 0
+    operand_next = True
+    for token in _TOKEN.finditer(text):
+        word = token[0].lower()
+        operand = word not in _BINDS and word not in "()"
+        if operand_next != (operand or word == "(") or operand and not _is_identifier(token[0]) or seen and text[seen : token.start()].strip():
+            break
+        depth += (word == "(") - (word == ")")
+        if depth < 0:
+            break
+        operand_next, seen = word == "(" or word in _BINDS, token.end()
+        if not operand_next and not depth:
+            end = seen
+    return text[:end]
+
+
 def evaluate(expression: str, allowed: frozenset[str] = PERMISSIVE) -> tuple[set[str], bool]:
     """The labels in an expression, and whether its terms can be met with allowed licences.
 
@@ -115,11 +150,8 @@ def scan(texts: pa.Array) -> dict[str, list]:
                 labels.add(label)
             if phrase in LICENSE_NAMES:
                 base.append((plain.count(" ", 0, end - len(phrase)) - 1, label))
-        for expression in _TAGGED.findall(text) if tagged else ():
-            try:
-                named, fine = evaluate(expression)
-            except ValueError:
-                continue
+        for expression in filter(None, map(leading_expression, _TAGGED.findall(text) if tagged else ())):
+            named, fine = evaluate(expression)
             labels |= named
             permitted = fine if permitted is None else permitted and fine
         starts = [at for at, _ in base]

@@ -149,6 +149,24 @@ def test_license_expressions_and_places(spark):
     assert (two.labels, two.permitted, two.base_labels) == ("bsd", True, "") and (three.n_words, three.first_word) == (0, None)
 
 
+def test_short_notices_and_tags_inside_other_text(spark):
+    texts = {
+        "Licensed under CC BY-NC 4.0.": ("cc", None),
+        "Photos are CC-BY-SA.": ("cc", None),
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": ("mit", None),
+        "Redistribution and use in source and binary forms, with or without\n * modification, are permitted": ("bsd", None),
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": ("isc", None),
+        "<!-- SPDX-License-Identifier: MIT -->": ("mit", True),
+        "SPDX-License-Identifier: (MIT OR GPL-2.0-only) and some notes (see below)": ("gpl,mit", True),
+        "SPDX-License-Identifier: GPL-3.0-or-later. This file is part of it": ("gpl", False),
+        "SPDX-License-Identifier: see below": ("", None),
+        "They went home by car, cc by mail": ("", None),
+    }
+    found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame([(k, t, None, "x") for k, t in enumerate(texts)], SCHEMA)).collect()}
+    assert [(found[k].labels, found[k].permitted) for k in range(len(texts))] == list(texts.values())
+    assert found[0].score > 0
+
+
 def test_shards_are_even_and_slots_gapless(docs):
     rows = shard_documents(docs, shards=4).collect()
     assert len(rows) == docs.count()
