@@ -3,7 +3,7 @@
 A text becomes a vector of hashed byte n-grams, weighted by TF-IDF and normalised. Each
 language has a few centroids, found by clustering its sample texts, so that one language
 may hold several kinds of text. The language of the centroid with the highest cosine wins.
-A text further from its centroid than any of the sample was, by a margin, is rejected.
+A text much further from its centroid than sample texts of its length usually are is rejected.
 
 Defined results for odd rows: a null text or one without a letter gets ``und``, score 0, and is
 rejected; ties go to the language that sorts first; repeated rows get the same answer;
@@ -12,6 +12,7 @@ an empty table gives an empty result.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,8 @@ from tallyspark.llm.words import slices
 UNDETERMINED = "und"
 TRIGRAM_DIMS = 4096
 DIMS = TRIGRAM_DIMS + 256
+#: Binary logarithms of the text lengths in bytes for which limits are learnt; those between are interpolated.
+_KNOTS = np.arange(4, 15, 2)
 
 #: Bytes that are not part of a word all count as a space; A-Z count as a-z.
 _FOLD = np.full(256, 0x20, dtype=np.uint32)
@@ -66,24 +69,31 @@ class LanguageModel:
     #: One row per centroid; ``owner`` is the index of its language.
     centroids: np.ndarray
     owner: np.ndarray
-    #: The lowest accepted cosine of each centroid.
+    #: The lowest accepted cosine of each centroid (row) by text length (column).
     reach: np.ndarray
 
+    def _limits(self, nearest: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        place = ((np.log2(np.maximum(n_bytes, 1)) - _KNOTS[0]) / 2).clip(0, len(_KNOTS) - 1)
+        below = place.astype(np.int64).clip(0, len(_KNOTS) - 2)
+        low, high = self.reach[nearest, below], self.reach[nearest, below + 1]
+        return low + (place - below) * (high - low)
+
     def identify(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """``lang_pred``, ``score`` (cosine with the nearest centroid) and ``accepted`` of each text."""
-        nearest, score = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
+        nearest, score, limit = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts)), np.zeros(len(texts))
         for first, data, at in slices(texts):
             cosines = normalised(term_frequencies(data, at) * self.idf) @ self.centroids.T
             best = cosines.argmax(axis=1)
             nearest[first : first + len(best)] = best
             score[first : first + len(best)] = cosines[np.arange(len(best)), best]
+            limit[first : first + len(best)] = self._limits(best, np.diff(at))
         written = np.fromiter((has_letter(t.as_py()) for t in texts), dtype=bool, count=len(texts))
         score = np.where(written, score.clip(0, 1), 0)
         names = np.array([*self.languages, UNDETERMINED], dtype=object)
         return {
             "lang_pred": names[np.where(written, self.owner[nearest], -1)],
             "score": score,
-            "accepted": written & (score >= self.reach[nearest]),
+            "accepted": written & (score >= limit),
         }
 
 
@@ -99,6 +109,27 @@ def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centroids
 
 
+def _lowest_usual(sizes: np.ndarray, cosines: np.ndarray, otherwise: np.ndarray, least: int) -> np.ndarray:
+    """The lowest cosine to accept at each knot, where at least ``least`` texts are of about that length.
+
+    It lies twice as far below the median as the lowest fiftieth begins, by ratio: poor texts of the language stay, and single
+    odd ones do not move it.
+    """
+    limits = otherwise.copy()
+    for k, knot in enumerate(_KNOTS):
+        near = cosines[np.abs(sizes - knot) <= 1]
+        if len(near) >= least:
+            low, middle = np.quantile(near, [0.02, 0.5]).clip(1e-6)
+            limits[k] = middle * (low / middle) ** 2
+    return limits
+
+
+def _filled(limits: np.ndarray) -> np.ndarray:
+    """Knots without a limit get one from their neighbours."""
+    known = ~np.isnan(limits)
+    return np.interp(_KNOTS, _KNOTS[known], limits[known]) if known.any() else limits
+
+
 def fit_languages(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -106,14 +137,13 @@ def fit_languages(
     lang_col: str = "lang",
     sample_texts: int = 2000,
     centroids_per_language: int = 4,
-    slack: float = 0.35,
 ) -> LanguageModel:
     """Learn the centroids from labelled rows.
 
     At most ``sample_texts`` whole texts are used, as many of each language, taken by a hash
     of their ids. Each is reduced to a vector of fixed size on the executors, so the
-    driver receives 17 kB a text. ``slack`` times the lowest cosine that a sample text has with
-    its centroid is the lowest accepted one.
+    driver receives 34 kB a text: one vector of the whole and one of a beginning of varying length, which
+    shows how near short texts come. Limits rest on the cosines of both with the centroid of the other texts.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     keys = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"))
@@ -130,30 +160,47 @@ def fit_languages(
             for first, data, at in slices(batch.column(1)):
                 rows = term_frequencies(data, at)
                 ids = batch.column(0).slice(first, len(rows))
-                yield pa.RecordBatch.from_arrays([ids, pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "vector"])
+                texts = [data[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+                heads = [t[: 16 << zlib.crc32(t.tobytes()) % 8] for t in texts]
+                head_at = np.concatenate([[0], np.cumsum([len(h) for h in heads])])
+                parts = term_frequencies(np.concatenate(heads), head_at)
+                columns = [pa.array([r.tobytes() for r in v], pa.binary()) for v in (rows, parts)] + [pa.array(np.diff(x).astype(np.int64)) for x in (at, head_at)]
+                yield pa.RecordBatch.from_arrays([ids, *columns], ["lang", "vector", "head", "n_bytes", "head_bytes"])
 
     # sample_texts rows at most, so they can go to every task
-    sample = texts.join(F.broadcast(chosen), "id").select("lang", "text").mapInArrow(vectors, "lang string, vector binary").collect()
-    sample = sorted((r.lang, bytes(r.vector)) for r in sample)
+    sample = texts.join(F.broadcast(chosen), "id").select("lang", "text").mapInArrow(vectors, "lang string, vector binary, head binary, n_bytes long, head_bytes long").collect()
+    sample = sorted((r.lang, bytes(r.vector), bytes(r.head), r.n_bytes, r.head_bytes) for r in sample)
     if not sample:
-        return LanguageModel([], np.ones(DIMS, np.float32), np.zeros((1, DIMS), np.float32), np.array([-1]), np.ones(1))
-    counts = np.stack([np.frombuffer(v, dtype=np.float32) for _, v in sample])
-    labels = np.array([lang for lang, _ in sample])
+        return LanguageModel([], np.ones(DIMS, np.float32), np.zeros((1, DIMS), np.float32), np.array([-1]), np.ones((1, len(_KNOTS))))
+    counts = np.stack([np.frombuffer(v, dtype=np.float32) for _, v, *_ in sample])
+    labels = np.array([lang for lang, *_ in sample])
     idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     weighted = normalised(counts * idf)
+    heads = normalised(np.stack([np.frombuffer(h, dtype=np.float32) for _, _, h, *_ in sample]) * idf)
+    sizes = np.log2(np.maximum([s[3:] for s in sample], 1))
     languages = sorted(set(labels))
-    centroids, owner, reach = [], [], []
+    centroids, owner, cosines, cluster = [], [], np.full((len(sample), 2), np.nan), np.zeros(len(sample), dtype=np.int64)
     for k, lang in enumerate(languages):
-        own = weighted[labels == lang]
-        found = _clusters(own, centroids_per_language)
-        cosines = own @ found.T
-        nearest = cosines.argmax(axis=1)
+        of_lang = np.flatnonzero(labels == lang)
+        found = _clusters(weighted[of_lang], centroids_per_language)
+        nearest = (weighted[of_lang] @ found.T).argmax(axis=1)
         for c, centroid in enumerate(found):
-            near = cosines[nearest == c, c]
+            members = of_lang[nearest == c]
+            cluster[members] = len(centroids)
             centroids.append(centroid)
             owner.append(k)
-            reach.append(slack * (near.min() if len(near) else cosines.max(axis=1).min()))
-    return LanguageModel(languages, idf, np.stack(centroids), np.array(owner), np.array(reach))
+            if len(members) > 1:
+                others = normalised(weighted[members].sum(axis=0) - weighted[members])
+                cosines[members] = np.stack([(v[members] * others).sum(axis=1) for v in (weighted, heads)], axis=1)
+    usable = ~np.isnan(cosines[:, 0])
+
+    def limits(rows: np.ndarray, otherwise: np.ndarray, least: int) -> np.ndarray:
+        return _lowest_usual(sizes[rows & usable].ravel(), cosines[rows & usable].ravel(), otherwise, least)
+
+    overall = np.nan_to_num(_filled(limits(usable, np.full(len(_KNOTS), np.nan), 1)))
+    by_language = [limits(labels == lang, overall, 10) for lang in languages]
+    reach = [limits(cluster == c, by_language[k], 100) for c, k in enumerate(owner)]
+    return LanguageModel(languages, idf, np.stack(centroids), np.array(owner), np.stack(reach))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

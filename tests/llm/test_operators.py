@@ -58,6 +58,20 @@ def test_languages_of_held_out_texts(spark):
     assert [(found[k].lang_pred, found[k].score, found[k].accepted) for k in (998, 999)] == [("und", 0, False)] * 2
 
 
+def test_texts_of_an_unknown_language_are_rejected(spark):
+    words = {
+        "en": "the of and to in that is was he for it with as his on be at by had not are but from or have an they which one you were all her she there would their",
+        "de": "der die und in den von zu das mit sich des auf ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach wird bei einer um am sind noch wie",
+        "pl": "nie to się w na i z że do jest jak o co tak za ale mnie po ma czy mi tylko być przez wszystko jego kiedy bardzo teraz może dlaczego gdzie jeszcze już który",
+    }
+    rows = [(k, " ".join(random.Random(k).choices(words[lang].split(), k=20 + k % 60)), lang, "x") for k, lang in enumerate(list(words) * 100)]
+    odd = (999, "qqq zzz 0 xxx", "en", "x")  # a wrongly labelled row, made up
+    table = spark.createDataFrame([*rows, odd], SCHEMA)
+    model = fit_languages(table.where("lang != 'pl' and (doc_id < 200 or doc_id = 999)"))
+    found = {r.doc_id: r.accepted for r in identify_languages(table, model).collect()}
+    assert all(found[k] == (lang != "pl") for k, _, lang, _ in rows)
+
+
 def test_quality_counts_equal_a_plain_count(docs):
     found = {r.doc_id: r for r in quality_report(docs).collect()}
     for row in docs.collect():
