@@ -1,99 +1,60 @@
-"""Shards of near-equal size that keep linked documents together, by balanced label propagation.
+"""Shards of near-equal size that keep equal texts together.
 
-Documents with one key (here: equal texts) are linked. Every round, a Spark join tells each document in
-which shard most of its linked neighbours are, and it moves there as long as that shard has room. Then
-documents move from full shards to emptier ones, those without links first, until sizes are even. The
-driver decides over sums per shard and bucket of ids only, a table of fixed size.
+All documents with one text form a group, and a group moves as a whole. Groups are dealt into many small cells by a
+hash of their text, and the cells go to the shards, largest first, each to the emptiest shard. Only a group that is too
+large for a shard is divided. The driver decides over the sums per cell only, a table of fixed size.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import heapq
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.session import new_run_dir, write_table
 
 BUCKETS = 4096
+CELLS = 65536
 
 
-def _bucket(turn: int) -> Column:
-    return F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(BUCKETS)).cast("int")
-
-
-def _loads(placed: DataFrame, shards: int) -> list[int]:
-    found = {r.shard: r.bytes for r in placed.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()}
-    return [found.get(k, 0) for k in range(shards)]
-
-
-def _follow_neighbours(placed: DataFrame, shards: int, slack: float, turn: int) -> DataFrame:
-    """Move linked documents to the shard that holds most of their neighbours, while it has room."""
-    loads = _loads(placed, shards)
-    room = [max(0, int(sum(loads) / shards * (1 + slack)) - load) for load in loads]
-    per_key = placed.where("links > 1").groupBy("key", "shard").agg(F.sum("size").alias("bytes"))
-    wish = per_key.groupBy("key").agg(F.max(F.struct("bytes", "shard"))["shard"].alias("wish"))
-    wanting = placed.join(wish, "key", "left").withColumn("bucket", _bucket(turn))
-    asked = wanting.where("wish != shard").groupBy("wish", "bucket").agg(F.sum("size").alias("bytes"))
-    upto, full = [0] * shards, set()
-    for row in sorted(asked.collect()):  # movers are let in by bucket until the room is used
-        if row.wish not in full and row.bytes <= room[row.wish]:
-            room[row.wish] -= row.bytes
-            upto[row.wish] = row.bucket + 1
-        else:
-            full.add(row.wish)
-    limits = F.array(*map(F.lit, upto))
-    moves = F.coalesce((F.col("wish") != F.col("shard")) & (F.col("bucket") < F.element_at(limits, F.col("wish") + 1)), F.lit(False))
-    return wanting.withColumn("shard", F.when(moves, F.col("wish")).otherwise(F.col("shard"))).select(placed.columns)
-
-
-def _even_out(placed: DataFrame, shards: int, turn: int) -> DataFrame:
-    """Move buckets of documents from shards above the mean to those below it, unlinked ones first."""
-    loads = _loads(placed, shards)
-    mean = sum(loads) / shards
-    cells = placed.groupBy("shard", F.col("links") > 1, _bucket(turn).alias("bucket")).agg(F.sum("size").alias("bytes")).collect()
-    moves = defaultdict(int)
-    for shard, linked, bucket, size in sorted(cells, key=lambda c: (c[1], -c[3], c[0], c[2])):
-        to = min(range(shards), key=loads.__getitem__)
-        if linked and loads[shard] <= 1.01 * mean:
-            continue  # a hundredth more is better than a divided group
-        # Only a move that leaves both shards closer to the mean
-        if loads[shard] - size >= mean - size / 2 and loads[to] + size <= mean + size / 2 and loads[shard] - loads[to] > size:
-            loads[shard] -= size
-            loads[to] += size
-            moves[shard, linked, bucket] = to
-    if not moves:
-        return placed
-    spark = placed.sparkSession
-    table = spark.createDataFrame([(*k, v) for k, v in moves.items()], "shard int, linked boolean, bucket int, to int")
-    keyed = placed.withColumn("linked", F.col("links") > 1).withColumn("bucket", _bucket(turn))
-    moved = keyed.join(F.broadcast(table), ["shard", "linked", "bucket"], "left")  # 2 * BUCKETS rows a shard at most
-    return moved.withColumn("shard", F.coalesce("to", "shard")).select(placed.columns)
+def _deal(cells: list[tuple[int, int]], shards: int) -> list[tuple[int, int]]:
+    """The shard of each cell, given as (bytes, cell)."""
+    loads, placed = [(0, shard) for shard in range(shards)], []
+    for size, cell in sorted(cells, reverse=True):
+        load, shard = loads[0]
+        heapq.heapreplace(loads, (load + size, shard))
+        placed.append((cell, shard))
+    return placed
 
 
 def shard_documents(
-    docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text", slack: float = 0.1, rounds: int = 4, out_root: str | None = None
+    docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text", slack: float = 0.1, out_root: str | None = None
 ) -> DataFrame:
-    """The shard of each document and its slot there; equal texts go together as far as sizes allow.
+    """The shard of each document and its slot there; equal texts go together.
 
-    The size of a document is the bytes of its text plus one; a null text has none. A group larger than a shard is
-    divided. Rows that repeat an id get slots of their own. An empty table gives an empty result.
+    The size of a document is the bytes of its text plus one; a null text has none. A group that exceeds the mean size of a
+    shard by more than ``slack`` is divided. Rows that repeat an id get slots of their own. An empty table gives an empty result.
     """
-    folder = new_run_dir(docs.sparkSession, "sharding", out_root)
+    spark = docs.sparkSession
+    folder = new_run_dir(spark, "sharding", out_root)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     nodes = docs.select(F.col(id_col).alias("id"), (F.length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("hash"))
-    nodes = write_table(nodes, f"{folder}/nodes").withColumn("key", F.struct("hash", "text_crc32", "size")).drop("hash")
-    links = nodes.groupBy("key").agg(F.count(F.lit(1)).alias("links"))
-    placed = nodes.join(links, "key").withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    placed = write_table(placed, f"{folder}/0")
-    for turn in range(1, 2 * rounds + 1):
-        step = _follow_neighbours(placed, shards, slack, turn) if turn <= rounds else _even_out(placed, shards, turn)
-        placed = write_table(step, f"{folder}/{turn}")
-    cell = placed.withColumn("bucket", _bucket(0))
-    counts = cell.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("rows"))
+    nodes = write_table(nodes, f"{folder}/nodes")
+    key = ["hash", "text_crc32", "size"]
+    room = (nodes.agg(F.sum("size")).first()[0] or 0) / shards * (1 + slack)
+    groups = nodes.groupBy(key).agg((F.count(F.lit(1)) * F.col("size")).alias("bytes"))
+    large = groups.where(F.col("bytes") > room).select(*key, F.lit(True).alias("divided"))  # fewer than there are shards
+    unit = F.when(F.col("divided"), F.xxhash64("id", "hash")).otherwise(F.xxhash64(*key))
+    celled = nodes.join(F.broadcast(large), key, "left").select("id", "size", "text_crc32", F.pmod(unit, F.lit(CELLS)).cast("int").alias("cell"))
+    celled = write_table(celled, f"{folder}/cells")
+    sums = [(r.bytes, r.cell) for r in celled.groupBy("cell").agg(F.sum("size").alias("bytes")).collect()]
+    placed = celled.join(F.broadcast(spark.createDataFrame(_deal(sums, shards), "cell int, shard int")), "cell")
+    bucketed = placed.withColumn("bucket", F.pmod(F.xxhash64("id", F.lit(0)), F.lit(BUCKETS)).cast("int"))
+    counts = bucketed.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("rows"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("shard", "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
     nth = F.row_number().over(Window.partitionBy("shard", "bucket").orderBy("id", "text_crc32"))
-    return cell.withColumn("nth", nth).join(F.broadcast(offsets), ["shard", "bucket"]).select(
+    return bucketed.withColumn("nth", nth).join(F.broadcast(offsets), ["shard", "bucket"]).select(
         F.col("id").alias(id_col), "size", "text_crc32", "shard", (F.col("offset") + F.col("nth") - 1).alias("slot")
     )

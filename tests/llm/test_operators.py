@@ -189,6 +189,17 @@ def test_shards_are_even_and_slots_gapless(docs):
         assert slots == list(range(len(slots)))
 
 
+def test_copies_share_a_shard_unless_they_exceed_it(spark):
+    texts = [prose(k, 20 + k % 40) for k in range(1400)]
+    texts += texts[:400] + ["same text " * 10] * 1500  # the last group is larger than a shard
+    rows = shard_documents(spark.createDataFrame([(k, t, None, "x") for k, t in enumerate(texts)], SCHEMA), shards=8).collect()
+    shard = {r.doc_id: r.shard for r in rows}
+    assert len(shard) == len(texts) and all(shard[k] == shard[1400 + k] for k in range(400))
+    assert len({shard[k] for k in range(1800, len(texts))}) > 1
+    loads = [sum(r.size for r in rows if r.shard == k) for k in range(8)]
+    assert max(loads) <= 1.01 * min(loads)
+
+
 def test_vector_groups_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     centres = draw.standard_normal((40, 16))
