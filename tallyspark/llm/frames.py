@@ -6,10 +6,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def group_key(column: Column) -> Column:
+    """The column as text that is never null and sorts null first, for grouping and joining."""
+    return F.coalesce(F.concat(F.lit("="), column.cast("string")), F.lit("-"))
+
+
 def per_text(df: DataFrame, id_col: str, text_col: str, columns: str, work: Callable[[pa.Array], dict]) -> DataFrame:
     """One row per row of ``df``: its id and what ``work`` returns for its text.
 

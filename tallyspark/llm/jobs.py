@@ -9,6 +9,7 @@ from tallyspark.llm.embedding_dedup import similar_vectors
 from tallyspark.llm.language_id import fit_languages, identify_languages
 from tallyspark.llm.language_model import score_texts
 from tallyspark.llm.licenses import scan_licenses
+from tallyspark.llm.mixing import mix_sources
 from tallyspark.llm.ngram_join import similar_groups
 from tallyspark.llm.packing import pack_documents
 from tallyspark.llm.pieces import encode_pieces
@@ -75,3 +76,8 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number, hash and score of the SentencePiece ids of every document."""
     encoded = encode_pieces(documents(spark, sf_dir))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), "score")
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources weigh 1, 2 and 3 in turn."""
+    return mix_sources(documents(spark, sf_dir))
