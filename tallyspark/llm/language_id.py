@@ -141,18 +141,20 @@ def fit_languages(
     """Learn the centroids from labelled rows.
 
     At most ``sample_texts`` whole texts are used, as many of each language, taken by a hash
-    of their ids. Each is reduced to a vector of fixed size on the executors, so the
-    driver receives 34 kB a text: one vector of the whole and one of a beginning of varying length, which
+    of their ids. If there are more languages than that, those with the most texts are learnt. Each text is reduced to a vector of fixed size on the
+    executors, so the driver receives at most 34 kB a text, mostly a few: one vector of the whole and one of a beginning of varying length, which
     shows how near short texts come. Limits rest on the cosines of both with the centroid of the other texts.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     keys = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"))
-    n_languages = keys.select("lang").distinct().count()
-    if n_languages > sample_texts:
-        raise ValueError(f"{n_languages} languages, but a sample of {sample_texts} texts")
-    each = sample_texts // max(n_languages, 1)
+    most_texts = keys.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(sample_texts).collect()
+    each = sample_texts // max(len(most_texts), 1)
+    # A few more than wanted pass by their hash alone, so that no task has to rank all texts of a language.
+    passed = [(r.lang, min(1.0, (each + 10 * each**0.5 + 20) / r.n)) for r in most_texts]
+    passed = docs.sparkSession.createDataFrame(passed, "lang string, share double")
+    near = keys.join(F.broadcast(passed), "lang").where(F.xxhash64("id") / 2.0**64 + 0.5 <= F.col("share"))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = keys.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= each).select("id", "lang").distinct()
+    chosen = near.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= each).select("id", "lang").distinct()
     texts = labelled.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def vectors(batches):
@@ -164,20 +166,23 @@ def fit_languages(
                 heads = [t[: 16 << zlib.crc32(t.tobytes()) % 8] for t in texts]
                 head_at = np.concatenate([[0], np.cumsum([len(h) for h in heads])])
                 parts = term_frequencies(np.concatenate(heads), head_at)
-                columns = [pa.array([r.tobytes() for r in v], pa.binary()) for v in (rows, parts)] + [pa.array(np.diff(x).astype(np.int64)) for x in (at, head_at)]
+                columns = [pa.array([zlib.compress(r.tobytes(), 1) for r in v], pa.binary()) for v in (rows, parts)] + [pa.array(np.diff(x).astype(np.int64)) for x in (at, head_at)]
                 yield pa.RecordBatch.from_arrays([ids, *columns], ["lang", "vector", "head", "n_bytes", "head_bytes"])
 
     # sample_texts rows at most, so they can go to every task
     sample = texts.join(F.broadcast(chosen), "id").select("lang", "text").mapInArrow(vectors, "lang string, vector binary, head binary, n_bytes long, head_bytes long").collect()
-    sample = sorted((r.lang, bytes(r.vector), bytes(r.head), r.n_bytes, r.head_bytes) for r in sample)
     if not sample:
         return LanguageModel([], np.ones(DIMS, np.float32), np.zeros((1, DIMS), np.float32), np.array([-1]), np.ones((1, len(_KNOTS))))
-    counts = np.stack([np.frombuffer(v, dtype=np.float32) for _, v, *_ in sample])
-    labels = np.array([lang for lang, *_ in sample])
-    idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    weighted = normalised(counts * idf)
-    heads = normalised(np.stack([np.frombuffer(h, dtype=np.float32) for _, _, h, *_ in sample]) * idf)
-    sizes = np.log2(np.maximum([s[3:] for s in sample], 1))
+    sample.sort(key=lambda r: (r.lang, r.n_bytes, r.vector, r.head))
+    weighted, heads = (np.empty((len(sample), DIMS), dtype=np.float32) for _ in range(2))
+    for k, r in enumerate(sample):
+        weighted[k], heads[k] = (np.frombuffer(zlib.decompress(v), dtype=np.float32) for v in (r.vector, r.head))
+    labels = np.array([r.lang for r in sample])
+    sizes = np.log2(np.maximum([(r.n_bytes, r.head_bytes) for r in sample], 1))
+    idf = (np.log((1 + len(sample)) / (1 + np.count_nonzero(weighted, axis=0))) + 1).astype(np.float32)
+    for vectors_of_all in (weighted, heads):  # in place: these are the largest arrays here
+        vectors_of_all *= idf
+        vectors_of_all /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors_of_all, vectors_of_all)), 1e-30)[:, None]
     languages = sorted(set(labels))
     centroids, owner, cosines, cluster = [], [], np.full((len(sample), 2), np.nan), np.zeros(len(sample), dtype=np.int64)
     for k, lang in enumerate(languages):
