@@ -265,13 +265,16 @@ class NgramJoin:
 
         group = connected_components(near, self.folder)
         placed = shared.drop("lead").join(group.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
-        mixed = placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
+        # Shingles that stand in exactly the same sets bring the same pairs; the first of them stands before the others in each set.
+        sets_of = [F.sum(F.xxhash64(F.lit(k), "id", "n").cast("decimal(20,0)")).alias(f"sets{k}") for k in range(2)]
+        mixed = placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), *sets_of).where("low < high")
+        mixed = mixed.groupBy("sets0", "sets1").agg(F.min("shingle").alias("shingle")).select("shingle")
         placed = write_table(placed.join(mixed, "shingle").join(bits, "id"), f"{self.folder}/apart")
         other = placed.select("shingle", F.col("id").alias("other"), F.col("n").alias("m"), F.col("at").alias("at2"), F.col("parities").alias("parities2"), F.col("group").alias("group2"))
         apart = placed.join(other, "shingle").where((F.col("group") < F.col("group2")) & self.placed_alike() & self.differ_little())
         rest = self.linked(apart.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), signed, "rest")
 
-        links = near.union(rest).union(copies)
+        links = group.union(rest).union(copies)  # the groups found so far stand for their links
         found = connected_components(links, self.folder).toDF("id", "component_id")
         return signed.select("id", F.col("n").alias("n_shingles")).join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
 
