@@ -1,138 +1,50 @@
 """Running sums per key that stay balanced when one key holds a large share of rows.
 
 ``Window.partitionBy(key).orderBy(...)`` puts every row of a key in one task, so a
-key holding a third of the data becomes one enormous sort.  Here the rows are
-range-partitioned on ``(key, order)`` instead, which cuts a hot key into
-consecutive slices across tasks, and each partition is sorted in place:
-
-1. one pass over the sorted partitions reports, per partition, the totals of only
-   its first and last key (at most two rows per partition);
-2. the Spark driver turns those rows, bounded by the partition count, into the offset that
-   every slice of a key spanning several partitions starts from;
-3. a second pass computes running sums inside each partition and adds the offsets.
-
-Steps 1 and 3 are Arrow-batched ``mapInPandas`` passes over the same sorted
-partitions: no built-in operator computes a per-key running sum without first
-shuffling each key into one task.  The sorted partitions are checkpointed to the
-shared checkpoint folder between the passes, so both passes see identical
-partitions.
+key holding a third of the data becomes one enormous sort.  Here rows are
+range-partitioned on ``(key, order)`` first, which cuts a hot key into consecutive
+slices.  Sums run within each slice, a window group of its own, and start from the
+total of the key's earlier slices.  Only keys that cross a partition border have such
+totals, at most two per partition, so that table is small and goes to every task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyspark.session import cut_lineage
 
-_PID = "_running_pid"
-
-
-# The two task-side functions are closures built per call: cloudpickle ships them by
-# value, so executors need pandas but not this package.
-
-
-def _boundary_totals(key: str, values: list[str]):
-    """Per partition: totals of its first key and of its last key."""
-    pid_col = _PID
-
-    def run(batches):
-        import pandas as pd
-
-        def norm(k):
-            return None if k is None or (isinstance(k, float) and pd.isna(k)) else k
-
-        pid = None
-        first_key = last_key = None
-        first = last = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pid = int(pdf[pid_col].iloc[0])
-            keys = [norm(k) for k in pdf[key].tolist()]
-            cols = [pdf[v].tolist() for v in values]
-            for i, k in enumerate(keys):
-                row = [c[i] for c in cols]
-                if first is None:
-                    first_key, first, last_key, last = k, list(row), k, list(row)
-                elif k == last_key:
-                    last = [a + b for a, b in zip(last, row)]
-                    if k == first_key:
-                        first = [a + b for a, b in zip(first, row)]
-                else:
-                    last_key, last = k, list(row)
-        if first is None:
-            return
-        out = [(pid, first_key, *first, "first")]
-        if last_key != first_key:
-            out.append((pid, last_key, *last, "last"))
-        yield pd.DataFrame(out, columns=[pid_col, key, *values, "_side"])
-
-    return run
-
-
-def _running(key: str, values: list[str], outs: list[str], offsets: dict):
-    """Inclusive running sums inside each sorted partition, started from the offsets."""
-    pid_col = _PID
-
-    def run(batches):
-        import pandas as pd
-
-        def norm(k):
-            return None if k is None or (isinstance(k, float) and pd.isna(k)) else k
+# A key with at most this many rows is summed by one window task.
+WINDOW_ROWS_PER_KEY = 1_000_000
 
-        carry_key, carry = object(), None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pid = int(pdf[pid_col].iloc[0])
-            keys = [norm(k) for k in pdf[key].tolist()]
-            cols = [pdf[v].tolist() for v in values]
-            result = [[] for _ in values]
-            for i, k in enumerate(keys):
-                if carry is None or k != carry_key:
-                    carry_key = k
-                    base = offsets.get((pid, k))
-                    carry = list(base) if base is not None else None
-                row = [c[i] for c in cols]
-                carry = row if carry is None else [a + b for a, b in zip(carry, row)]
-                for j in range(len(values)):
-                    result[j].append(carry[j])
-            yield pdf.drop(columns=[pid_col]).assign(**{o: r for o, r in zip(outs, result)})
 
-    return run
+def has_hot_key(df: DataFrame, key: str) -> bool:
+    """True when some key has more rows than one window task should sort."""
+    return not df.groupBy(key).count().where(F.col("count") > WINDOW_ROWS_PER_KEY).isEmpty()
 
 
-def running_sums(df: DataFrame, key: str, order: list[str], values: list[str], prefix: str = "run_") -> DataFrame:
+def running_sums(df: DataFrame, key: str, order: list[str], values: list[str], prefix: str = "run_",
+                 split: bool = True) -> DataFrame:
     """Add ``prefix + v``: the inclusive running sum of each non-NULL numeric ``v`` per
-    ``key`` in ``order`` (which must be total within a key).  NULL keys form one group."""
-    sort = [F.col(key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]]
-    ranged = cut_lineage(
-        df.repartitionByRange(*sort).sortWithinPartitions(*sort).withColumn(_PID, F.spark_partition_id())
-    )
-    value_fields = [df.schema[v] for v in values]
-    summary_schema = StructType(
-        [StructField(_PID, ranged.schema[_PID].dataType), df.schema[key]]
-        + [StructField(f.name, f.dataType) for f in value_fields]
-        + [StructField("_side", StringType())]
-    )
-    rows = ranged.select(_PID, key, *values).mapInPandas(_boundary_totals(key, values), summary_schema).collect()
-    per_key: dict = {}
-    for r in sorted(rows, key=lambda r: (r[_PID], 0 if r["_side"] == "first" else 1)):
-        per_key.setdefault(r[key], []).append((r[_PID], [r[v] for v in values]))
-    offsets = {}
-    for k, parts in per_key.items():
-        acc = None
-        for pid, totals in parts:
-            if acc is None:
-                acc = list(totals)
-            else:
-                offsets[(pid, k)] = list(acc)
-                acc = [a + b for a, b in zip(acc, totals)]
-    outs = [prefix + v for v in values]
-    out_schema = StructType(
-        [f for f in ranged.schema.fields if f.name != _PID]
-        + [StructField(prefix + f.name, f.dataType) for f in value_fields]
-    )
-    return ranged.mapInPandas(_running(key, values, outs, offsets), out_schema)
+    ``key`` in ``order`` (which must be total within a key).  NULL keys form one group.
+    Without ``split`` each key is one window group, which suits keys of bounded size."""
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    to_here = (Window.unboundedPreceding, 0)
+    if not split:
+        w = Window.partitionBy(key).orderBy(*sort).rowsBetween(*to_here)
+        return df.select("*", *[F.sum(v).over(w).alias(prefix + v) for v in values])
+    ranged = df.repartitionByRange(F.col(key).asc_nulls_first(), *sort).withColumn("_slice", F.spark_partition_id())
+    ranged = cut_lineage(ranged)  # both uses must see the same slices
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(key, "_slice").agg(*[F.sum(v).alias(f"_total_{v}") for v in values])
+    starts = totals.select(F.col(key).alias("_key"), F.col("_slice").alias("_at"),
+                           *[F.sum(f"_total_{v}").over(earlier).alias(f"_start_{v}") for v in values])
+    starts = starts.where(F.coalesce(*[F.col(f"_start_{v}") for v in values]).isNotNull())
+    within = Window.partitionBy(key, "_slice").orderBy(*sort).rowsBetween(*to_here)
+    summed = ranged.select("*", *[F.sum(v).over(within).alias(f"_sum_{v}") for v in values])
+    joined = summed.join(F.broadcast(starts), F.col(key).eqNullSafe(F.col("_key")) & (F.col("_slice") == F.col("_at")), "left")
+    types = {v: df.schema[v].dataType for v in values}
+    return joined.select(*df.columns, *[
+        (F.col(f"_sum_{v}") + F.coalesce(F.col(f"_start_{v}"), F.lit(0))).cast(types[v]).alias(prefix + v) for v in values
+    ])

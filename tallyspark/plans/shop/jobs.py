@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.jsonvalue import to_json_text
-from tallyspark.plans.shop import catalog, exports, ledger, orders, quality, settlement
+from tallyspark.plans.shop import catalog, exports, ledger, orders, quality, replay, settlement
 from tallyspark.operators.sizing import bounded_broadcast
 from tallyspark.schemas import SHOP_TABLES, schema_of
 from tallyspark.session import new_run_dir, write_table
@@ -439,6 +439,20 @@ def settle_orders(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, ou
     return decisions
 
 
+def replay_shop_events(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Replay pending top-ups, deliveries and cart payments in time order; write the shop's new tables; return the decisions."""
+    t, offers, requests = _settlement_inputs(spark, root)
+    recharges, deliveries = load_table(spark, root, "recharge_transactions"), load_table(spark, root, "deliveries")
+    out = new_run_dir(spark, "replay_shop_events", out_root)
+    stock = write_table(replay.listed_stock(offers), f"{out}/stock_before")
+    topups = ledger.applicable_recharges(recharges, t["accounts"])
+    decisions = write_table(replay.replay(requests, t["order_lists"], t["accounts"], stock, topups, deliveries), f"{out}/decisions")
+    effects = replay.replay_effects(decisions, requests, t["order_lists"], t["accounts"], stock, recharges, deliveries, t["shop_orders"])
+    for name, df in effects.items():
+        write_table(df, f"{out}/{name}")
+    return decisions
+
+
 # --------------------------------------------------------------------------- integrity
 
 

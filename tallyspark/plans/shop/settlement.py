@@ -1,33 +1,17 @@
 """Paying a batch of carts all-or-nothing, with the result of a one-by-one replay.
 
 Orders compete for two kinds of resource: their client's balance and the stock of
-each offer they need.  Paying them one at a time in ``(date_created, id)`` order is
-inherently serial, and a single running sum is wrong because a rejected order
-consumes nothing.  The job decides orders in rounds instead, each a pair of running
-sums per resource over the still-open orders (split across tasks for a hot client
-or offer, see ``operators.running``):
-
-* an undecided order is **accepted** when it fits every resource even if all
-  earlier accepted *and* undecided orders were paid;
-* it is **rejected** when it exceeds some resource counting only earlier accepted
-  orders.
-
-Both tests are exact, and the earliest undecided order is always decided, so the
-loop ends; in practice it takes a handful of rounds.  State is checkpointed to the
-shared checkpoint folder after each round, so lineage never grows with the number
-of rounds and a lost executor recomputes one round at most.
+each offer they need.  This module turns orders into demands on these resources and
+decisions into new tables; ``operators.allocation`` decides who is served.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.operators.running import running_sums
+from tallyspark.operators.allocation import serve_in_turn
 from tallyspark.schemas import ORDER_CART, ORDER_PAID, TX_COMPLETED
-from tallyspark.session import cut_lineage
-
-UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
 
 
 def cart_requests(shop_orders: DataFrame, order_lists: DataFrame) -> DataFrame:
@@ -94,60 +78,15 @@ def order_demands(requests: DataFrame, order_lists: DataFrame, accounts: DataFra
     return orders.drop("client_id", "balance"), client_demand.unionByName(offer_demand)
 
 
-# A resource with at most this many demand rows is summed by one window task; above it,
-# the running sums are split across tasks.
-WINDOW_ROWS_PER_RESOURCE = 1_000_000
-
-
-def _window_sums(demands: DataFrame) -> DataFrame:
-    w = Window.partitionBy("res").orderBy("date_created", "order_id").rowsBetween(Window.unboundedPreceding, 0)
-    return demands.withColumn("run_amt", F.sum("amt").over(w))
-
-
-def _decide(demands: DataFrame, split: bool) -> DataFrame:
-    """Orders that this round decides, as ``order_id, accepted``.
-
-    ``demands`` are those of open orders, ``cap`` is what accepted orders have left of each resource. An
-    order is accepted if it fits even when all earlier open ones are, and rejected if it does not fit
-    even alone.  The earliest open order is always decided.
-    """
-    summed = running_sums(demands, "res", ["date_created", "order_id"], ["amt"]) if split else _window_sums(demands)
-    return summed.groupBy("order_id").agg(
-        F.bool_and(F.col("run_amt") <= F.col("cap")).alias("accepted"),
-        F.bool_or(F.col("amt") > F.col("cap")).alias("_fails"),
-    ).filter("accepted or _fails").select("order_id", "accepted")
-
-
-def _still_open(demands: DataFrame, decided: DataFrame) -> DataFrame:
-    """The demands of orders still open, with what the accepted ones took off their resources."""
-    taken = demands.join(decided.filter("accepted"), "order_id", "left_semi").groupBy("res").agg(F.sum("amt").alias("_taken"))
-    left = (F.col("cap") - F.coalesce("_taken", F.lit(0))).cast(demands.schema["cap"].dataType)
-    return demands.join(decided, "order_id", "left_anti").join(taken, "res", "left").withColumn("cap", left).select(demands.columns)
-
-
 def settle(requests: DataFrame, order_lists: DataFrame, accounts: DataFrame, offers: DataFrame,
            split: bool | None = None) -> DataFrame:
     """Decide every request: ``order_id, paid, total``; equals paying them one by one.
 
-    ``split`` chooses the running sums: by default they are split across tasks only when
-    some resource has more than ``WINDOW_ROWS_PER_RESOURCE`` demand rows (one aggregate
-    over the demands decides it).
+    ``split`` is passed on to ``serve_in_turn``.
     """
     orders, demands = order_demands(requests, order_lists, accounts, offers)
-    demands = cut_lineage(demands)
-    if split is None:
-        biggest = demands.groupBy("res").count().agg(F.max("count")).first()[0]
-        split = (biggest or 0) > WINDOW_ROWS_PER_RESOURCE
-    demands = cut_lineage(demands.join(orders.filter("valid"), "order_id", "left_semi"))
-    accepted = None
-    while not demands.isEmpty():  # every round decides at least the earliest open order
-        decided = cut_lineage(_decide(demands, split))
-        found = decided.filter("accepted").select("order_id")
-        accepted = found if accepted is None else cut_lineage(accepted.union(found))
-        demands = cut_lineage(_still_open(demands, decided))
-    if accepted is None:
-        return orders.select("order_id", F.lit(False).alias("paid"), "total")
-    return orders.join(accepted.withColumn("paid", F.lit(True)), "order_id", "left").select(
+    served = serve_in_turn(demands.join(orders.filter("valid"), "order_id", "left_semi"), split)
+    return orders.join(served.withColumn("paid", F.lit(True)), "order_id", "left").select(
         "order_id", F.coalesce("paid", F.lit(False)).alias("paid"), "total"
     )
 
@@ -191,6 +130,13 @@ def settlement_effects(decisions: DataFrame, requests: DataFrame, order_lists: D
     return {"accounts": new_accounts, "offer_stock": new_stock, "shop_orders": new_orders, "payments": payments}
 
 
+def exact_totals(requests: DataFrame, order_lists: DataFrame) -> DataFrame:
+    """``order_id, total`` of every request; ``total`` is NULL if any line has a NULL count or price."""
+    known = F.bool_and(F.col("count").isNotNull() & F.col("actual_unit_price").isNotNull())
+    return order_lists.join(requests.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(
+        F.when(known, F.sum(F.col("count") * F.col("actual_unit_price"))).cast("decimal(31,2)").alias("total"))
+
+
 def check_orders(requests: DataFrame, order_lists: DataFrame, accounts: DataFrame, offers: DataFrame) -> DataFrame:
     """Judge every request alone against the starting balances and stock.
 

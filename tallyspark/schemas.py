@@ -47,6 +47,11 @@ TABLE_DDL: dict[str, str] = {
         "id string, client_id string, sum decimal(10,2), status int, date_created timestamp, "
         "date_accepted timestamp"
     ),
+    "order_transactions": (
+        "id string, order_id string, sum decimal(10,2), status int, date_created timestamp, "
+        "date_accepted timestamp, date_canceled timestamp"
+    ),
+    "deliveries": "id string, offer_id string, quantity int, delivered_at timestamp",
 }
 
 TELECOM_TABLES = ("cdr", "oper_ip", "site", "operators", "rates", "dest_code", "countries")

@@ -13,4 +13,6 @@ UNION ALL SELECT 'accounts', count(*) FROM accounts
 UNION ALL SELECT 'shop_orders', count(*) FROM shop_orders
 UNION ALL SELECT 'order_lists', count(*) FROM order_lists
 UNION ALL SELECT 'recharge_transactions', count(*) FROM recharge_transactions
+UNION ALL SELECT 'order_transactions', count(*) FROM order_transactions
+UNION ALL SELECT 'deliveries', count(*) FROM deliveries
 """
