@@ -92,6 +92,12 @@ def offers_table(win: DataFrame) -> DataFrame:
     )
 
 
+def listed_offers(offers: DataFrame, *columns: str) -> DataFrame:
+    """``id`` and ``columns``, one row per offer; if several products list an offer, the lowest product id counts."""
+    listed = F.min(F.struct("product_id", *columns)).alias("listed")
+    return offers.where("id is not null").groupBy("id").agg(listed).select("id", *[F.col(f"listed.{c}") for c in columns])
+
+
 def _path_elements(win: DataFrame) -> DataFrame:
     """``id, name, parent_id, exported_at`` of every category in every path."""
     return win.select(

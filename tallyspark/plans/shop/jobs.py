@@ -360,6 +360,19 @@ def payments_total(spark: SparkSession, root: str, date_from=None, date_to=None,
     return orders.payments_total(t["shop_orders"], t["order_lists"], date_from, date_to, status)
 
 
+def reconcile_order_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that are unpaid, paid twice or paid another sum than their total, and payments without an order."""
+    t = _tables(spark, root, ["shop_orders", "order_lists", "order_transactions"])
+    return orders.reconcile_order_payments(t["shop_orders"], t["order_lists"], t["order_transactions"])
+
+
+def cart_reminders(spark: SparkSession, root: str, created_before=None) -> DataFrame:
+    """Abandoned carts that could be bought now, for a mailing to their clients."""
+    t = _tables(spark, root, ["shop_orders", "order_lists", "accounts"])
+    offers = catalog.listed_offers(catalog.offers_table(_win(spark, root)), "price", "available_count")
+    return orders.cart_reminders(t["shop_orders"], t["order_lists"], t["accounts"], offers, created_before)
+
+
 def recompute_balances(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write accounts whose balances are the sums of all their top-ups."""
     t = _tables(spark, root, ["accounts", "recharge_transactions"])
@@ -444,7 +457,7 @@ def replay_shop_events(spark: SparkSession, root: str, out_root: str | None = No
     t, offers, requests = _settlement_inputs(spark, root)
     recharges, deliveries = load_table(spark, root, "recharge_transactions"), load_table(spark, root, "deliveries")
     out = new_run_dir(spark, "replay_shop_events", out_root)
-    stock = write_table(replay.listed_stock(offers), f"{out}/stock_before")
+    stock = write_table(catalog.listed_offers(offers, "available_count"), f"{out}/stock_before")
     topups = ledger.applicable_recharges(recharges, t["accounts"])
     decisions = write_table(replay.replay(requests, t["order_lists"], t["accounts"], stock, topups, deliveries), f"{out}/decisions")
     effects = replay.replay_effects(decisions, requests, t["order_lists"], t["accounts"], stock, recharges, deliveries, t["shop_orders"])

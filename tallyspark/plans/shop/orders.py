@@ -139,6 +139,45 @@ def payments_total(shop_orders, order_lists, date_from=None, date_to=None, statu
     return p.agg(F.sum("sum").cast("decimal(38,2)").alias("total"))
 
 
+def reconcile_order_payments(shop_orders: DataFrame, order_lists: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose completed payments differ from what they should have brought in.
+
+    ``order_id, status, due, received, difference, payments``.  Only paid orders owe anything: the exact total of their lines.  Payments that
+    name no known order form a group for each id they name, and one for none, with nothing due.  So the differences of all
+    rows add up to the money received minus the money due.  Both ledgers are summed before they meet in one join.
+    """
+    received = payments.where(F.col("status") == TX_COMPLETED).groupBy(F.col("order_id").alias("_paid_id")).agg(
+        F.coalesce(F.sum("sum"), F.lit(0)).cast("decimal(20,2)").alias("_received"), F.count(F.lit(1)).alias("_payments"))
+    owed = order_lists.where("order_id is not null").groupBy(F.col("order_id").alias("_owed_id")).agg(
+        F.sum(F.col("count") * F.col("actual_unit_price")).alias("_owed"))
+    orders = shop_orders.select("id", "status").join(owed, F.col("id") == F.col("_owed_id"), "left")
+    due = F.when(F.col("status") == ORDER_PAID, F.coalesce("_owed", F.lit(0))).otherwise(0)
+    both = orders.join(received, F.col("id") == F.col("_paid_id"), "full").select(
+        F.coalesce("id", "_paid_id").alias("order_id"), "status", due.cast("decimal(31,2)").alias("due"),
+        F.coalesce("_received", F.lit(0)).cast("decimal(20,2)").alias("received"), F.coalesce("_payments", F.lit(0)).cast("long").alias("payments"))
+    return both.where("received <> due").select(
+        "order_id", "status", "due", "received", (F.col("received") - F.col("due")).cast("decimal(38,2)").alias("difference"), "payments")
+
+
+def cart_reminders(shop_orders: DataFrame, order_lists: DataFrame, accounts: DataFrame, offers: DataFrame, created_before=None) -> DataFrame:
+    """Carts of known clients of which something could be bought now, with its value at today's prices.
+
+    ``offers`` has one row per offer (``id, price, available_count``).  Each line is judged alone: its count must be positive and in stock.
+    """
+    carts = shop_orders.where(F.col("status") == ORDER_CART)
+    if created_before is not None:
+        carts = carts.where(F.col("date_created") < F.lit(created_before).cast("timestamp"))
+    clients = accounts.dropDuplicates(["id"]).select(F.col("id").alias("client_id"), F.col("name").alias("client_name"))
+    carts = carts.join(clients, "client_id").select(F.col("id").alias("order_id"), "client_id", "client_name", "date_created")
+    stock = offers.select(F.col("id").alias("product_offer_id"), "price", "available_count")
+    lines = order_lists.join(carts.select("order_id"), "order_id", "left_semi").join(stock, "product_offer_id", "left")
+    buyable = F.coalesce((F.col("count") > 0) & (F.col("price") >= 0) & (F.col("available_count") >= F.col("count")), F.lit(False))
+    value = F.sum(F.when(buyable, F.col("count") * F.col("price"))).cast("decimal(31,2)")
+    per_cart = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"), F.count_if(buyable).alias("buyable_lines"), value.alias("total_now"))
+    return carts.join(per_cart.where("buyable_lines > 0"), "order_id").select(
+        "order_id", "client_id", "client_name", "date_created", "lines", "buyable_lines", "total_now")
+
+
 # --------------------------------------------------------------------------- top-ups
 
 

@@ -81,6 +81,46 @@ WITH {PAYMENTS_CTE},
 SELECT date_created, status, sum FROM payments WHERE order_id = (SELECT order_id FROM chosen_order)
 """
 
+PAYMENTS_THAT_DIFFER_FROM_DUE_SQL = """
+WITH got AS (
+    SELECT order_id, coalesce(sum(sum), 0) AS received, count(*) AS payments
+    FROM order_transactions WHERE status = 5 GROUP BY order_id
+),
+want AS (
+    SELECT o.id, o.status, CASE WHEN o.status = 2 THEN coalesce((
+        SELECT sum(l.count * l.actual_unit_price) FROM order_lists l WHERE l.order_id = o.id), 0) ELSE 0 END AS due
+    FROM shop_orders o
+)
+SELECT coalesce(w.id, g.order_id) AS order_id, w.status, CAST(coalesce(w.due, 0) AS DECIMAL(31, 2)) AS due,
+       CAST(coalesce(g.received, 0) AS DECIMAL(20, 2)) AS received,
+       CAST(coalesce(g.received, 0) - coalesce(w.due, 0) AS DECIMAL(38, 2)) AS difference,
+       CAST(coalesce(g.payments, 0) AS BIGINT) AS payments
+FROM want w FULL JOIN got g ON g.order_id = w.id
+WHERE coalesce(g.received, 0) <> coalesce(w.due, 0)
+"""
+
+BUYABLE_CARTS_SQL = f"""
+WITH {WINNING_ROWS_CTE},
+stock AS (
+    SELECT id, first(price ORDER BY product_id) AS price, first(available_count ORDER BY product_id) AS available_count
+    FROM (SELECT product_id, o.id AS id, o.price AS price, o.available_count AS available_count
+          FROM (SELECT product_id, unnest(offers) AS o FROM win))
+    WHERE id IS NOT NULL GROUP BY id
+),
+lines AS (
+    SELECT l.order_id, l.count * s.price AS value,
+           coalesce(l.count > 0 AND s.price >= 0 AND s.available_count >= l.count, false) AS buyable
+    FROM order_lists l LEFT JOIN stock s ON s.id = l.product_offer_id
+)
+SELECT c.id AS order_id, c.client_id, a.name AS client_name, c.date_created, count(*) AS lines,
+       count(*) FILTER (buyable) AS buyable_lines, CAST(sum(value) FILTER (buyable) AS DECIMAL(31, 2)) AS total_now
+FROM shop_orders c
+JOIN (SELECT DISTINCT * FROM accounts) a ON a.id = c.client_id
+JOIN lines l ON l.order_id = c.id
+WHERE c.status = 1
+GROUP BY ALL HAVING count(*) FILTER (buyable) > 0
+"""
+
 ALL_TOPUPS_SQL = """
 SELECT date_created, status, sum FROM recharge_transactions
 """

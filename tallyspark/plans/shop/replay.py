@@ -22,12 +22,6 @@ from tallyspark.session import cut_lineage
 _CREDIT, _REQUEST = 0, 1  # at one instant, credits come before payment requests
 
 
-def listed_stock(offers: DataFrame) -> DataFrame:
-    """``id, available_count``: one row per offer; of several products listing it, the lowest id counts."""
-    listed = F.min(F.struct("product_id", "available_count"))
-    return offers.where("id is not null").groupBy("id").agg(listed["available_count"].alias("available_count"))
-
-
 def received_goods(deliveries: DataFrame) -> DataFrame:
     """Deliveries that raise a stock: those of a positive quantity."""
     return deliveries.where("quantity > 0")

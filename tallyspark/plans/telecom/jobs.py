@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.prefix_join import longest_prefix_join as _lpj
 from tallyspark.operators.prefix_join import tariff_deck
+from tallyspark.operators.sizing import bounded_broadcast
 from tallyspark.plans.telecom import operators as ops
-from tallyspark.plans.telecom import rating, reports
+from tallyspark.plans.telecom import leakage, rating, reports
 from tallyspark.schemas import TELECOM_TABLES
 from tallyspark.session import new_run_dir, write_table
 from tallyspark.sources.tables import load_tables
@@ -258,7 +259,7 @@ def operator_groups(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 
 
 def _stored_legs(t: dict[str, DataFrame], leases: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """All termination legs, stored once, and the rated calls among them.
+    """All termination legs and the rated calls among them, each stored once.
 
     The country reports count every leg.  Rated calls name their operator, so legs of a site whose
     operator is unknown are not among them.
@@ -275,10 +276,10 @@ def _stored_legs(t: dict[str, DataFrame], leases: DataFrame, out: str) -> tuple[
         f"{out}/rated_legs",
     )
     names = t["operators"].select(F.col("id").alias("operator_id"), "opername")
-    rated = legs.join(names, "operator_id").select(
+    rated = legs.join(bounded_broadcast(names), "operator_id").select(
         "cid", "dst_number_bill", "elapsed_time", "price", "cost", "bill_date", "opername", "operator_id"
     )
-    return legs, rated
+    return legs, write_table(rated, f"{out}/rated_calls")
 
 
 def termination_billing_run(spark: SparkSession, root: str, out_root: str | None = None,
@@ -304,6 +305,20 @@ def termination_billing_run(spark: SparkSession, root: str, out_root: str | None
     return rated
 
 
+def unrated_calls(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write and return every call record that termination rating drops, with the reason."""
+    t, leases = _termination_inputs(spark, root)
+    out = new_run_dir(spark, "unrated_calls", out_root)
+    found = leakage.unrated_calls(t["cdr"], leases, t["site"], t["operators"], t["rates"], t["dest_code"], out)
+    return write_table(found, f"{out}/unrated_calls")
+
+
+def resent_call_credits(spark: SparkSession, root: str) -> DataFrame:
+    """What each operator was charged too much because switches resend call records."""
+    t, leases = _termination_inputs(spark, root)
+    return leakage.resent_call_credits(t["cdr"], leases, t["site"], t["operators"], t["rates"], t["dest_code"])
+
+
 def register_report_views(spark: SparkSession, root: str, operator_id: int = DEFAULT_OPERATOR,
                           out_root: str | None = None) -> DataFrame:
     """Register the rated calls, the three country reports and the operator view as SQL views.

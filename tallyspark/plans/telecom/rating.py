@@ -91,15 +91,16 @@ def termination_legs(
     operators: DataFrame | None = None,
     max_len: int = TERMINATION_MAX_CODE,
     strategy: str = "auto",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Rated termination rows with the chosen tariff as struct ``tariff``.
+    """Rated termination rows with the chosen tariff as struct ``tariff`` and the ``keep`` columns of ``cdr``.
 
     One row per (call row, lease of ``dst_ip``) that finds a tariff: lease dates are
     not checked, so an IP leased over two periods rates its calls twice.  The tariff
     must be in force strictly inside its period at ``bill_date``.
     """
     legs = bounded_broadcast(_lease_plans(leases, site, "rate_t", operators, "t_"))
-    calls = cdr.select("cid", "dst_ip", "dst_number_bill", "elapsed_time", "bill_date")
+    calls = cdr.select("cid", "dst_ip", "dst_number_bill", "elapsed_time", "bill_date", *keep)
     j = calls.join(legs, F.col("dst_ip") == F.col("t_ip"))
     deck = tariff_deck(rates, dest_code)
     return longest_prefix_join(

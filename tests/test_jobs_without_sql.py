@@ -91,7 +91,7 @@ def test_billing_run_side_outputs_equal_their_reports_when_an_operator_is_missin
 
     rated = telecom.termination_billing_run(spark, folder, out)
     run = os.path.join(out, "tallyspark-runs", os.listdir(os.path.join(out, "tallyspark-runs"))[0])
-    assert rows_of(rated) == rows_of(telecom.rate_termination_calls(spark, folder))
+    assert rows_of(spark.read.parquet(f"{run}/rated_calls")) == rows_of(rated) == rows_of(telecom.rate_termination_calls(spark, folder))
     for stored, report in {
         "country_traffic": telecom.country_traffic_report,
         "country_call_count": telecom.country_call_count_report,

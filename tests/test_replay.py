@@ -131,5 +131,5 @@ def test_a_reseller_topped_up_between_payments(spark, split):
     tables += [spark.createDataFrame(rows, schema_of(n)) for rows, n in ((topups, "recharge_transactions"), (goods, "deliveries"))]
     want = serial_replay(*(x.collect() for x in tables))
     applied = ledger.applicable_recharges(tables[4], tables[2])
-    got = replay.replay(*tables[:3], replay.listed_stock(tables[3]), applied, tables[5], split=split)
+    got = replay.replay(*tables[:3], catalog.listed_offers(tables[3], "available_count"), applied, tables[5], split=split)
     assert {r.order_id: (r.paid, r.total, r.balance_after) for r in got.collect()} == {k: v for k, v in want.items() if k not in ("balances", "stock")}

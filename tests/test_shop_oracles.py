@@ -38,6 +38,8 @@ CASES = [
     ("all_payments", jobs.all_payments, osql.ALL_PAYMENTS_SQL),
     ("payments_total", jobs.payments_total, osql.PAYMENTS_GRAND_TOTAL_SQL),
     ("order_payments", jobs.order_payments, osql.BUSIEST_ORDER_PAYMENTS_SQL),
+    ("reconcile_order_payments", jobs.reconcile_order_payments, osql.PAYMENTS_THAT_DIFFER_FROM_DUE_SQL),
+    ("cart_reminders", jobs.cart_reminders, osql.BUYABLE_CARTS_SQL),
     ("all_recharges", jobs.all_recharges, osql.ALL_TOPUPS_SQL),
     ("recharges_total", jobs.recharges_total, osql.TOPUPS_GRAND_TOTAL_SQL),
     ("client_recharges", jobs.client_recharges, osql.BUSIEST_TOPUP_CLIENT_HISTORY_SQL),

@@ -6,9 +6,11 @@ import pytest
 
 from conftest import assert_same, duck, duck_rows, rows_of, sf_dir
 from tallyspark.plans.telecom import jobs
+from tallyspark.plans.telecom import leakage_sql as lsql
 from tallyspark.plans.telecom import operators_sql as osql
 from tallyspark.plans.telecom import rating_sql as rsql
 from tallyspark.plans.telecom import reports_sql as qsql
+from tallyspark.sources.tables import load_table
 
 CASES = [
     ("dedup_leases", jobs.dedup_leases, rsql.KEPT_LEASES_SQL),
@@ -37,6 +39,8 @@ CASES = [
     ("positional_cost_pivot", jobs.positional_cost_pivot, qsql.MONTHLY_COST_LEFT_PACKED_SQL),
     ("operator_monthly_revenue", jobs.operator_monthly_revenue, qsql.OPERATOR_MONTHLY_REVENUE_SQL),
     ("termination_billing_run", jobs.termination_billing_run, rsql.TERMINATION_RATED_CALLS_SQL),
+    ("unrated_calls", jobs.unrated_calls, lsql.CALLS_WITHOUT_A_PRICE_SQL),
+    ("resent_call_credits", jobs.resent_call_credits, lsql.CREDITS_FOR_REPEATED_RECORDS_SQL),
     ("operator_listing", jobs.operator_listing, osql.OPERATOR_LISTING_SQL),
     ("operator_groups", jobs.operator_groups, osql.OPERATOR_THREE_GROUPS_SQL),
 ]
@@ -49,6 +53,16 @@ def test_matches_duckdb(spark, folder, name, job, sql):
     assert_same(rows_of(job(spark, root)), duck_rows(duck(root), sql))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_each_record_is_rated_or_listed_as_unrated(spark, folder):
+    root, calls = sf_dir(folder), ["cid", "dst_number_bill", "bill_date", "elapsed_time"]
+    cdr = load_table(spark, root, "cdr").select(calls)
+    unrated = jobs.unrated_calls(spark, root).select(calls)
+    rated = jobs.rate_termination_calls(spark, root).select(calls)
+    assert rows_of(cdr.subtract(unrated)) == rows_of(rated.distinct().subtract(unrated))
+    assert unrated.exceptAll(cdr).count() == 0 and 0 < unrated.count() < cdr.count()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_shuffle_fallback_matches_duckdb(spark, folder):
     from tallyspark.plans.telecom import rating
