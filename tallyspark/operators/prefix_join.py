@@ -10,27 +10,28 @@ Two physical strategies, chosen by the size of the tariff deck:
 ``lookup`` (deck proven small)
     The deck is keyed by ``(plan, code)`` with the tariff versions of that key
     collected into an array sorted by ``rate_date`` then row id, both descending.
-    Each prefix length ``k`` is then one broadcast hash lookup on
+    Each code length that occurs is then one broadcast hash lookup on
     ``(plan, substring(number, 1, k))``; the first version valid at the instant is
     picked by ``filter`` over the small array, and the longest length that found one
     wins via ``coalesce``.  No shuffle of the input at all: the big side streams
-    through ``max_len`` map-side hash probes, so a hot gateway or a popular short
+    through map-side hash probes, so a hot gateway or a popular short
     code cannot skew anything.
 
 ``shuffle`` (deck too big to broadcast)
-    Each row is exploded into its prefixes, equi-joined on ``(plan, prefix)`` with
-    the validity condition as a residual, and reduced to its best candidate with
-    ``max_by`` per row id (partial aggregation before the shuffle).  AQE splits
-    skewed join keys.
+    The nested codes of a plan are flattened into disjoint ranges of numbers, each with
+    all versions that apply in it, best first.  Ranges and input rows are sorted together by
+    ``(plan, number)``, and each row takes the last range that begins at or before its number: one
+    search, however many code lengths there are.  Rows move once.  The sort is cut into slices of
+    even size, also within a plan or a number that holds a large share of the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.intervals import valid_at
-from tallyspark.operators.sizing import DEFAULT_BROADCAST_ROWS, fits
+from tallyspark.operators.sizing import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, row_bytes
 from tallyspark.session import cut_lineage
 
 # Fields of one tariff version, in the order that sorts versions best-first when
@@ -92,8 +93,8 @@ def _version_valid(ts: Column, bounds: str):
 
 
 def _lookup_joins(rows: DataFrame, keyed: DataFrame, number_col: str, plan_col: str,
-                  lengths: list[int], tag: str) -> tuple[DataFrame, list[str]]:
-    """Left-join the broadcast deck once per prefix length; returns the version columns.
+                  lengths: list[int], tag: str, small: bool = True) -> tuple[DataFrame, list[str]]:
+    """Left-join the deck, broadcast if ``small``, once per prefix length; returns the version columns.
 
     Every lookup uses the same, unfiltered build side, so Spark broadcasts the deck once
     and reuses that exchange for all lengths.  A number shorter than ``k`` has a NULL
@@ -101,9 +102,10 @@ def _lookup_joins(rows: DataFrame, keyed: DataFrame, number_col: str, plan_col:
     """
     out = rows
     names = []
-    side = F.broadcast(keyed.select(
+    side = keyed.select(
         F.col("plan").alias("_deck_plan"), F.col("code").alias("_deck_code"), F.col("versions").alias("_deck_versions")
-    ))
+    )
+    side = F.broadcast(side) if small else side
     number = F.col(number_col)
     for k in lengths:
         vname = f"_{tag}_v{k}"
@@ -139,55 +141,64 @@ def longest_prefix_join(
         raise ValueError("how must be 'inner' or 'left'")
     deck = deck.filter((F.col("code_len") >= 1) & (F.col("code_len") <= max_len))
     keyed = keyed_deck(deck)
-    if strategy == "auto":
-        strategy = "lookup" if fits(keyed, max_broadcast_rows) else "shuffle"
+    n_keys, n_bytes, lengths = keyed.agg(F.count(F.lit(1)), F.sum(row_bytes(keyed)), F.collect_set("code_len")).first()
+    small = n_keys <= max_broadcast_rows and (n_bytes or 0) <= DEFAULT_BROADCAST_BYTES
+    if strategy == "auto":  # a stream cannot be sorted; with a large deck its lookups are shuffle joins
+        strategy = "lookup" if small or rows.isStreaming else "shuffle"
     if strategy == "lookup":
-        return _lookup_best(rows, keyed, number_col, plan_col, ts_col, max_len, bounds, how, out_col)
-    if strategy == "shuffle":
-        return _shuffle_best(rows, deck, number_col, plan_col, ts_col, max_len, bounds, how, out_col)
-    raise ValueError(f"unknown strategy {strategy!r}")
+        found = _lookup_best(rows, keyed, number_col, plan_col, ts_col, sorted(lengths, reverse=True), bounds, out_col, small)
+    elif strategy == "shuffle":
+        found = _range_best(rows, deck, number_col, plan_col, ts_col, bounds, out_col)
+    else:
+        raise ValueError(f"unknown strategy {strategy!r}")
+    return found.filter(F.col(out_col).isNotNull()) if how == "inner" else found
+
+
+def _lookup_best(rows, keyed, number_col, plan_col, ts_col, lengths, bounds, out_col, small):
+    if not lengths:
+        return rows.withColumn(out_col, F.lit(None).cast(keyed.schema["versions"].dataType.elementType))
+    joined, vcols = _lookup_joins(rows, keyed, number_col, plan_col, lengths, out_col, small)
+    valid = _version_valid(F.col(ts_col), bounds)
+    return joined.withColumn(out_col, F.coalesce(*[F.get(F.filter(F.col(v), valid), 0) for v in vcols])).drop(*vcols)
 
 
-def _lookup_best(rows, keyed, number_col, plan_col, ts_col, max_len, bounds, how, out_col):
-    lengths = list(range(max_len, 0, -1))
-    joined, vcols = _lookup_joins(rows, keyed, number_col, plan_col, lengths, out_col)
-    valid = _version_valid(F.col(ts_col), bounds)
-    picks = [F.get(F.filter(F.col(v), valid), 0) for v in vcols]
-    best = F.coalesce(*picks) if len(picks) > 1 else picks[0]
-    out = joined.withColumn(out_col, best).drop(*vcols)
-    if how == "inner":
-        out = out.filter(F.col(out_col).isNotNull())
-    return out
-
-
-def _shuffle_best(rows, deck, number_col, plan_col, ts_col, max_len, bounds, how, out_col):
-    rid = f"_{out_col}_rid"
-    # Row ids are read twice (probes and the join back); storing the numbered rows once
-    # keeps them identical even if a lost executor forces a recomputation.
-    keyed_rows = cut_lineage(rows.withColumn(rid, F.monotonically_increasing_id()))
-    n = F.length(F.col(number_col))
-    probes = keyed_rows.select(
-        rid,
-        F.col(plan_col).alias("_plan"),
-        F.col(ts_col).alias("_ts"),
-        F.explode(
-            F.when(n >= 1, F.sequence(F.lit(1), F.least(F.lit(max_len), n)))
-        ).alias("_k"),
-        F.col(number_col).alias("_num"),
-    ).withColumn("_prefix", F.expr("substring(_num, 1, _k)"))
-    d = deck.withColumnRenamed("plan", "_dplan")
-    cand = probes.join(
-        d,
-        (F.col("_plan") == F.col("_dplan")) & (F.col("_prefix") == F.col("code"))
-        & valid_at(F.col("rate_date"), F.col("stop_date"), F.col("_ts"), bounds),
-    )
-    best = cand.groupBy(rid).agg(
-        F.max_by(
-            F.struct(*VERSION_FIELDS),
-            F.struct("code_len", "rate_date", "rate_row_id"),
-        ).alias(out_col)
-    )
-    return keyed_rows.join(best, rid, how).drop(rid)
+def flat_ranges(deck: DataFrame) -> DataFrame:
+    """``plan, low, versions``: from ``low`` to the next one, numbers begin with the same codes of the plan.
+
+    ``versions`` are the tariffs of all these codes, longest code first, then as in ``keyed_deck``; none where no code applies.  Numbers
+    and codes are compared as text.
+    """
+    # A code applies from itself up to the text after its last continuation: "38" up to "39", "39" up to "3:".
+    after = F.concat(F.expr("left(code, length(code) - 1)"), F.char(F.ascii(F.expr("right(code, 1)")) + 1))
+    codes = deck.select("plan", "code").distinct()
+    lows = codes.select("plan", F.col("code").alias("low")).union(codes.select("plan", after)).distinct()
+    prefixes = lows.select("plan", "low", F.explode(F.transform(
+        F.sequence(F.lit(1), F.length("low")), lambda k: F.substring(F.col("low"), F.lit(1), k))).alias("code"))
+    found = prefixes.join(deck, ["plan", "code"], "left").groupBy("plan", "low").agg(F.sort_array(F.collect_list(
+        F.when(F.col("code_len").isNotNull(), F.struct("code_len", *VERSION_FIELDS))), asc=False).alias("versions"))
+    return found.select("plan", "low", F.transform(
+        "versions", lambda v: F.struct(*[v[f].alias(f) for f in VERSION_FIELDS])).alias("versions"))
+
+
+def _range_best(rows, deck, number_col, plan_col, ts_col, bounds, out_col):
+    ranges = flat_ranges(deck)
+    row = F.struct(*[F.col(f"`{c}`") for c in rows.columns])
+    asked = rows.select(F.col(plan_col).cast("long").alias("plan"), F.col(number_col).alias("low"), row.alias("row"))
+    asked = asked.select("plan", "low", F.lit(None).cast(ranges.schema["versions"].dataType).alias("versions"), F.xxhash64("row").alias("tie"), "row")
+    begins = ranges.select("plan", "low", "versions", F.lit(None).cast("long").alias("tie"), F.lit(None).cast(asked.schema["row"].dataType).alias("row"))
+    order = [F.col(c).asc_nulls_first() for c in ("low", "tie")]  # a range comes before the numbers equal to its beginning
+    both = begins.union(asked).repartitionByRange(F.col("plan").asc_nulls_first(), *order).withColumn("slice", F.spark_partition_id())
+    both = cut_lineage(both)  # both uses must see the same slices
+
+    # A range that began in an earlier slice of the plan: at most one for each slice.
+    ends = both.groupBy("plan", "slice").agg(F.max_by("versions", F.when(F.col("versions").isNotNull(), F.col("low"))).alias("versions"))
+    earlier = Window.partitionBy("plan").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    open_ranges = ends.select(F.col("plan").alias("_plan"), F.col("slice").alias("_slice"), F.last("versions", ignorenulls=True).over(earlier).alias("_open"))
+    within = Window.partitionBy("plan", "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = both.withColumn("versions", F.last("versions", ignorenulls=True).over(within)).where("row is not null")
+    placed = placed.join(F.broadcast(open_ranges.where("_open is not null")), (F.col("plan") == F.col("_plan")) & (F.col("slice") == F.col("_slice")), "left")
+    found = placed.select("row.*", F.coalesce("versions", "_open").alias("_versions"))
+    return found.withColumn(out_col, F.get(F.filter("_versions", _version_valid(F.col(ts_col), bounds)), 0)).drop("_versions")
 
 
 def prefix_matches(

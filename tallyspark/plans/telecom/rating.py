@@ -142,10 +142,6 @@ def rate_both_legs(cdr, leases, site, rates, dest_code, strategy: str = "auto",
     dst = bounded_broadcast(_lease_plans(leases, site, "rate_t", None, "d_"))
     src = bounded_broadcast(_lease_plans(leases, site, "rate_o", None, "s_"))
     deck = tariff_deck(rates, dest_code)
-    if strategy == "auto":
-        # Both legs use the same deck: prove its size once.
-        capped = deck.filter((F.col("code_len") >= 1) & (F.col("code_len") <= TERMINATION_MAX_CODE))
-        strategy = "lookup" if fits(keyed_deck(capped)) else "shuffle"
     calls = cdr.select("cid", "dst_ip", "src_ip", "dst_number_bill", "src_number_bill", "elapsed_time", "bill_date")
     j = calls.join(dst, F.col("dst_ip") == F.col("d_ip"))
     j = longest_prefix_join(j, deck, "dst_number_bill", "d_plan", "bill_date", TERMINATION_MAX_CODE,

@@ -48,8 +48,7 @@ def start_rated_calls(spark: SparkSession, root: str, out: str, stream_root: str
     """Stream-rate calls into ``<out>/rated_calls`` (append).  Returns the started query."""
     t = _static(spark, root, out) if not _exists(spark, f"{out}/oper_ip") else _reload(spark, root, out)
     calls = read_stream(spark, stream_root or root, "cdr", max_files_per_trigger)
-    rated = rating.rate_termination_calls(calls, t["leases"], t["site"], t["operators"], t["rates"],
-                                          t["dest_code"], strategy="lookup")
+    rated = rating.rate_termination_calls(calls, t["leases"], t["site"], t["operators"], t["rates"], t["dest_code"])
     writer = rated.writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", f"{out}/_checkpoints/rated_calls"
     )
@@ -64,7 +63,7 @@ def start_country_traffic(spark: SparkSession, root: str, out: str, stream_root:
     """Keep per-country billed seconds in ``<out>/country_traffic`` (one version per batch)."""
     t = _static(spark, root, out) if not _exists(spark, f"{out}/oper_ip") else _reload(spark, root, out)
     calls = read_stream(spark, stream_root or root, "cdr", max_files_per_trigger)
-    legs = rating.termination_legs(calls, t["leases"], t["site"], t["rates"], t["dest_code"], strategy="lookup")
+    legs = rating.termination_legs(calls, t["leases"], t["site"], t["rates"], t["dest_code"])
     per_dest = reports.dest_totals(legs)
     table = f"{out}/country_traffic"
 
@@ -88,8 +87,7 @@ def start_monthly_cost(spark: SparkSession, root: str, out: str, stream_root: st
     """Keep cost per (year, month) of ``bill_date`` in ``<out>/monthly_cost`` (one version per batch)."""
     t = _static(spark, root, out) if not _exists(spark, f"{out}/oper_ip") else _reload(spark, root, out)
     calls = read_stream(spark, stream_root or root, "cdr", max_files_per_trigger)
-    rated = rating.rate_termination_calls(calls, t["leases"], t["site"], t["operators"], t["rates"],
-                                          t["dest_code"], strategy="lookup")
+    rated = rating.rate_termination_calls(calls, t["leases"], t["site"], t["operators"], t["rates"], t["dest_code"])
     per_month = rated.groupBy(
         utc_year(F.col("bill_date"), spark).alias("year"), utc_month(F.col("bill_date"), spark).alias("month")
     ).agg(F.sum("cost").alias("cost"))

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.operators.prefix_join import longest_prefix_join, tariff_deck
 from tallyspark.schemas import schema_of
@@ -75,3 +76,20 @@ def test_random_decks(spark, seed, strategy):
         assert {r.cid: r.t.price if r.t else None for r in got.collect()} == want
         inner = longest_prefix_join(rows, deck, "number", "plan", "ts", max_len, bounds, "inner", "t", strategy)
         assert sorted(r.cid for r in inner.collect()) == sorted(k for k, v in want.items() if v is not None)
+
+
+def test_a_hot_number_is_cut_across_tasks_and_a_large_deck_needs_no_broadcast(spark):
+    codes, rates, calls = _case(9)
+    calls = [(*c[:3], c[3]) for c in calls] + [(1000 + k, "1203", 1, T0 + timedelta(days=k % 60)) for k in range(3000)]
+    dest_code = spark.createDataFrame(codes, schema_of("dest_code"))
+    deck = tariff_deck(spark.createDataFrame(rates, schema_of("rates")), dest_code)
+    rows = spark.createDataFrame(calls, "cid bigint, number string, plan bigint, ts timestamp")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = longest_prefix_join(rows, deck, "number", "plan", "ts", 5, "open", "left", max_broadcast_rows=0)
+        slices = joined.where("number = '1203'").select(F.spark_partition_id()).distinct().count()
+        got = {r.cid: r.tariff.price if r.tariff else None for r in joined.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    found = _brute(codes, rates, calls, 5, "open")
+    assert len(got) == len(calls) and got == {c[0]: found.get(c[0]) for c in calls} and slices > 1
