@@ -12,7 +12,7 @@ from tallyspark.llm.licenses import scan_licenses
 from tallyspark.llm.mixing import mix_sources
 from tallyspark.llm.ngram_join import similar_groups
 from tallyspark.llm.packing import pack_documents
-from tallyspark.llm.pieces import encode_pieces
+from tallyspark.llm.pieces import decode_pieces, encode_pieces
 from tallyspark.llm.quality import quality_report
 from tallyspark.llm.sharding import shard_documents
 
@@ -73,9 +73,10 @@ def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Number, hash and score of the SentencePiece ids of every document."""
-    encoded = encode_pieces(documents(spark, sf_dir))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), "score")
+    """Number, hash and score of the SentencePiece ids of every document, and the checksum of the text decoded from them."""
+    encoded = encode_pieces(documents(spark, sf_dir)).select("*", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"))
+    kept = ("n_ids", "ids_hash", "score")
+    return decode_pieces(encoded, keep=kept).select("doc_id", *kept, F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,6 +4,10 @@ The automaton reports, at each position, every piece that ends there (it follows
 one relaxes the best score of that position. No piece crosses the start of a word, so words are
 encoded on their own and each task keeps the ids of the words it has met.
 
+A unigram model has a log-probability for each piece. A BPE model only has the order in which its pieces were merged, which says nothing
+about how likely they are together. Its pieces all count as equally likely, so the fewest pieces win, and among
+equally few the earlier merged ones.
+
 Defined results for odd rows: a null or empty text has no ids and score 0; among equal scores the longest last
 piece wins; characters without a piece become bytes; an empty table gives an empty result.
 """
@@ -27,6 +31,15 @@ _GAP = "▁"
 _WORD = re.compile(f"{_GAP}*[^{_GAP}]+|{_GAP}+")
 #: Words remembered by a task before it starts afresh.
 REMEMBERED = 1_000_000
+_LONGEST_REMEMBERED = 64
+
+
+def log_probabilities(scores: list[float]) -> list[float]:
+    """The scores of a model's pieces, or equal ones with a slight lead for early merges if they are just merge ranks."""
+    if any(s != int(s) for s in scores):
+        return scores
+    last, each = min(scores), float(np.log(max(len(scores), 2)))  # the lead stays below one piece's share for words of up to 1000 pieces
+    return [-each * (1 + s / last / 1000) if s else -each for s in scores]
 
 
 class PieceCoder:
@@ -37,14 +50,14 @@ class PieceCoder:
         self._pieces = [own.id_to_piece(k) for k in range(len(own))]
         self._bytes = {int(self._pieces[k][3:5], 16): k for k in range(len(own)) if own.is_byte(k)}
         self._byte_ids = {k: b for b, k in self._bytes.items()}
-        self._silent = {k for k in range(len(own)) if own.is_control(k)}
+        plain = [p.replace(_GAP, " ").encode() for p in self._pieces]
+        self._written = [bytes([self._byte_ids[k]]) if k in self._byte_ids else b"" if own.is_control(k) else plain[k] for k in range(len(own))]
         self._unknown = own.unk_id()
         self._automaton = ahocorasick.Automaton()
-        scores = []
-        for k, piece in enumerate(self._pieces):
-            if not (own.is_byte(k) or own.is_control(k) or own.is_unknown(k) or own.is_unused(k)):
-                scores.append(own.get_score(k))
-                self._automaton.add_word(piece, (len(piece), scores[-1], k))
+        used = [k for k in range(len(own)) if not (own.is_byte(k) or own.is_control(k) or own.is_unknown(k) or own.is_unused(k))]
+        scores = log_probabilities([own.get_score(k) for k in used])
+        for k, score in zip(used, scores, strict=True):
+            self._automaton.add_word(self._pieces[k], (len(self._pieces[k]), score, k))
         self._automaton.make_automaton()
         self._no_piece = min(scores) - 10
         self._apart = not any(_GAP in piece.lstrip(_GAP) for piece in self._pieces)
@@ -83,16 +96,17 @@ class PieceCoder:
         for word in _WORD.findall(text) if self._apart else [text]:
             found = known.get(word)
             if found is None:
+                found = self._best(word)
                 if len(known) >= REMEMBERED:
                     known.clear()
-                found = known[word] = self._best(word)
+                if len(word) <= _LONGEST_REMEMBERED:
+                    known[word] = found
             ids += found[0]
             total += found[1]
         return ids, total
 
     def decode(self, ids: list[int]) -> str:
-        parts = [bytes([self._byte_ids[k]]) if k in self._byte_ids else self._pieces[k].replace(_GAP, " ").encode() for k in ids if k not in self._silent]
-        return b"".join(parts).decode(errors="replace")[1:]
+        return b"".join(map(self._written.__getitem__, ids)).decode(errors="replace")[1:]
 
 
 @lru_cache(maxsize=1)
@@ -122,14 +136,18 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, id_col: str =
     return rows.mapInArrow(run, f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, ids array<int>, score double")
 
 
-def decode_pieces(encoded: DataFrame, model_file: str | None = None, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
-    """The ``text`` of each row's ids; null ids give an empty text."""
-    rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
+def decode_pieces(encoded: DataFrame, model_file: str | None = None, id_col: str = "doc_id", ids_col: str = "ids", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ``text`` of each row's ids, and the columns to ``keep``; null ids give an empty text."""
+    rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"), *keep)
     model = encoded.sparkSession.sparkContext.broadcast(_model(model_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = piece_coder(model.value)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([coder.decode(x.as_py() or []) for x in batch.column(1)], pa.string())], [id_col, "text"])
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                texts = pa.array([coder.decode(x.as_py() or []) for x in part.column(1)], pa.string())
+                yield pa.RecordBatch.from_arrays([part.column(0), texts, *part.columns[2:]], [id_col, "text", *keep])
 
-    return rows.mapInArrow(run, f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, text string")
+    kept = "".join(f", `{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
+    return rows.mapInArrow(run, f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, text string{kept}")
