@@ -13,7 +13,7 @@ from tallyspark.sources.tables import SchemaMismatch, clone_table, load_table, l
 
 def test_counts_every_table(spark):
     rows = {r.table_name: r.rows for r in load_typed_tables(spark, sf_dir("sf0.001")).collect()}
-    assert len(rows) == 12 and all(n > 0 for n in rows.values())
+    assert len(rows) == 14 and {"order_transactions", "deliveries"} < set(rows) and all(n > 0 for n in rows.values())
 
 
 def test_refuses_a_retyped_or_missing_column(spark):
