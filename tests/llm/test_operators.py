@@ -226,9 +226,13 @@ def test_vectors_of_a_large_dense_group_are_all_counted(spark):
     group = np.arange(len(unit))
     while (lower := np.where(links, group, len(unit)).min(axis=1)).tolist() != group.tolist():
         group = lower
-    for block_bytes in (1 << 25, 1 << 17):  # in one block, and in several
-        found = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(table, block_bytes=block_bytes).collect()}
-        assert found == {k: (n - 1, g) for k, (n, g) in enumerate(zip(links.sum(axis=1).tolist(), group.tolist(), strict=True))}
+    exact = {k: (n - 1, g) for k, (n, g) in enumerate(zip(links.sum(axis=1).tolist(), group.tolist(), strict=True))}
+    for block_rows in (4096, 1024):  # in one block, and in several
+        found = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(table, miss_rate=0, block_rows=block_rows).collect()}
+        assert found == exact
+    passes = {r.vec_id: r.n_links for r in similar_vectors(table, block_rows=256, window=32).collect()}
+    assert all(passes[k] <= n for k, (n, _) in exact.items())  # no link is counted twice
+    assert sum(passes.values()) >= 0.99 * sum(n for n, _ in exact.values())
 
 
 def test_components_of_a_long_chain(spark):
