@@ -142,14 +142,15 @@ def scan(texts: pa.Array) -> dict[str, list]:
         plain = f" {b' '.join(words).decode()} "
         base, labels, permitted = [], set(), None
         tagged = False
-        places = 0
+        places = gaps = seen = 0
         for end, (phrase, label) in _automaton().iter(plain):
             places += 1
+            gaps, seen = gaps + plain.count(" ", seen, end), end
             tagged |= phrase == TAG
             if label:
                 labels.add(label)
             if phrase in LICENSE_NAMES:
-                base.append((plain.count(" ", 0, end - len(phrase)) - 1, label))
+                base.append((gaps - phrase.count(" ") - 1, label))
         for expression in filter(None, map(leading_expression, _TAGGED.findall(text) if tagged else ())):
             named, fine = evaluate(expression)
             labels |= named

@@ -3,7 +3,7 @@
 Documents with one text form a group, and a group moves as a whole. Groups that share a line are linked: each has a few
 links, the least hashes of its lines, so that near copies most likely share one. Labels spread along the links. In
 each round a link favours the shard that holds most of its bytes, and a group moves to the shard its links favour, as far as
-that shard's quota allows. A link counts the less the more groups share it.
+that shard's quota allows. A link counts the less the more groups share it; one that holds over a quarter of a shard counts for nothing.
 
 Then the shards are evened. Linked groups are dealt into cells by their rarest link, other groups by their text. Shards above the
 mean give up cells, and these and the cells without links go to the emptiest shards, largest first. The
@@ -95,9 +95,10 @@ def shard_documents(
 
     whole = groups.where(F.col("bytes") <= mean * (1 + slack)).select(F.xxhash64(*key).alias("unit"), "bytes", F.explode(F.array_distinct("links")).alias("link"))
     whole = write_table(whole, f"{folder}/links")
-    shared = whole.groupBy("link").agg(F.count(F.lit(1)).alias("members"), F.sum("bytes").alias("held"))
-    shared = shared.where((F.col("members") > 1) & (F.col("held") <= mean)).drop("held")  # what no shard can hold, no shard can keep together
-    links = write_table(whole.join(shared, "link"), f"{folder}/shared")
+    shared = write_table(whole.groupBy("link").agg(F.count(F.lit(1)).alias("members"), F.sum("bytes").alias("held")).where("members > 1"), f"{folder}/shared")
+    common = shared.where(F.col("held") > mean / 4).select("link")  # fewer than eight a shard, as a group has two links
+    rarer = whole.join(F.broadcast(common), "link", "left_anti")
+    links = write_table(rarer.join(shared.drop("held"), "link"), f"{folder}/rarer")
     spread = _propagated(links, shards, mean * 1.25, rounds, folder).select("unit", "shard")
     rarest = links.groupBy("unit").agg(F.min_by("link", F.struct("members", "link")).alias("link"))
     linked = spread.join(rarest, "unit").select("unit", "shard", (F.pmod("link", F.lit(CELLS)) + CELLS).cast("int").alias("cell"))

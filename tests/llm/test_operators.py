@@ -245,7 +245,7 @@ def test_derived_records_refer_to_their_response(spark):
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<title>T &amp; x</title><p>One<p>two<script>no()</script>"
     rows = derive_records(spark.createDataFrame([("r1", "http://a/", "2024-01-01T00:00:00Z", bytearray(block)), (None, None, None, None)], "record_id string, target_uri string, warc_date string, block binary")).collect()
     assert [r.warc_type for r in rows] == ["metadata", "conversion"] * 2
-    assert rows[1].block == "T & x\nOne\ntwo" or rows[1].block == "One\ntwo"
+    assert rows[1].block == "One\ntwo" and "title: T & x\r\n" in rows[0].block
     head, _, body = bytes(rows[1].record).partition(b"\r\n\r\n")
     assert b"WARC-Refers-To: r1" in head and body == rows[1].block.encode() + b"\r\n\r\n"
     assert split_response(b"plain") == ({}, b"plain")
