@@ -369,22 +369,27 @@ def manufacturers_lookup(win: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def pair_with_all(rows: DataFrame, small: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Every row of ``rows`` with every row of ``small`` (a short list proven to hold at most
-    ``max_rows`` rows).
+def pair_with_all(rows: DataFrame, small: DataFrame, block_rows: int = 100_000, parts: int = 64) -> DataFrame:
+    """Every row of ``rows`` with every row of ``small``, a list without repeats.
 
-    ``small`` is packed into one array, broadcast, and exploded on each row of ``rows``;
-    the big side is never shuffled and no pairwise join is planned.
+    ``small`` is packed into arrays that are exploded on each row of ``rows``. A list of at most ``block_rows``
+    rows is one broadcast array, and ``rows`` is not shuffled. A longer list is cut into blocks; each row of ``rows``
+    then meets every block, in one of ``parts`` tasks per block.
     """
     from tallyspark.operators.sizing import fits
 
-    if not fits(small, max_rows):
-        raise ValueError(f"the list to pair with has more than {max_rows} rows")
-    packed = small.agg(F.collect_list(F.struct(*small.columns)).alias("_all")).withColumn("_k", F.lit(0))
-    keep = rows.columns
-    return rows.withColumn("_k", F.lit(0)).join(F.broadcast(packed), "_k").select(
-        *keep, F.explode("_all").alias("_s")
-    ).select(*keep, "_s.*")
+    item, keep = F.struct(*small.columns), rows.columns
+    if fits(small, block_rows):
+        packed = F.broadcast(small.agg(F.collect_list(item).alias("_all")).select("_all", F.lit(0).alias("_block"), F.lit(0).alias("_part")))
+        keyed = rows.select("*", F.lit(0).alias("_block"), F.lit(0).alias("_part"))
+    else:
+        blocks = -(-small.count() // block_rows)
+        block = F.pmod(F.xxhash64(*small.columns), F.lit(blocks)).cast("int")
+        packed = small.groupBy(block.alias("_block")).agg(F.collect_list(item).alias("_all"))
+        packed = packed.select("_all", "_block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
+        part = F.pmod(F.xxhash64(*keep), F.lit(parts)).cast("int")
+        keyed = rows.select("*", part.alias("_part"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
+    return keyed.join(packed, ["_block", "_part"]).select(*keep, F.explode("_all").alias("_s")).select(*keep, "_s.*")
 
 
 def offer_matrix(products: DataFrame, suppliers: DataFrame, seed: int) -> DataFrame:

@@ -259,14 +259,14 @@ def assign_attributes(spark: SparkSession, root: str, values: dict | None = None
     """Every offer paired with every attribute named in ``values``, value stored as JSON text."""
     values = values or DEFAULT_VALUES
     win = _win(spark, root)
-    offers = catalog.offers_table(win).select(F.col("id").alias("offer_id")).filter(F.col("offer_id").isNotNull())
+    offers = catalog.offers_table(win).select(F.col("id").alias("offer_id")).filter(F.col("offer_id").isNotNull()).distinct()
     attrs = catalog.category_attributes_table(win).filter(F.col("name").isin(list(values))).select(
         F.col("id").alias("category_attribute_id"), "name"
-    ).filter(F.col("category_attribute_id").isNotNull()).distinct()
+    ).filter(F.col("category_attribute_id").isNotNull())
     text = F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(to_json_text(v)))])
     return catalog.pair_with_all(offers, attrs.select(
         "category_attribute_id", text[F.col("name")].alias("category_attribute_value")
-    )).distinct()
+    ).distinct())
 
 
 def offer_matrix(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of, sf_dir
 from tallyspark.plans.shop import catalog
 from tallyspark.plans.shop import jobs as shop
+from tallyspark.plans.shop.catalog import pair_with_all
 from tallyspark.plans.telecom import jobs as telecom
 from tallyspark.sources.tables import load_table
 from tallyspark.streaming import ledger as ledger_streams
@@ -100,3 +101,10 @@ def test_billing_run_side_outputs_equal_their_reports_when_an_operator_is_missin
         "monthly_cost_pivot": telecom.monthly_cost_pivot,
     }.items():
         assert rows_of(spark.read.parquet(f"{run}/{stored}")) == rows_of(report(spark, folder)), stored
+
+
+def test_long_lists_are_paired_in_blocks(spark):
+    rows, listed = spark.range(30).toDF("a"), spark.range(50).toDF("b")
+    for block_rows in (7, 50):
+        found = [tuple(r) for r in pair_with_all(rows, listed, block_rows=block_rows, parts=3).collect()]
+        assert sorted(found) == [(a, b) for a in range(30) for b in range(50)]
