@@ -1,8 +1,9 @@
 """Data-quality jobs: the shop schema's constraints checked over whole tables.
 
 Plain Parquet tables enforce no key, NULL, reference or value constraint, so each
-constraint becomes a job that returns its violations.  Every check is one filter or
-one aggregation/anti-join per table; all checks of a report run as one union.
+constraint becomes a job that returns its violations.  Checks of keys share one shuffle: every
+id that a table holds and every reference to it meet in one group (``key_uses``).  Every
+other check is one filter per table; all checks of a report run as one union.
 """
 
 from __future__ import annotations
@@ -12,32 +13,58 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.sizing import bounded_broadcast
 from tallyspark.plans.shop.catalog import offers_table
+from tallyspark.session import cut_lineage
 
 NAME_LIMIT = 150
 TYPE_LIMIT = 10
+# Which column of which table refers to the ids of which other table: parent, child, column.
+REFERENCES = (
+    ("accounts", "shop_orders", "client_id"),
+    ("accounts", "recharge_transactions", "client_id"),
+    ("shop_orders", "order_lists", "order_id"),
+    ("product_offers", "order_lists", "product_offer_id"),
+)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def check_unique(accounts, shop_orders, order_lists, recharges, win) -> DataFrame:
-    """``table_name, id, rows`` for every non-NULL id held by more than one row."""
-    tables = {
+def _keyed_tables(accounts, shop_orders, order_lists, recharges, win) -> dict[str, DataFrame]:
+    return {
         "accounts": accounts,
         "shop_orders": shop_orders,
         "order_lists": order_lists,
         "recharge_transactions": recharges,
         "product_offers": offers_table(win),
     }
-    parts = [
-        df.filter(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
-        .filter(F.col("rows") > 1)
-        .select(F.lit(name).alias("table_name"), "id", "rows")
-        for name, df in tables.items()
-    ]
-    return _union(parts)
+
+
+def key_uses(parents: dict[str, DataFrame], children: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, id, rows, used_by``: each non-NULL id that a table of ``parents`` holds or ``children`` refer to.
+
+    ``rows`` counts the rows that hold the id; bit k of ``used_by`` is set if column k of ``REFERENCES`` names it.  All
+    tables go through one shuffle, and each task sends a hot key once.
+    """
+    def tagged(table: str, df: DataFrame, column: str, held: int, bit: int) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), F.col(column).alias("id"), F.lit(held).alias("held"), F.lit(bit).alias("bit"))
+
+    rows = [tagged(name, df, "id", 1, 0) for name, df in parents.items()]
+    rows += [tagged(parent, children[child], column, 0, 1 << k)
+             for k, (parent, child, column) in enumerate(REFERENCES) if parent in parents and child in children]
+    return _union(rows).filter(F.col("id").isNotNull()).groupBy("table_name", "id").agg(
+        F.sum("held").alias("rows"), F.bit_or("bit").alias("used_by"))
+
+
+def _repeated(uses: DataFrame) -> DataFrame:
+    return uses.filter(F.col("rows") > 1).select("table_name", "id", "rows")
+
+
+def check_unique(accounts, shop_orders, order_lists, recharges, win) -> DataFrame:
+    """``table_name, id, rows`` for every non-NULL id held by more than one row."""
+    return _repeated(key_uses(_keyed_tables(accounts, shop_orders, order_lists, recharges, win), {}))
 
 
 def _flat(*arrays: Column) -> Column:
@@ -75,23 +102,25 @@ def check_not_null(accounts, shop_orders, order_lists, recharges, win) -> DataFr
     return _union(parts).filter(F.col("null_rows") > 0)
 
 
+def _orphans(children: dict[str, DataFrame], uses: DataFrame) -> DataFrame:
+    """The rows of ``children`` behind the ids that ``uses`` (a stored table) lists without a holder."""
+    missing = bounded_broadcast(uses.filter(F.col("rows") == 0).select(F.col("table_name").alias("_parent"), F.col("id").alias("missing_value")))
+    return _union([
+        children[child].select("id", F.col(column).alias("_value")).join(
+            missing, (F.col("_parent") == parent) & (F.col("_value") == F.col("missing_value"))
+        ).select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), "id", "missing_value")
+        for parent, child, column in REFERENCES
+    ])
+
+
 def check_foreign_keys(accounts, shop_orders, order_lists, recharges, win) -> DataFrame:
-    """``table_name, column_name, id, missing_value`` per child row naming no parent."""
-    offer_ids = offers_table(win).select("id")
-    checks = [
-        ("shop_orders", "client_id", shop_orders, accounts.select("id")),
-        ("recharge_transactions", "client_id", recharges, accounts.select("id")),
-        ("order_lists", "order_id", order_lists, shop_orders.select("id")),
-        ("order_lists", "product_offer_id", order_lists, offer_ids),
-    ]
-    parts = []
-    for t, c, child, parent in checks:
-        keys = parent.filter(F.col("id").isNotNull()).select(F.col("id").alias("_pk")).distinct()
-        orphans = child.filter(F.col(c).isNotNull()).join(keys, F.col(c) == F.col("_pk"), "left_anti")
-        parts.append(orphans.select(
-            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "id", F.col(c).alias("missing_value")
-        ))
-    return _union(parts)
+    """``table_name, column_name, id, missing_value`` per child row naming no parent.
+
+    The ids without a parent are found first and stored; child rows are then matched with them where they lie.
+    """
+    tables = _keyed_tables(accounts, shop_orders, order_lists, recharges, win)
+    parents = {name: tables[name].select("id") for name in {r[0] for r in REFERENCES}}
+    return _orphans(tables, cut_lineage(key_uses(parents, tables).filter(F.col("rows") == 0)))
 
 
 def check_values(accounts, recharges, win) -> DataFrame:
@@ -135,36 +164,27 @@ def check_deletes(table: str, accounts, shop_orders, order_lists, recharges, ids
 
     ``ids`` (column ``id``) restricts the candidates; by default every id of the table.
     """
-    if table == "accounts":
-        parent = accounts
-        children = [("shop_orders", shop_orders, "client_id"), ("recharge_transactions", recharges, "client_id")]
-    elif table == "shop_orders":
-        parent = shop_orders
-        children = [("order_lists", order_lists, "order_id")]
-    else:
+    tables = {"accounts": accounts, "shop_orders": shop_orders, "order_lists": order_lists, "recharge_transactions": recharges}
+    if table not in ("accounts", "shop_orders"):
         raise ValueError("table must be 'accounts' or 'shop_orders'")
-    cand = (ids if ids is not None else parent.select("id")).filter(F.col("id").isNotNull()).distinct()
-    parts = []
-    for child_name, child, col in children:
-        refs = child.select(F.col(col).alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
-        parts.append(
-            cand.join(refs, F.col("id") == F.col("_ref"), "left_semi").select(
-                F.lit(table).alias("table_name"), "id", F.lit(child_name).alias("child_table")
-            )
-        )
-    return _union(parts)
+    uses = key_uses({table: tables[table] if ids is None else ids}, tables).filter((F.col("rows") > 0) & (F.col("used_by") > 0))
+    users = F.array_compact(F.array(*(
+        F.when(F.col("used_by").bitwiseAND(1 << k) > 0, F.lit(child)) for k, (parent, child, _) in enumerate(REFERENCES) if parent == table)))
+    return uses.select("table_name", "id", F.explode(users).alias("child_table"))
 
 
 def integrity_report(accounts, shop_orders, order_lists, recharges, win) -> DataFrame:
     """Distinct union of all checks: ``check_name, table_name, column_name, id``."""
+    tables = _keyed_tables(accounts, shop_orders, order_lists, recharges, win)
+    faulty = cut_lineage(key_uses(tables, tables).filter(F.col("rows") != 1))
     parts = [
-        check_unique(accounts, shop_orders, order_lists, recharges, win).select(
+        _repeated(faulty).select(
             F.lit("unique").alias("check_name"), "table_name", F.lit("id").alias("column_name"), "id"
         ),
         check_not_null(accounts, shop_orders, order_lists, recharges, win).select(
             F.lit("not_null").alias("check_name"), "table_name", "column_name", F.lit(None).cast("string").alias("id")
         ),
-        check_foreign_keys(accounts, shop_orders, order_lists, recharges, win).select(
+        _orphans(tables, faulty).select(
             F.lit("foreign_key").alias("check_name"), "table_name", "column_name", "id"
         ),
         check_values(accounts, recharges, win).select(

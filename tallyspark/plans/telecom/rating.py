@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.operators.intervals import valid_at
+from tallyspark.operators.intervals import intervals_at, valid_at
 from tallyspark.operators.prefix_join import (
     VERSION_FIELDS,
     keyed_deck,
@@ -404,34 +404,40 @@ def code_deck(dest_code: DataFrame) -> DataFrame:
     )
 
 
-def with_longest_code(cdr, dest_code, max_len: int = PRICE_MAX_CODE, strategy: str = "auto") -> DataFrame:
-    """Longest code of the deck (1 to ``max_len`` characters) that begins each billing number."""
-    calls = cdr.select("cid", "dst_number_bill").withColumn("_plan", F.lit(0).cast("bigint"))
+def with_longest_code(cdr, dest_code, max_len: int = PRICE_MAX_CODE, strategy: str = "auto", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Longest code of the deck (1 to ``max_len`` characters) that begins each billing number, with the ``keep`` columns of ``cdr``."""
+    calls = cdr.select("cid", "dst_number_bill", *keep).withColumn("_plan", F.lit(0).cast("bigint"))
     j = longest_prefix_join(calls, code_deck(dest_code), "dst_number_bill", "_plan", "cid", max_len,
                             "ignored", "left", "tariff", strategy)
-    return j.select("cid", "dst_number_bill", F.col("tariff.code").alias("longest_code"))
+    return j.select("cid", "dst_number_bill", *keep, F.col("tariff.code").alias("longest_code"))
 
 
-def resolve_call_site(cdr, oper_ip, site, bounds: str = "half_open") -> DataFrame:
+def resolve_call_site(cdr, oper_ip, site, bounds: str = "half_open", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Leases of each call's ``dst_ip`` covering ``bill_date`` (``bounds``), with site and operator.
 
-    A call without a matching lease keeps one row of NULLs.  Leases are as given.
+    A call without a matching lease keeps one row of NULLs.  Leases are as given.  ``keep`` names further columns of
+    ``cdr`` to return.
+
+    Leases too many to broadcast are looked up once for each IP and billing date that occur, by slices of time, so that a
+    gateway with very many leases is divided; calls then take what was found for theirs.
     """
     ls = oper_ip.select(
-        F.col("ip_op").alias("_ip"),
+        F.col("ip_op").alias("key"),
         F.col("id").alias("lease_id"),
         F.col("op_id").alias("site_id"),
-        F.col("start_date").alias("_start"),
-        F.col("stop_date").alias("_stop"),
+        F.col("start_date").alias("start"),
+        F.col("stop_date").alias("stop"),
     ).join(site.select(F.col("id").alias("_sid"), F.col("oper_id").alias("operator_id")),
            F.col("site_id") == F.col("_sid"), "left").drop("_sid")
-    calls = cdr.select("cid", "dst_ip", "bill_date")
-    j = calls.join(
-        bounded_broadcast(ls),
-        (F.col("dst_ip") == F.col("_ip")) & valid_at(F.col("_start"), F.col("_stop"), F.col("bill_date"), bounds),
-        "left",
-    )
-    return j.select("cid", "dst_ip", "bill_date", "lease_id", "site_id", "operator_id")
+    calls = cdr.select("cid", "dst_ip", "bill_date", *keep)
+    on = F.col("dst_ip") == F.col("key")
+    if bounds == "ignored" or fits(ls, max_broadcast_rows):
+        j = calls.join(bounded_broadcast(ls, max_broadcast_rows), on & valid_at(F.col("start"), F.col("stop"), F.col("bill_date"), bounds), "left")
+    else:
+        asked = calls.select(F.col("dst_ip").alias("key"), F.col("bill_date").alias("at")).filter(F.col("key").isNotNull()).distinct()
+        j = calls.join(intervals_at(asked, ls, bounds), on & (F.col("bill_date") == F.col("at")), "left")
+    return j.select("cid", "dst_ip", "bill_date", *keep, "lease_id", "site_id", "operator_id")
 
 
 def tariff_snapshot(rates, dest_code, at, bounds: str = "closed") -> DataFrame:
