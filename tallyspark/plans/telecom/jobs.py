@@ -15,7 +15,7 @@ from tallyspark.operators.prefix_join import longest_prefix_join as _lpj
 from tallyspark.operators.prefix_join import tariff_deck
 from tallyspark.operators.sizing import bounded_broadcast
 from tallyspark.plans.telecom import operators as ops
-from tallyspark.plans.telecom import leakage, rating, reports
+from tallyspark.plans.telecom import leakage, network, rating, reports
 from tallyspark.schemas import TELECOM_TABLES
 from tallyspark.session import new_run_dir, write_table
 from tallyspark.sources.tables import load_tables
@@ -319,6 +319,42 @@ def resent_call_credits(spark: SparkSession, root: str) -> DataFrame:
     return leakage.resent_call_credits(t["cdr"], leases, t["site"], t["operators"], t["rates"], t["dest_code"])
 
 
+# --------------------------------------------------------------------------- network planning
+
+
+def least_cost_routes(spark: SparkSession, root: str, at: str = DEFAULT_SNAPSHOT_AT, out_root: str | None = None) -> DataFrame:
+    """Write and return the routing table: for each dialling code, the operators that can terminate it at ``at``, cheapest first."""
+    t = _tables(spark, root, ["site", "operators", "rates", "dest_code"])
+    routes = network.least_cost_routes(t["site"], t["operators"], t["rates"], t["dest_code"], at)
+    return write_table(routes, f"{new_run_dir(spark, 'least_cost_routes', out_root)}/routes")
+
+
+def reroute_savings(spark: SparkSession, root: str) -> DataFrame:
+    """What each operator's termination traffic would have cost less if every call had gone by the cheapest plan on offer."""
+    t, leases = _termination_inputs(spark, root)
+    return network.reroute_savings(t["cdr"], leases, t["site"], t["operators"], t["rates"], t["dest_code"])
+
+
+def route_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts, answered calls and their mean length for each operator and country."""
+    t = _tables(spark, root, ["cdr", "oper_ip", "site", "dest_code"])
+    return network.route_quality_report(t["cdr"], t["oper_ip"], t["site"], t["dest_code"])
+
+
+def gateway_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    """The most calls that each gateway carried at once on each day."""
+    return network.gateway_peak_load(_tables(spark, root, ["cdr"])["cdr"])
+
+
+def rating_data_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write and return the faults of the rating tables, to be mended before a billing run."""
+    t = _tables(spark, root, ["oper_ip", "site", "operators", "rates", "dest_code", "countries"])
+    return write_table(network.rating_data_report(**t), f"{new_run_dir(spark, 'rating_data_report', out_root)}/faults")
+
+
+# --------------------------------------------------------------------------- SQL access
+
+
 def register_report_views(spark: SparkSession, root: str, operator_id: int = DEFAULT_OPERATOR,
                           out_root: str | None = None) -> DataFrame:
     """Register the rated calls, the three country reports and the operator view as SQL views.

@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_same, duck, duck_rows, rows_of, sf_dir
 from tallyspark.plans.telecom import jobs
 from tallyspark.plans.telecom import leakage_sql as lsql
+from tallyspark.plans.telecom import network_sql as nsql
 from tallyspark.plans.telecom import operators_sql as osql
 from tallyspark.plans.telecom import rating_sql as rsql
 from tallyspark.plans.telecom import reports_sql as qsql
@@ -41,6 +42,11 @@ CASES = [
     ("termination_billing_run", jobs.termination_billing_run, rsql.TERMINATION_RATED_CALLS_SQL),
     ("unrated_calls", jobs.unrated_calls, lsql.CALLS_WITHOUT_A_PRICE_SQL),
     ("resent_call_credits", jobs.resent_call_credits, lsql.CREDITS_FOR_REPEATED_RECORDS_SQL),
+    ("least_cost_routes", jobs.least_cost_routes, nsql.CHEAPEST_OPERATORS_PER_CODE_SQL),
+    ("reroute_savings", jobs.reroute_savings, nsql.COST_AGAINST_CHEAPEST_PLAN_SQL),
+    ("route_quality_report", jobs.route_quality_report, nsql.ANSWERED_CALLS_PER_OPERATOR_AND_COUNTRY_SQL),
+    ("gateway_peak_load", jobs.gateway_peak_load, nsql.BUSIEST_MOMENT_PER_GATEWAY_AND_DAY_SQL),
+    ("rating_data_report", jobs.rating_data_report, nsql.FAULTS_OF_RATING_TABLES_SQL),
     ("operator_listing", jobs.operator_listing, osql.OPERATOR_LISTING_SQL),
     ("operator_groups", jobs.operator_groups, osql.OPERATOR_THREE_GROUPS_SQL),
 ]
