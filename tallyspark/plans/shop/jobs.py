@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.jsonvalue import to_json_text
-from tallyspark.plans.shop import catalog, exports, ledger, orders, quality, replay, settlement
+from tallyspark.plans.shop import catalog, exports, insights, ledger, orders, quality, replay, settlement
 from tallyspark.operators.sizing import bounded_broadcast
 from tallyspark.schemas import SHOP_TABLES, schema_of
 from tallyspark.session import new_run_dir, write_table
@@ -466,6 +466,30 @@ def replay_shop_events(spark: SparkSession, root: str, out_root: str | None = No
     return decisions
 
 
+# --------------------------------------------------------------------------- statements, audits, companions
+
+
+def client_statements(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write and return all clients' account statements: top-ups and order payments in time order, with the balance after each."""
+    t = _tables(spark, root, ["accounts", "recharge_transactions", "order_transactions", "shop_orders"])
+    out = new_run_dir(spark, "client_statements", out_root)
+    moved = write_table(insights.client_movements(
+        t["accounts"], t["recharge_transactions"], t["order_transactions"], t["shop_orders"]), f"{out}/movements")
+    return write_table(insights.client_statements(moved), f"{out}/statements")
+
+
+def audit_order_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Paid order lines charged another unit price than the catalog had at the moment of purchase."""
+    t = _tables(spark, root, ["shop_orders", "order_lists", "catalog_feed"])
+    return insights.audit_order_prices(t["shop_orders"], t["order_lists"], t["catalog_feed"])
+
+
+def bought_together(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For every offer, the ``k`` offers most often bought in the same order."""
+    t = _tables(spark, root, ["shop_orders", "order_lists"])
+    return insights.bought_together(t["shop_orders"], t["order_lists"], k)
+
+
 # --------------------------------------------------------------------------- integrity
 
 

@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_same, duck, duck_rows, rows_of, sf_dir
 from tallyspark.plans.shop import catalog_sql as csql
 from tallyspark.plans.shop import exports_sql as esql
+from tallyspark.plans.shop import insights_sql as isql
 from tallyspark.plans.shop import jobs
 from tallyspark.plans.shop import ledger_sql as lsql
 from tallyspark.plans.shop import orders_sql as osql
@@ -40,6 +41,9 @@ CASES = [
     ("order_payments", jobs.order_payments, osql.BUSIEST_ORDER_PAYMENTS_SQL),
     ("reconcile_order_payments", jobs.reconcile_order_payments, osql.PAYMENTS_THAT_DIFFER_FROM_DUE_SQL),
     ("cart_reminders", jobs.cart_reminders, osql.BUYABLE_CARTS_SQL),
+    ("client_statements", jobs.client_statements, isql.MOVEMENTS_WITH_BALANCES_SQL),
+    ("audit_order_prices", jobs.audit_order_prices, isql.LINES_CHARGED_OFF_THE_CATALOG_SQL),
+    ("bought_together", jobs.bought_together, isql.FIVE_BEST_COMPANIONS_PER_OFFER_SQL),
     ("all_recharges", jobs.all_recharges, osql.ALL_TOPUPS_SQL),
     ("recharges_total", jobs.recharges_total, osql.TOPUPS_GRAND_TOTAL_SQL),
     ("client_recharges", jobs.client_recharges, osql.BUSIEST_TOPUP_CLIENT_HISTORY_SQL),
