@@ -174,7 +174,7 @@ def _score(order: int, prior: float, n_tokens: int, n_words: int, names: list[st
 
 
 def score_texts(
-    docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 2, prior: float = 1000.0, block_bytes: int = 8 << 20
+    docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 3, prior: float = 1000.0, block_bytes: int = 8 << 20
 ) -> DataFrame:
     """The log10 probability of each whole text under a model of the rows where ``learn`` is true.
 
