@@ -5,9 +5,10 @@ probability after the context's shorter form as if that had been seen ``prior``
 The shortest form is the word's own share, with one added to each count and one place for all unknown words.
 
 No task holds the model of the whole corpus. Texts are split into blocks. Each block asks for the
-counts of its own n-grams, by 63-bit hashes spread over buckets; each bucket adds up what all blocks have
+counts of its own n-grams, by hashes spread over buckets; each bucket adds up what all blocks have
 counted and answers in the order of the question. A block then builds a trie (``ngram_trie``) of
-the n-grams that its texts need, and scores them.
+the n-grams that its texts need, and scores them. Single words have 62-bit hashes. Longer n-grams, of which there are
+many more, have as many bits as the corpus needs for a chance of 1 in 65,536 that one is taken for another.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from tallyspark.llm.words import slices, window_hashes, word_hashes
 #: The token that ends every text; no word has this hash but by a chance of 2 to the power -64.
 _END = np.uint64(0x5BD1E995C6A4A793)
 _ONE = np.uint64(1)
+#: Set in the hashes of n-grams of two words and more, so that they come after those of single words.
+_LONGER = np.uint64(1 << 63)
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,11 +40,23 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.concatenate(lengths)
 
 
-def ngrams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Even hashes of all n-grams inside texts, shortest first, and the places of the last words for each length."""
+def hash_bits(n_tokens: int, order: int) -> int:
+    """Bits that tell an n-gram from all others of ``n_tokens`` words but for a chance of 1 in 65,536."""
+    return min(62, (n_tokens * order).bit_length() + 16)
+
+
+def ngrams(tokens: np.ndarray, lengths: np.ndarray, order: int, bits: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Even hashes of all n-grams inside texts, shortest first, and the places of the last words for each length.
+
+    Those of several words keep ``bits`` bits; the lower ones are 0.
+    """
     place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     last = [np.flatnonzero(place >= k) for k in range(order)]
-    return np.concatenate([window_hashes(tokens, k + 1)[at - k] for k, at in enumerate(last)]) & ~_ONE, last
+    hashes = np.concatenate([window_hashes(tokens, k + 1)[at - k] for k, at in enumerate(last)]) >> _ONE
+    words, unused = len(tokens), np.uint64(63 - bits)
+    hashes[:words] &= ~_ONE
+    hashes[words:] = hashes[words:] >> unused << unused | _LONGER
+    return hashes, last
 
 
 def _smallest(counts: np.ndarray) -> bytes:
@@ -84,19 +99,23 @@ def corpus_size(texts: DataFrame) -> tuple[int, int, int]:
     return tuple(v or 0 for v in found.agg(F.sum("bytes"), F.sum("tokens"), F.count("word")).first())
 
 
-def _ask(order: int, buckets: int):
-    """Counts of a block's n-grams in the texts to learn from, a row for each bucket."""
+def _ask(order: int, bits: int, buckets: int):
+    """Counts of a block's n-grams in the texts to learn from, a row for each bucket.
+
+    The first ``buckets`` buckets hold single words, as many others longer n-grams.
+    """
 
     def run(block: pa.Table) -> pa.Table:
         tokens, lengths = token_hashes(block["text"].combine_chunks())
-        hashes, last = ngrams(tokens, lengths, order)
+        hashes, last = ngrams(tokens, lengths, order, bits)
         learn = np.repeat(block["learn"].to_numpy(), lengths).astype(np.uint64)
         hashes |= np.concatenate([learn[at] for at in last])
         hashes.sort()
         grams = hashes >> _ONE
         first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
         counts, grams = np.add.reduceat((hashes & _ONE).astype(np.int64), first), grams[first]
-        bucket = ((grams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(31)).astype(np.int64)
+        bucket = ((grams >> np.uint64(32)) * np.uint64(2 * buckets) >> np.uint64(31)).astype(np.int64)
+        grams >>= np.where(bucket < buckets, 0, 62 - bits).astype(np.uint64)
         cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]]))
         spans = list(zip(cuts, cuts[1:], strict=False))
         return pa.table({
@@ -121,13 +140,13 @@ def _answer(bucket: pa.Table) -> pa.Table:
     return pa.table({"block": bucket["block"], "bucket": bucket["bucket"], "n": bucket["n"], "counts": pa.array(answers, pa.binary())})
 
 
-def _score(order: int, prior: float, n_tokens: int, n_words: int, names: list[str]):
+def _score(order: int, bits: int, prior: float, n_tokens: int, n_words: int, names: list[str]):
     """Scores of a block's texts, from the trie of its n-grams."""
     everything = n_tokens + n_words + 1
 
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, lengths = token_hashes(block["text"].combine_chunks())
-        hashes, last = ngrams(tokens, lengths, order)
+        hashes, last = ngrams(tokens, lengths, order, bits)
         _, example = np.unique(hashes, return_index=True)
         answers = answers.sort_by("bucket")
         counts = np.concatenate([_counts(c, n) for c, n in zip(answers["counts"].to_pylist(), answers["n"].to_pylist(), strict=True)])
@@ -151,6 +170,8 @@ def _score(order: int, prior: float, n_tokens: int, n_words: int, names: list[st
         for k in range(1, order):
             mine = (example >= starts[k]) & (example < starts[k + 1])
             at, count = last[k][example[mine] - starts[k]], counts[mine]
+            sound = (node[at - 1] >= 0) & (word[at] >= 0)  # n-grams taken for others may hold words never seen there
+            at, count = at[sound], count[sound]
             context = node[at - 1]
             by_context = np.lexsort((word[at], context))
             at, count, context = at[by_context], count[by_context], context[by_context]
@@ -185,12 +206,13 @@ def score_texts(
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     n_bytes, n_tokens, n_words = corpus_size(texts)
+    bits = hash_bits(n_tokens, order)
     blocks = n_bytes // block_bytes + 1
     # Both uses share one exchange of the texts.
     texts = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).repartition("block")
-    asked = texts.groupBy("block").applyInArrow(_ask(order, blocks), "block long, bucket long, n long, grams binary, counts binary")
+    asked = texts.groupBy("block").applyInArrow(_ask(order, bits, blocks), "block long, bucket long, n long, grams binary, counts binary")
     answers = asked.groupBy("bucket").applyInArrow(_answer, "block long, bucket long, n long, counts binary")
     id_type = texts.schema["id"].dataType.simpleString()
     names = [id_col, "learnt", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     schema = f"`{id_col}` {id_type}, learnt boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(order, prior, n_tokens, n_words, names), schema)
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(order, bits, prior, n_tokens, n_words, names), schema)
