@@ -60,12 +60,14 @@ def ngrams(tokens: np.ndarray, lengths: np.ndarray, order: int, bits: int) -> tu
 
 
 def _smallest(counts: np.ndarray) -> bytes:
-    """The counts as integers of the smallest size that holds them all."""
-    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+    """The counts as integers of the smallest size that holds them all, compressed, as most are small; the size comes first."""
+    small = counts.astype(np.min_scalar_type(int(counts.max())))
+    return bytes([small.itemsize]) + pa.compress(small.tobytes(), codec="zstd", asbytes=True)
 
 
 def _counts(stored: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(stored, dtype=f"u{len(stored) // n}").astype(np.int64)
+    size = stored[0]
+    return np.frombuffer(pa.decompress(stored[1:], n * size, codec="zstd"), dtype=f"u{size}").astype(np.int64)
 
 
 def packed(ascending: np.ndarray) -> bytes:
