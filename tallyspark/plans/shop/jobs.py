@@ -15,7 +15,7 @@ from tallyspark.functions.jsonvalue import to_json_text
 from tallyspark.plans.shop import catalog, exports, insights, ledger, orders, quality, replay, settlement
 from tallyspark.operators.sizing import bounded_broadcast
 from tallyspark.schemas import SHOP_TABLES, schema_of
-from tallyspark.session import new_run_dir, write_table
+from tallyspark.session import cut_lineage, new_run_dir, write_table
 from tallyspark.sources.tables import load_table, load_tables
 
 DEFAULT_AS_OF = "2025-01-01T00:00:00Z"
@@ -443,6 +443,7 @@ def check_orders(spark: SparkSession, root: str) -> DataFrame:
 def settle_orders(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
     """Settle every cart with lines; write balances, stock, orders and payments; return decisions."""
     t, offers, requests = _settlement_inputs(spark, root)
+    offers, requests = cut_lineage(offers.select("id", "available_count")), cut_lineage(requests)
     out = new_run_dir(spark, "settle_orders", out_root)
     decisions = write_table(settlement.settle(requests, t["order_lists"], t["accounts"], offers), f"{out}/decisions")
     effects = settlement.settlement_effects(decisions, requests, t["order_lists"], t["accounts"], offers,

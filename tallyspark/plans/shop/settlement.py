@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.allocation import serve_in_turn
 from tallyspark.schemas import ORDER_CART, ORDER_PAID, TX_COMPLETED
+from tallyspark.session import cut_lineage
 
 
 def cart_requests(shop_orders: DataFrame, order_lists: DataFrame) -> DataFrame:
@@ -32,45 +33,41 @@ def order_demands(requests: DataFrame, order_lists: DataFrame, accounts: DataFra
     """
     lines = order_lists.join(requests.select(F.col("order_id").alias("_rid")),
                              F.col("order_id") == F.col("_rid"), "left_semi")
-    per_order = lines.groupBy("order_id").agg(
-        F.sum(F.col("count") * F.col("actual_unit_price")).cast("decimal(31,2)").alias("total"),
-        F.bool_and(
-            F.col("count").isNotNull() & (F.col("count") > 0) & F.col("actual_unit_price").isNotNull()
-            & F.col("product_offer_id").isNotNull()
-        ).alias("_lines_ok"),
+    line_ok = (F.col("count").isNotNull() & (F.col("count") > 0) & F.col("actual_unit_price").isNotNull()
+               & F.col("product_offer_id").isNotNull())
+    per_offer = lines.groupBy("order_id", "product_offer_id").agg(
+        F.sum("count").cast("decimal(31,2)").alias("amt"),
+        F.sum(F.col("count") * F.col("actual_unit_price")).alias("_part"),
+        F.bool_and(line_ok).alias("_ok"),
     )
-    per_offer = lines.filter(F.col("product_offer_id").isNotNull()).groupBy(
-        "order_id", "product_offer_id"
-    ).agg(F.sum("count").cast("decimal(31,2)").alias("amt"))
-
-    balances = accounts.dropDuplicates(["id"]).select(F.col("id").alias("_cid"), F.col("balance").alias("_bal"))
     stock = offers.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("_ofid")).agg(
         F.min("available_count").alias("_stock")
     )
-    seq = F.struct("date_created", "order_id")
-    req = requests.join(per_order, "order_id").join(balances, F.col("client_id") == F.col("_cid"), "left")
-    offer_rows = per_offer.join(stock, F.col("product_offer_id") == F.col("_ofid"), "left")
-    offers_ok = offer_rows.groupBy("order_id").agg(
-        F.bool_and(F.col("_stock").isNotNull()).alias("_offers_ok")
+    # Stored between the joins, so that no task holds the sorted rows of all of them at once.
+    per_offer = cut_lineage(cut_lineage(per_offer).join(stock, F.col("product_offer_id") == F.col("_ofid"), "left").drop("_ofid"))
+    per_order = per_offer.groupBy("order_id").agg(
+        F.sum("_part").cast("decimal(31,2)").alias("total"),
+        F.bool_and(F.col("_ok") & F.col("_stock").isNotNull()).alias("_lines_ok"),
     )
-    orders = req.join(offers_ok, "order_id", "left").select(
+    balances = accounts.dropDuplicates(["id"]).select(F.col("id").alias("_cid"), F.col("balance").alias("_bal"))
+    orders = cut_lineage(requests.join(per_order, "order_id")).join(balances, F.col("client_id") == F.col("_cid"), "left")
+    orders = cut_lineage(orders.select(
         "order_id",
-        seq.alias("seq"),
+        F.struct("date_created", "order_id").alias("seq"),
         "total",
         "client_id",
         (
             F.coalesce(F.col("_lines_ok"), F.lit(False))
             & F.col("total").isNotNull() & (F.col("total") > 0)
             & F.col("_bal").isNotNull()
-            & F.coalesce(F.col("_offers_ok"), F.lit(True))
         ).alias("valid"),
         F.col("_bal").alias("balance"),
-    )
+    ))
     client_demand = orders.select(
         "order_id", F.col("seq.date_created").alias("date_created"), F.concat(F.lit("c:"), F.col("client_id")).alias("res"),
         F.col("total").alias("amt"), F.col("balance").cast("decimal(31,2)").alias("cap"),
     )
-    offer_demand = offer_rows.join(orders.select("order_id", "seq"), "order_id").select(
+    offer_demand = per_offer.where("product_offer_id is not null").join(orders.select("order_id", "seq"), "order_id").select(
         "order_id", F.col("seq.date_created").alias("date_created"),
         F.concat(F.lit("o:"), F.col("product_offer_id")).alias("res"),
         "amt", F.col("_stock").cast("decimal(31,2)").alias("cap"),

@@ -7,8 +7,9 @@ import re
 import pytest
 
 from conftest import sf_dir
+from tallyspark.plans.shop import catalog, settlement
 from tallyspark.plans.telecom import rating, reports
-from tallyspark.schemas import TELECOM_TABLES
+from tallyspark.schemas import SHOP_TABLES, TELECOM_TABLES
 from tallyspark.sources.tables import load_tables
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
@@ -78,3 +79,12 @@ def test_origination_shuffles_matches_once(t):
         assert word not in plan
     above = _ancestors_of_scan(plan, "cdr")
     assert len([ln for ln in above if "Exchange hashpartitioning" in ln]) <= 1, above
+
+
+def test_settlement_stores_its_steps_between_joins(spark):
+    t = load_tables(spark, sf_dir("sf0.001"), SHOP_TABLES)
+    offers = catalog.offers_table(catalog.winning_rows(t["catalog_feed"]))
+    requests = settlement.cart_requests(t["shop_orders"], t["order_lists"])
+    for table in settlement.order_demands(requests, t["order_lists"], t["accounts"], offers):
+        # A task that runs many joins at once holds the sorted rows of all of them.
+        assert table._jdf.queryExecution().optimizedPlan().toString().count("Join ") <= 1
