@@ -406,12 +406,17 @@ def offer_matrix(products: DataFrame, suppliers: DataFrame, seed: int) -> DataFr
     return pairs.select(
         "product_id",
         "supplier_id",
-        digest_id(F.lit(str(seed)), F.col("product_id"), F.col("supplier_id")).alias("id"),
+        matrix_offer_id(seed).alias("id"),
         (F.lit(1) + F.pmod(h1, F.lit(100_000)) / 100).cast("decimal(10,2)").alias("price"),
         F.pmod(h2, F.lit(101)).cast("int").alias("available_count"),
     )
 
 
+def matrix_offer_id(seed: int) -> Column:
+    """The id that ``offer_matrix`` gives the offer of ``product_id`` and ``supplier_id``."""
+    return digest_id(F.lit(str(seed)), F.col("product_id"), F.col("supplier_id"))
+
+
 def digest_id(*parts: Column) -> Column:
     """A UUID-shaped id derived from an MD5 digest of ``parts``: stable across reruns."""
     digest = F.md5(F.concat_ws("|", *parts))

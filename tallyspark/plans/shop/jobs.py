@@ -578,17 +578,19 @@ def seed_shop(spark: SparkSession, root: str, seed: int = 42, as_of: str = DEFAU
     )
     attrs = write_table(attrs, f"{out}/category_attributes")
 
-    offers = catalog.offer_matrix(
-        products.select(F.col("id").alias("product_id")), suppliers.select(F.col("id").alias("supplier_id")), seed
-    )
-    offers = write_table(offers, f"{out}/product_offers")
+    # Offers are by far the most rows. Their ids are hexadecimal digits, which this codec halves.
+    supplier_ids = suppliers.select(F.col("id").alias("supplier_id"))
+    offers = catalog.offer_matrix(products.select(F.col("id").alias("product_id")), supplier_ids, seed)
+    write_table(offers, f"{out}/product_offers", compression="zstd")
     text = F.create_map(*[x for k, v in SEED_VALUES.items() for x in (F.lit(k), F.lit(to_json_text(v)))])
-    values = offers.join(products.select(F.col("id").alias("product_id"), "category_id"), "product_id").join(
-        attrs.select(F.col("id").alias("category_attribute_id"), "name", "category_id"), "category_id"
-    ).select(
-        F.col("id").alias("offer_id"), "category_attribute_id", text[F.col("name")].alias("category_attribute_value")
-    )
-    write_table(values, f"{out}/product_offer_attributes")
+    value = F.struct(F.col("id").alias("category_attribute_id"), text[F.col("name")].alias("category_attribute_value"))
+    # Products meet their category's few attributes before the suppliers, so that no offer is shuffled.
+    described = products.select(F.col("id").alias("product_id"), "category_id").join(
+        attrs.groupBy("category_id").agg(F.collect_list(value).alias("values")), "category_id"
+    ).select("product_id", "values")
+    values = catalog.pair_with_all(described, supplier_ids).select(
+        catalog.matrix_offer_id(seed).alias("offer_id"), F.explode("values").alias("v")).select("offer_id", "v.*")
+    write_table(values, f"{out}/product_offer_attributes", compression="zstd")
 
     n = F.explode(F.sequence(F.lit(1), F.lit(SEED_TOPUPS_PER_CLIENT))).alias("k")
     topups = clients.select(F.col("id").alias("client_id"), n).select(

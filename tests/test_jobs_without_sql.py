@@ -60,6 +60,27 @@ def test_seed_shop_balances_are_the_sum_of_seeded_topups(spark):
     assert values.count() == 3 * offers.count()
 
 
+def test_seed_shop_values_belong_to_their_offers_and_are_stored_small(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    run = shop.seed_shop(spark, sf_dir("sf0.001"), seed=3).inputFiles()[0].split("/accounts/")[0]
+    read = {n: spark.read.parquet(f"{run}/{n}") for n in ("product_offers", "products", "category_attributes", "product_offer_attributes")}
+    leaf = read["products"].select(F.col("id").alias("product_id"), "category_id")
+    attributes = read["category_attributes"].select(F.col("id").alias("category_attribute_id"), "name", "category_id")
+    text = F.when(F.col("name") == "Color", '"green"').when(F.col("name") == "Length", "123").otherwise("true")
+    expected = read["product_offers"].join(leaf, "product_id").join(attributes, "category_id").select(
+        F.col("id").alias("offer_id"), "category_attribute_id", text.alias("category_attribute_value"))
+    assert rows_of(read["product_offer_attributes"]) == rows_of(expected)
+    for name in ("product_offers", "product_offer_attributes"):
+        files = glob.glob(f"{run.removeprefix('file:').replace('///', '/')}/{name}/*.parquet")
+        assert files
+        for file in files:
+            groups = pq.ParquetFile(file).metadata
+            assert all(groups.row_group(k).column(0).compression == "ZSTD" for k in range(groups.num_row_groups))
+
+
 def test_report_views_count_what_the_queries_return(spark):
     root = sf_dir("sf0.01")
     counts = {r.view_name: r.rows for r in telecom.register_report_views(spark, root).collect()}
