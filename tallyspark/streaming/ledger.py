@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tallyspark.plans.shop import catalog, ledger, settlement
 from tallyspark.schemas import TX_COMPLETED
-from tallyspark.session import new_run_dir
+from tallyspark.session import cut_lineage, new_run_dir
 from tallyspark.sources.tables import load_table
 from tallyspark.streaming import versions
 from tallyspark.streaming.sources import read_stream
@@ -94,7 +94,7 @@ def start_settlement(spark: SparkSession, root: str, out: str, as_of, stream_roo
         acc = accounts0 if acc is None else acc
         stock = offers0.select("id", F.col("available_count").cast("bigint").alias("available_count")) \
             if stock is None else stock
-        requests = settlement.cart_requests(batch, order_lists)
+        stock, requests = cut_lineage(stock), cut_lineage(settlement.cart_requests(batch, order_lists))
         decisions = settlement.settle(requests, order_lists, acc, stock)
         effects = settlement.settlement_effects(decisions, requests, order_lists, acc, stock, batch, as_of)
         versions.publish(decisions, f"{out}/decisions", batch_id)
